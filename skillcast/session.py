@@ -23,3 +23,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A path for a job's output under the shared folder."""
     return "/".join([checkpoint_root(spark), "skillcast", *parts])
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).exists(p)

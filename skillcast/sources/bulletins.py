@@ -102,7 +102,7 @@ def _flatten(bulletin_docs: DataFrame) -> DataFrame:
     )
 
 
-def forecast_rows(bulletin_docs: DataFrame, station_localities: DataFrame) -> DataFrame:
+def forecast_rows(bulletin_docs: DataFrame, station_localities: DataFrame, with_doc_id: bool = False) -> DataFrame:
     """Stored forecast rows: distinct landed bulletins, localities with a station only.
 
     A landed row repeated with the same source_key, fetched_at and body counts
@@ -115,4 +115,10 @@ def forecast_rows(bulletin_docs: DataFrame, station_localities: DataFrame) -> Da
         ["source_key", "fetched_at", "doc_sha", "place_pos", "lead_day", "band_pos"]
     )
     kept = flat.join(station_localities.select("locality").distinct(), "locality", "left_semi")
-    return kept.select(*FORECAST_ROW, F.col("fetched_at").alias("loaded_at"))
+    extra = [document_id("source_key", "fetched_at", "doc_sha").alias("doc_id")] if with_doc_id else []
+    return kept.select(*FORECAST_ROW, F.col("fetched_at").alias("loaded_at"), *extra)
+
+
+def document_id(source_key, fetched_at, doc_sha):
+    """Identity of a landed document: its key, fetch instant and body hash."""
+    return F.sha2(F.concat_ws("|", F.col(source_key), F.col(fetched_at).cast("string"), F.col(doc_sha)), 256)
