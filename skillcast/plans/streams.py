@@ -7,6 +7,8 @@ and returns the same result once every file has been processed.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skillcast.session import output_path
@@ -25,8 +27,13 @@ def table_files(tables_dir: str, name: str) -> str:
     return f"{folder}/{{{leaf}}}"
 
 
+def stream_folder(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The job's folder for one source folder: its checkpoint and tables live there."""
+    return output_path(spark, "streams", name, hashlib.sha1(tables_dir.encode()).hexdigest()[:12])
+
+
 def observations_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = output_path(spark, "streams", "observations_incremental")
+    base = stream_folder(spark, "observations_incremental", tables_dir)
     stations = rg.station_dimension(read_table(spark, tables_dir, "registry_docs"))
     si.ingest_observations_incrementally(
         spark,
@@ -40,7 +47,7 @@ def observations_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecasts_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = output_path(spark, "streams", "forecasts_incremental")
+    base = stream_folder(spark, "forecasts_incremental", tables_dir)
     stations = rg.station_dimension(read_table(spark, tables_dir, "registry_docs"))
     si.ingest_forecasts_incrementally(
         spark, table_files(tables_dir, "bulletin_docs"), stations, f"{base}/forecasts", f"{base}/checkpoint"
@@ -49,7 +56,7 @@ def forecasts_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_band_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = output_path(spark, "streams", "band_summary")
+    base = stream_folder(spark, "band_summary", tables_dir)
     ss.update_band_summaries(
         spark, table_files(tables_dir, "observations"), f"{base}/current", f"{base}/summaries", f"{base}/checkpoint"
     )
@@ -57,7 +64,7 @@ def streaming_band_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_grade_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = output_path(spark, "streams", "grade_distribution")
+    base = stream_folder(spark, "grade_distribution", tables_dir)
     ss.update_grade_shares(
         spark,
         table_files(tables_dir, "observations"),
