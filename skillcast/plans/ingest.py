@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillcast.operators.observations import OBSERVATION_COLUMNS, merge_observations
+from skillcast.operators.observations import OBSERVATION_COLUMNS, current_observations, merge_observations
 from skillcast.session import output_path
 from skillcast.sources import bulletins as bl
 from skillcast.sources import readings as rd
@@ -147,8 +147,8 @@ def observations_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     path = output_path(spark, "tables", "observations_merged")
     history = read_table(spark, tables_dir, "observations")
-    # Start from the stored history, as a table would be on its first merge.
-    history.write.mode("overwrite").partitionBy("day").parquet(path)
+    # The merged table holds one current row per slot; it starts as the history's.
+    current_observations(history).write.mode("overwrite").partitionBy("day").parquet(path)
     stations = rg.station_dimension(read_table(spark, tables_dir, "registry_docs"))
     landed, _ = rd.observation_rows(read_table(spark, tables_dir, "reading_docs"), stations)
     upsert_into(spark, path, landed)
