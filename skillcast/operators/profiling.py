@@ -90,8 +90,11 @@ def exact_quartiles(long: DataFrame) -> DataFrame:
     """
     keys = ["horizon", "column"]
     valid = long.where(F.col("value").isNotNull() & ~F.isnan("value"))
+    # The range partitioner samples its input before the sort runs, so the
+    # values are materialised once and both passes read them back.
     ranked = (
-        valid.orderBy(*keys, "value")
+        valid.checkpoint()
+        .orderBy(*keys, "value")
         .select(*keys, "value", F.spark_partition_id().alias("pid"), F.monotonically_increasing_id().alias("mid"))
         .checkpoint()
     )

@@ -17,7 +17,7 @@ from skillcast.sources import bulletins as bl
 from skillcast.sources import readings as rd
 from skillcast.sources import registry as rg
 from skillcast.sources.documents import json_well_formed, xml_well_formed
-from skillcast.sources.tables import read_table
+from skillcast.sources.tables import read_documents, read_table
 
 LANDED_KINDS = (("registry", "registry_docs", "xml"), ("reading", "reading_docs", "xml"), ("bulletin", "bulletin_docs", "json"))
 
@@ -36,7 +36,7 @@ def payload_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All landed documents in one listing with kind, size in code points and validity."""
     parts = []
     for kind, table, fmt in LANDED_KINDS:
-        docs = read_table(spark, tables_dir, table)
+        docs = read_documents(spark, tables_dir, table)
         ok = xml_well_formed("body") if fmt == "xml" else json_well_formed("body")
         parts.append(
             docs.select(
@@ -54,7 +54,7 @@ def payload_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- registry ----------------------------------------------------------------
 
 def station_registry_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rg.station_registry_parse(read_table(spark, tables_dir, "registry_docs"))
+    return rg.station_registry_parse(read_documents(spark, tables_dir, "registry_docs"))
 
 
 def stations_path(spark: SparkSession) -> str:
@@ -63,7 +63,7 @@ def stations_path(spark: SparkSession) -> str:
 
 def station_registry_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and store the station dimension from the latest fetch of each feed."""
-    dim = rg.station_dimension(read_table(spark, tables_dir, "registry_docs"))
+    dim = rg.station_dimension(read_documents(spark, tables_dir, "registry_docs"))
     path = stations_path(spark)
     dim.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*rg.DIMENSION_COLUMNS)
@@ -71,25 +71,25 @@ def station_registry_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def station_forecast_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each registered station, marked by whether its locality appears in any bulletin."""
-    dim = rg.station_dimension(read_table(spark, tables_dir, "registry_docs"))
-    named = bl.bulletin_localities(read_table(spark, tables_dir, "bulletin_docs")).select("locality").distinct()
+    dim = rg.station_dimension(read_documents(spark, tables_dir, "registry_docs"))
+    named = bl.bulletin_localities(read_documents(spark, tables_dir, "bulletin_docs")).select("locality").distinct()
     marked = dim.join(named.withColumn("has_forecast", F.lit(True)), "locality", "left")
     return marked.select("station_code", "locality", F.coalesce("has_forecast", F.lit(False)).alias("has_forecast"))
 
 
 def shared_localities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names present both in landed bulletins and in the landed registry."""
-    named = bl.bulletin_localities(read_table(spark, tables_dir, "bulletin_docs")).select("locality")
-    registry = rg.registry_localities(read_table(spark, tables_dir, "registry_docs"))
+    named = bl.bulletin_localities(read_documents(spark, tables_dir, "bulletin_docs")).select("locality")
+    registry = rg.registry_localities(read_documents(spark, tables_dir, "registry_docs"))
     both = named.where((F.col("locality").isNotNull()) & (F.col("locality") != "")).distinct()
     return both.join(registry, "locality", "left_semi")
 
 
 def forecast_localities_without_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bulletin names no registry locality covers, with the number of bulletins naming them."""
-    docs = read_table(spark, tables_dir, "bulletin_docs").withColumn("doc_sha", F.sha2("body", 256))
+    docs = read_documents(spark, tables_dir, "bulletin_docs").withColumn("doc_sha", F.sha2("body", 256))
     named = bl.bulletin_localities(docs, keys=("source_key", "fetched_at", "doc_sha"))
-    registry = rg.registry_localities(read_table(spark, tables_dir, "registry_docs"))
+    registry = rg.registry_localities(read_documents(spark, tables_dir, "registry_docs"))
     per_doc = named.where(F.col("locality").isNotNull()).distinct()
     missing = per_doc.join(registry, "locality", "left_anti")
     return missing.groupBy("locality").agg(F.count(F.lit(1)).alias("bulletins"))
@@ -98,11 +98,11 @@ def forecast_localities_without_station(spark: SparkSession, tables_dir: str) ->
 # ---- station payloads ------------------------------------------------------------
 
 def station_header_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rd.payload_headers(read_table(spark, tables_dir, "reading_docs"))
+    return rd.payload_headers(read_documents(spark, tables_dir, "reading_docs"))
 
 
 def _series(spark: SparkSession, tables_dir: str, series: str) -> DataFrame:
-    docs = rd.well_formed_docs(read_table(spark, tables_dir, "reading_docs"))
+    docs = rd.well_formed_docs(read_documents(spark, tables_dir, "reading_docs"))
     return rd.series_rows(docs, series)
 
 
@@ -133,7 +133,7 @@ def observation_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = output_path(spark, "tables", "observations_ingested")
     rejects = output_path(spark, "tables", "observation_rejects")
     ingest_observations(
-        spark, read_table(spark, tables_dir, "reading_docs"), read_table(spark, tables_dir, "registry_docs"), table, rejects
+        spark, read_documents(spark, tables_dir, "reading_docs"), read_documents(spark, tables_dir, "registry_docs"), table, rejects
     )
     return spark.read.parquet(table).select(*rd.OBSERVATION_ROW)
 
@@ -149,8 +149,8 @@ def observations_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     history = read_table(spark, tables_dir, "observations")
     # The merged table holds one current row per slot; it starts as the history's.
     current_observations(history).write.mode("overwrite").partitionBy("day").parquet(path)
-    stations = rg.station_dimension(read_table(spark, tables_dir, "registry_docs"))
-    landed, _ = rd.observation_rows(read_table(spark, tables_dir, "reading_docs"), stations)
+    stations = rg.station_dimension(read_documents(spark, tables_dir, "registry_docs"))
+    landed, _ = rd.observation_rows(read_documents(spark, tables_dir, "reading_docs"), stations)
     upsert_into(spark, path, landed)
     return spark.read.parquet(path).select(*OBSERVATION_COLUMNS)
 
@@ -168,13 +168,13 @@ def upsert_into(spark: SparkSession, path: str, landed: DataFrame) -> None:
 # ---- bulletins -----------------------------------------------------------------------
 
 def forecast_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bl.flatten_bulletins(read_table(spark, tables_dir, "bulletin_docs"))
+    return bl.flatten_bulletins(read_documents(spark, tables_dir, "bulletin_docs"))
 
 
 def forecast_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed bulletins to stored forecasts for localities with a station, by day."""
-    stations = rg.station_dimension(read_table(spark, tables_dir, "registry_docs"))
-    rows = bl.forecast_rows(read_table(spark, tables_dir, "bulletin_docs"), stations)
+    stations = rg.station_dimension(read_documents(spark, tables_dir, "registry_docs"))
+    rows = bl.forecast_rows(read_documents(spark, tables_dir, "bulletin_docs"), stations)
     path = output_path(spark, "tables", "forecasts_ingested")
     write_partitions(rows, path, ["day"])
     return spark.read.parquet(path).select(*bl.FORECAST_ROW, "loaded_at")

@@ -20,7 +20,7 @@ from skillcast.sources.tables import read_table
 def stored_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the stored tables into a table and return a scan of it."""
     path = output_path(spark, "tables", "scored_for_models")
-    write_table(scored_pairs(spark, tables_dir), path, ["horizon"])
+    write_table(scored_pairs(spark, tables_dir), path, ["horizon"], cluster=True)
     return read_back(spark, path, list(sc.SCORED_COLUMNS))
 
 

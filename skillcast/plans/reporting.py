@@ -77,7 +77,7 @@ def report_suite(scored: DataFrame) -> DataFrame:
 def accuracy_report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score once, store the scored table, then write the report and daily-mean tables."""
     scored_path = output_path(spark, "tables", "scored")
-    write_table(scored_pairs(spark, tables_dir), scored_path, ["horizon", "day"])
+    write_table(scored_pairs(spark, tables_dir), scored_path, ["horizon", "day"], cluster=True)
     scored = read_back(spark, scored_path, list(sc.SCORED_COLUMNS))
     report_path = output_path(spark, "reports", "accuracy")
     write_table(report_suite(scored), report_path)
@@ -159,7 +159,7 @@ def refresh_scored(spark: SparkSession, observations: DataFrame, forecasts: Data
     days = F.broadcast(touched_days(observations, forecasts, cutoff))
     obs = observations.join(days, "day", "left_semi")
     fc = forecasts.join(days, "day", "left_semi")
-    rescored = sc.verification_scoring(obs, fc)
+    rescored = sc.verification_scoring(obs, fc).repartition("horizon", "day")
     (
         rescored.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -15,7 +15,7 @@ from skillcast.session import output_path
 from skillcast.sources import bulletins as bl
 from skillcast.sources import readings as rd
 from skillcast.sources import registry as rg
-from skillcast.sources.tables import read_table, table_path
+from skillcast.sources.tables import read_documents, read_table, table_path
 from skillcast.streaming import ingest as si
 from skillcast.streaming import summaries as ss
 
@@ -34,7 +34,7 @@ def stream_folder(spark: SparkSession, name: str, tables_dir: str) -> str:
 
 def observations_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = stream_folder(spark, "observations_incremental", tables_dir)
-    stations = rg.station_dimension(read_table(spark, tables_dir, "registry_docs"))
+    stations = rg.station_dimension(read_documents(spark, tables_dir, "registry_docs"))
     si.ingest_observations_incrementally(
         spark,
         table_files(tables_dir, "reading_docs"),
@@ -48,7 +48,7 @@ def observations_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecasts_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = stream_folder(spark, "forecasts_incremental", tables_dir)
-    stations = rg.station_dimension(read_table(spark, tables_dir, "registry_docs"))
+    stations = rg.station_dimension(read_documents(spark, tables_dir, "registry_docs"))
     si.ingest_forecasts_incrementally(
         spark, table_files(tables_dir, "bulletin_docs"), stations, f"{base}/forecasts", f"{base}/checkpoint"
     )

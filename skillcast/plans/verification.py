@@ -26,8 +26,17 @@ def scored_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sc.verification_scoring(_obs(spark, tables_dir), _fc(spark, tables_dir))
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
-    """Replace a stored table at ``path``."""
+def write_table(
+    df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet", cluster: bool = False
+) -> None:
+    """Replace a stored table at ``path``.
+
+    ``cluster=True`` first gathers each partition value into one task, so a
+    table of aggregated rows is written as one file per partition rather than
+    one per task and partition.
+    """
+    if partition_by and cluster:
+        df = df.repartition(*partition_by)
     w = df.write.mode("overwrite").format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -87,7 +96,7 @@ def forecast_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def verification_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score both horizons and store the table partitioned by horizon and day."""
     path = output_path(spark, "tables", "scored")
-    write_table(scored_pairs(spark, tables_dir), path, ["horizon", "day"])
+    write_table(scored_pairs(spark, tables_dir), path, ["horizon", "day"], cluster=True)
     return read_back(spark, path, list(sc.SCORED_COLUMNS))
 
 
