@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NAMESPACE = "urn:x-meteo:obs"
-_CORRUPT = "_corrupt_record"
-_XML_VALIDATE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+CORRUPT_RECORD = "_corrupt_record"
+_XML_VALIDATE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD}
 # Record fields keep their surrounding spaces; only empty elements become NULL.
 _XML_RECORD_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false"}
 
@@ -26,8 +26,13 @@ def _col(c: Column | str) -> Column:
 
 def xml_well_formed(body: Column | str) -> Column:
     """True when the text parses as one XML document."""
-    parsed = F.from_xml(_col(body), f"{_CORRUPT} STRING", _XML_VALIDATE_OPTIONS)
-    return _col(body).isNotNull() & parsed[_CORRUPT].isNull()
+    parsed = F.from_xml(_col(body), f"{CORRUPT_RECORD} STRING", _XML_VALIDATE_OPTIONS)
+    return _col(body).isNotNull() & parsed[CORRUPT_RECORD].isNull()
+
+
+def validate_options() -> dict:
+    """``from_xml`` options that put a malformed document into the corrupt-record column."""
+    return dict(_XML_VALIDATE_OPTIONS)
 
 
 def json_well_formed(body: Column | str) -> Column:

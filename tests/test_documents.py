@@ -81,6 +81,16 @@ def test_series_match_python(docs, name, element, fields):
     assert _spark_series(docs, name) == sorted(want)
 
 
+def test_header_inside_a_wrapper(spark):
+    # Made-up payload whose header sits in a wrapper element.
+    body = f'<r {NS}><testata><data>2021/05/09</data><tmin>1.5</tmin></testata><data>1999/01/01</data></r>'
+    docs = spark.createDataFrame([("S9", FETCH, body)], LANDED_DOCS)
+    r = rd.payload_headers(docs).first()
+    assert r.well_formed and r.tmin == 1.5 and r.tmax is None
+    # The first data element in document order is the payload date.
+    assert r.payload_date == dt.date(2021, 5, 9)
+
+
 def test_headers(docs):
     got = {(r.source_key, r.well_formed, r.payload_date, r.target_day, r.tmin, r.rain) for r in rd.payload_headers(docs).collect()}
     assert ("S1", True, dt.date(2021, 5, 9), dt.date(2021, 5, 8), 7.5, None) in got
