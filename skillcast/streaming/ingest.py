@@ -9,7 +9,7 @@ from skillcast.sources import bulletins as bl
 from skillcast.sources import readings as rd
 from skillcast.sources.bulletins import document_id
 from skillcast.sources.tables import LANDED_DOCS
-from skillcast.streaming.common import replace_partitions, run_until_caught_up, stored_or_none, stream_files
+from skillcast.streaming.common import batch_days, on_days, replace_partitions, run_until_caught_up, stored_or_none, stream_files
 
 REJECT_KEY = ["source_key", "fetched_at", "doc_sha"]
 
@@ -92,10 +92,10 @@ def ingest_observations_incrementally(
         ).withColumn("doc_sha", F.sha2("body", 256)).checkpoint()
 
         stored = stored_or_none(spark, table)
+        days = batch_days(chosen.select(F.col("target_day").alias("day")))
         if stored is not None:
-            days = chosen.select(F.col("target_day").alias("day")).distinct()
             winners_now = (
-                stored.join(F.broadcast(days), "day", "left_semi")
+                on_days(stored, days)
                 .select("station_code", "day", "loaded_at", F.col("doc_sha").alias("stored_sha"))
                 .distinct()
             )
@@ -117,8 +117,7 @@ def ingest_observations_incrementally(
         rows = aligned.join(dim, "station_code", "left").select(*rd.OBSERVATION_ROW, "loaded_at", "doc_sha")
         if stored is not None:
             replaced = chosen.select("station_code", F.col("target_day").alias("day"))
-            days = replaced.select("day").distinct()
-            kept = stored.join(F.broadcast(days), "day", "left_semi").join(replaced, ["station_code", "day"], "left_anti")
+            kept = on_days(stored, days).join(replaced, ["station_code", "day"], "left_anti")
             rows = kept.select(*rows.columns).unionByName(rows)
         replace_partitions(rows.checkpoint(), table, ["day"])
 

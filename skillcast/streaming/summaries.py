@@ -18,35 +18,38 @@ from skillcast.operators.reports import distribution_rows, grade_counts, rollup_
 from skillcast.operators.scoring import grade_pairs, match_pairs
 from skillcast.operators.summaries import SUMMARY_COLUMNS, band_summaries
 from skillcast.sources.tables import FORECAST_COLUMNS, FORECASTS, OBSERVATIONS
-from skillcast.streaming.common import replace_partitions, run_until_caught_up, stored_or_none, stream_files
+from skillcast.streaming.common import batch_days, replace_partitions, run_until_caught_up, stored_or_none, stream_files
 
 
-def _touched(stored: DataFrame | None, days: DataFrame) -> DataFrame | None:
+def _touched(stored: DataFrame | None, days: list) -> DataFrame | None:
     if stored is None:
         return None
-    return stored.join(F.broadcast(days), "day", "left_semi")
+    return stored.where(F.col("day").isin(days))
 
 
-def merge_observation_days(spark: SparkSession, batch: DataFrame, current_table: str) -> DataFrame:
-    """Merge batch rows into the current-observation table; return the touched days' rows."""
+def merge_observation_days(spark: SparkSession, batch: DataFrame, current_table: str) -> tuple[DataFrame, list]:
+    """Merge batch rows into the current-observation table.
+
+    Returns the touched days' merged rows and the touched days.
+    """
     rows = batch.select(*OBSERVATION_COLUMNS)
-    days = rows.select("day").distinct().checkpoint()
+    days = batch_days(rows)
     old = _touched(stored_or_none(spark, current_table), days)
     union = rows if old is None else old.select(*OBSERVATION_COLUMNS).unionByName(rows)
     merged = current_observations(union).checkpoint()
     replace_partitions(merged, current_table, ["day"])
-    return merged
+    return merged, days
 
 
-def merge_forecast_days(spark: SparkSession, batch: DataFrame, dedup_table: str) -> DataFrame:
-    """Merge batch rows into the distinct-forecast table; return the touched days' rows."""
+def merge_forecast_days(spark: SparkSession, batch: DataFrame, dedup_table: str) -> tuple[DataFrame, list]:
+    """Merge batch rows into the distinct-forecast table; return merged rows and days."""
     rows = forecast_dedup(batch)
-    days = rows.select("day").distinct().checkpoint()
+    days = batch_days(rows)
     old = _touched(stored_or_none(spark, dedup_table), days)
     union = rows if old is None else old.select(*FORECAST_COLUMNS).unionByName(rows)
     merged = union.distinct().checkpoint()
     replace_partitions(merged, dedup_table, ["day"])
-    return merged
+    return merged, days
 
 
 def update_band_summaries(
@@ -56,7 +59,7 @@ def update_band_summaries(
     """Keep both horizons' band summaries current while observation rows arrive."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_observation_days(spark, batch, current_table)
+        merged, _ = merge_observation_days(spark, batch, current_table)
         replace_partitions(band_summaries(merged, deduplicate=False), summary_table, ["day"])
 
     run_until_caught_up(stream_files(spark, source, OBSERVATIONS, max_files_per_trigger), handle, checkpoint)
@@ -95,13 +98,14 @@ def update_grade_shares(
     fc = _tagged(stream_files(spark, forecasts_source, FORECASTS, max_files_per_trigger), "fc", FORECASTS, OBSERVATIONS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.checkpoint()
         obs_rows = batch.where(F.col("kind") == "obs").select("obs.*")
         fc_rows = batch.where(F.col("kind") == "fc").select("fc.*")
-        merged = merge_observation_days(spark, obs_rows, current_table)
+        merged, obs_days = merge_observation_days(spark, obs_rows, current_table)
         replace_partitions(band_summaries(merged, deduplicate=False), summary_table, ["day"])
-        merge_forecast_days(spark, fc_rows, dedup_table)
-        days = obs_rows.select("day").unionByName(fc_rows.select("day")).distinct().checkpoint()
+        _, fc_days = merge_forecast_days(spark, fc_rows, dedup_table)
+        days = sorted(set(obs_days) | set(fc_days))
+        if not days:
+            return
         summaries = _touched(stored_or_none(spark, summary_table), days)
         forecasts = _touched(stored_or_none(spark, dedup_table), days)
         if summaries is None or forecasts is None:
