@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skillcast.functions.scales import ordinal_grade, temperature_grade
 from skillcast.operators.forecasts import forecasts_by_horizon
-from skillcast.operators.summaries import SUMMARY_COLUMNS, band_summaries
+from skillcast.operators.summaries import band_summaries
 
 MATCH_KEY = ("horizon", "locality", "day", "band")
 
@@ -96,5 +96,3 @@ def unmatched_summaries(observations: DataFrame, forecasts: DataFrame) -> DataFr
         F.coalesce(F.col("forecast_rows"), F.lit(0)).cast("bigint").alias("forecast_rows"),
     )
 
-
-__all__ = ["SUMMARY_COLUMNS", "SCORED_COLUMNS", "MEASURES", "verification_scoring"]

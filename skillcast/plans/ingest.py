@@ -17,6 +17,7 @@ from skillcast.sources import bulletins as bl
 from skillcast.sources import readings as rd
 from skillcast.sources import registry as rg
 from skillcast.sources.documents import json_well_formed, xml_well_formed
+from skillcast.sources.partitions import batch_days, on_days
 from skillcast.sources.tables import read_documents, read_table
 
 LANDED_KINDS = (("registry", "registry_docs", "xml"), ("reading", "reading_docs", "xml"), ("bulletin", "bulletin_docs", "json"))
@@ -158,9 +159,8 @@ def observations_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_into(spark: SparkSession, path: str, landed: DataFrame) -> None:
     """Upsert ``landed`` rows into the day-partitioned table at ``path``."""
     landed = landed.checkpoint()
-    days = landed.select("day").distinct()
     stored = spark.read.parquet(path)
-    touched = stored.join(days, "day", "left_semi")
+    touched = on_days(stored, batch_days(landed))
     merged = merge_observations(touched, landed).checkpoint()
     write_partitions(merged, path, ["day"])
 

@@ -10,7 +10,7 @@ from skillcast.operators import reports as rp
 from skillcast.operators import scoring as sc
 from skillcast.plans.verification import read_back, scored_pairs, write_table
 from skillcast.session import output_path
-from skillcast.sources.tables import read_table
+from skillcast.sources.partitions import batch_days, on_days
 
 SUITE_COLUMNS = ("report", "horizon", "lead_day", "locality", "null_mode", "measure", "grade", "count", "total", "fraction")
 BY_LEAD_COLUMNS = ("lead_day", "null_mode", "measure", "grade", "count", "total", "fraction")
@@ -152,13 +152,14 @@ def refresh_scored(spark: SparkSession, observations: DataFrame, forecasts: Data
 
     ``state`` holds the cut-off as a one-row table; after the refresh it holds
     one microsecond past the greatest load instant seen, so the next run picks
-    up exactly the rows loaded later.  Days are few, so the touched set is a
-    small broadcast side of the semi-joins.
+    up exactly the rows loaded later.  The touched days are few (bounded by
+    the calendar), so they become literal day filters that prune partitioned
+    inputs at planning time.
     """
     cutoff = _ntz(spark.read.parquet(state).first()["cutoff"])
-    days = F.broadcast(touched_days(observations, forecasts, cutoff))
-    obs = observations.join(days, "day", "left_semi")
-    fc = forecasts.join(days, "day", "left_semi")
+    days = batch_days(touched_days(observations, forecasts, cutoff))
+    obs = on_days(observations, days)
+    fc = on_days(forecasts, days)
     rescored = sc.verification_scoring(obs, fc).repartition("horizon", "day")
     (
         rescored.write.mode("overwrite")
@@ -184,6 +185,3 @@ def record_cutoff(spark: SparkSession, state: str, cutoff) -> None:
 
 def read_scored_table(spark: SparkSession, table: str) -> DataFrame:
     return read_back(spark, table, list(sc.SCORED_COLUMNS))
-
-
-__all__ = ["read_table"]

@@ -15,7 +15,7 @@ from skillcast.session import output_path
 from skillcast.sources import bulletins as bl
 from skillcast.sources import readings as rd
 from skillcast.sources import registry as rg
-from skillcast.sources.tables import read_documents, read_table, table_path
+from skillcast.sources.tables import read_documents, table_path
 from skillcast.streaming import ingest as si
 from skillcast.streaming import summaries as ss
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skillcast.session import path_exists
@@ -46,23 +45,3 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
 
 def stored_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if path_exists(spark, path) else None
-
-
-MAX_DAYS_PER_BATCH = 100_000
-
-
-def batch_days(rows: DataFrame) -> list:
-    """The calendar days a batch touches.
-
-    Days are bounded by the calendar, so the list is small; as literals they
-    prune the day partitions of the state tables at planning time.
-    """
-    days = [r[0] for r in rows.select("day").distinct().collect()]
-    if len(days) > MAX_DAYS_PER_BATCH:
-        raise ValueError(f"a batch touches {len(days)} days")
-    return days
-
-
-def on_days(stored: DataFrame, days: list) -> DataFrame:
-    """Rows of the given day partitions only."""
-    return stored.where(F.col("day").isin(days))

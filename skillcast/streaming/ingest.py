@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from skillcast.sources import bulletins as bl
 from skillcast.sources import readings as rd
-from skillcast.sources.bulletins import document_id
 from skillcast.sources.tables import LANDED_DOCS
-from skillcast.streaming.common import batch_days, on_days, replace_partitions, run_until_caught_up, stored_or_none, stream_files
+from skillcast.sources.partitions import batch_days, on_days
+from skillcast.streaming.common import replace_partitions, run_until_caught_up, stored_or_none, stream_files
 
 REJECT_KEY = ["source_key", "fetched_at", "doc_sha"]
 

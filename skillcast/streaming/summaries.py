@@ -18,7 +18,8 @@ from skillcast.operators.reports import distribution_rows, grade_counts, rollup_
 from skillcast.operators.scoring import grade_pairs, match_pairs
 from skillcast.operators.summaries import SUMMARY_COLUMNS, band_summaries
 from skillcast.sources.tables import FORECAST_COLUMNS, FORECASTS, OBSERVATIONS
-from skillcast.streaming.common import batch_days, replace_partitions, run_until_caught_up, stored_or_none, stream_files
+from skillcast.sources.partitions import batch_days
+from skillcast.streaming.common import replace_partitions, run_until_caught_up, stored_or_none, stream_files
 
 
 def _touched(stored: DataFrame | None, days: list) -> DataFrame | None:
