@@ -89,12 +89,17 @@ def exact_quartiles(long: DataFrame) -> DataFrame:
     in earlier partitions; only the rows at the needed ranks are kept.
     """
     keys = ["horizon", "column"]
-    valid = long.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    # The range partitioner samples its input before the sort runs, so the
-    # values are materialised once and both passes read them back.
+    # A tie-breaking salt lets the range partitioner split a value that a
+    # large share of the rows hold (a dry day's rain of 0, say); equal values
+    # are interchangeable for ranks.  The values are materialised once, as the
+    # partitioner samples its input before the sort runs.
+    valid = (
+        long.where(F.col("value").isNotNull() & ~F.isnan("value"))
+        .withColumn("salt", F.monotonically_increasing_id())
+        .checkpoint()
+    )
     ranked = (
-        valid.checkpoint()
-        .orderBy(*keys, "value")
+        valid.orderBy(*keys, "value", "salt")
         .select(*keys, "value", F.spark_partition_id().alias("pid"), F.monotonically_increasing_id().alias("mid"))
         .checkpoint()
     )
