@@ -72,8 +72,19 @@ def verification_scoring(
     rain_rollup: str = "mean",
     circular: bool = False,
     temp_sentinel: float | None = -1,
+    observations_from=None,
+    forecasts_after=None,
 ) -> DataFrame:
-    """Scored pairs of both horizons, one row per matching summary and forecast."""
+    """Scored pairs of both horizons, one row per matching summary and forecast.
+
+    ``observations_from`` keeps readings of that day onwards (inclusive) and
+    ``forecasts_after`` forecasts valid after that day (exclusive); both filters
+    reach the scans.
+    """
+    if observations_from is not None:
+        observations = observations.where(F.col("day") >= F.lit(observations_from).cast("date"))
+    if forecasts_after is not None:
+        forecasts = forecasts.where(F.col("day") > F.lit(forecasts_after).cast("date"))
     summaries = band_summaries(observations, rain_rollup=rain_rollup, circular=circular)
     pairs = match_pairs(summaries, forecasts_by_horizon(forecasts))
     return grade_pairs(pairs, circular=circular, temp_sentinel=temp_sentinel).select(*SCORED_COLUMNS)

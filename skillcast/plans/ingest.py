@@ -78,6 +78,16 @@ def station_forecast_coverage(spark: SparkSession, tables_dir: str) -> DataFrame
     return marked.select("station_code", "locality", F.coalesce("has_forecast", F.lit(False)).alias("has_forecast"))
 
 
+def stations_with_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered stations whose locality some landed bulletin forecasts."""
+    return station_forecast_coverage(spark, tables_dir).where("has_forecast").drop("has_forecast")
+
+
+def stations_without_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered stations whose locality no landed bulletin forecasts."""
+    return station_forecast_coverage(spark, tables_dir).where(~F.col("has_forecast")).drop("has_forecast")
+
+
 def shared_localities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names present both in landed bulletins and in the landed registry."""
     named = bl.bulletin_localities(read_documents(spark, tables_dir, "bulletin_docs")).select("locality")

@@ -65,14 +65,21 @@ def latest_documents(docs: DataFrame, keys: list[str], well_formed) -> DataFrame
     return latest.select(*keys, F.col("d.fetched_at").alias("fetched_at"), F.col("d.body").alias("body"))
 
 
-def station_dimension(registry_docs: DataFrame) -> DataFrame:
+def station_dimension(registry_docs: DataFrame, exclude_codes=(), exclude_names=()) -> DataFrame:
     """One row per station code from the latest fetch of each registry feed.
 
     A code listed twice in a document keeps its last element; a code in
     several feeds keeps the latest fetch, then the greatest feed key.
+    Stations whose code is in ``exclude_codes`` or whose name is in
+    ``exclude_names`` are dropped as whole records, so codes and names can
+    never be paired up wrongly.
     """
     latest = latest_documents(registry_docs, ["source_key"], xml_well_formed("body"))
     stations = parse_stations(latest).where(F.col("station_code").isNotNull())
+    if exclude_codes:
+        stations = stations.where(~F.col("station_code").isin(*exclude_codes))
+    if exclude_names:
+        stations = stations.where(~F.coalesce(F.col("name").isin(*exclude_names), F.lit(False)))
     pick = F.max(
         F.struct("fetched_at", "source_key", "position", "name", "short_name", "locality")
     ).alias("s")

@@ -180,3 +180,15 @@ def test_bulletin_codes_and_malformed(spark):
     stations = spark.createDataFrame([("alpha",)], "locality string")
     twice = spark.createDataFrame([("a", FETCH, good), ("a", FETCH, good)], LANDED_DOCS)
     assert bl.forecast_rows(twice, stations).count() == 1
+
+
+def test_station_exclusions_drop_whole_records(spark):
+    # Made-up registry: excluding a code or a name drops that station's whole record.
+    body = (
+        f"<r {NS}><stazione><codice>A1</codice><nome>Alpha</nome></stazione>"
+        "<stazione><codice>B2</codice><nome>Beta</nome></stazione>"
+        "<stazione><codice>C3</codice><nome>Gamma</nome></stazione></r>"
+    )
+    docs = spark.createDataFrame([("feed", FETCH, body)], LANDED_DOCS)
+    dim = rg.station_dimension(docs, exclude_codes=["A1"], exclude_names=["Gamma"])
+    assert [(r.station_code, r.name) for r in dim.collect()] == [("B2", "Beta")]

@@ -74,3 +74,17 @@ def test_lead_one_rain_shares(scored):
 def test_fractions_sum_to_one(scored):
     dist = rp.grade_distribution(scored).groupBy("horizon", "null_mode", "measure").sum("fraction").collect()
     assert all(abs(r[3] - 1.0) < 1e-12 for r in dist)
+
+
+def test_cutoffs(spark):
+    from skillcast.operators.scoring import verification_scoring as vs
+
+    rows = [("A1", "alpha", DAY, dt.datetime(2021, 5, 8, 0, 0), 10.0, 0.0, 1.0, 90.0, LOADED)]
+    obs = spark.createDataFrame(rows, OBSERVATIONS)
+    fc = spark.createDataFrame(
+        [("alpha", DAY, 1, 9, 24, "00-06", 1, "p", 1, "r", 1, "a", 1, "s", 2, "w", 5, "d", LOADED)], FORECASTS
+    )
+    assert vs(obs, fc).count() == 1
+    assert vs(obs, fc, observations_from=DAY).count() == 1
+    assert vs(obs, fc, forecasts_after=DAY).count() == 0
+    assert vs(obs, fc, rain_rollup="sum", circular=True).where("grade_wind_dir = 3").count() == 1
