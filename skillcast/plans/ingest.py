@@ -18,7 +18,8 @@ from skillcast.sources import readings as rd
 from skillcast.sources import registry as rg
 from skillcast.sources.documents import json_well_formed, xml_well_formed
 from skillcast.sources.partitions import batch_days, on_days
-from skillcast.sources.tables import read_documents, read_table
+from skillcast.sources.stores import append_bulletins, merge_payloads
+from skillcast.sources.tables import read_documents, read_table, table_path
 
 LANDED_KINDS = (("registry", "registry_docs", "xml"), ("reading", "reading_docs", "xml"), ("bulletin", "bulletin_docs", "json"))
 
@@ -129,23 +130,18 @@ def wind_series_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _series(spark, tables_dir, "wind")
 
 
-def ingest_observations(
-    spark: SparkSession, reading_docs: DataFrame, registry_docs: DataFrame, table: str, rejects: str
-) -> None:
-    """Align payloads onto the grid and store them by day; store rejected payloads."""
-    stations = rg.station_dimension(registry_docs)
-    rows, bad = rd.observation_rows(reading_docs, stations)
-    write_partitions(rows, table, ["day"])
-    bad.write.mode("overwrite").parquet(rejects)
-
-
 def observation_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed payloads to grid-aligned observations (96 slots per chosen payload)."""
+    """Landed payloads to grid-aligned observations (96 slots per chosen payload).
+
+    The stored table only ever gains winning payloads, so a rerun over the
+    same files finds every station-day already current and changes nothing.
+    """
     table = output_path(spark, "tables", "observations_ingested")
     rejects = output_path(spark, "tables", "observation_rejects")
-    ingest_observations(
-        spark, read_documents(spark, tables_dir, "reading_docs"), read_documents(spark, tables_dir, "registry_docs"), table, rejects
-    )
+    stations = rg.station_dimension(read_documents(spark, tables_dir, "registry_docs"))
+    dim = stations.select("station_code", "locality")
+    docs = read_documents(spark, tables_dir, "reading_docs")
+    merge_payloads(spark, docs, dim, table, rejects, table_path(tables_dir, "reading_docs"))
     return spark.read.parquet(table).select(*rd.OBSERVATION_ROW)
 
 
@@ -182,9 +178,12 @@ def forecast_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecast_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed bulletins to stored forecasts for localities with a station, by day."""
+    """Landed bulletins appended to stored forecasts (by day) for localities with a station.
+
+    Documents already stored are skipped, so a rerun over the same files adds nothing.
+    """
     stations = rg.station_dimension(read_documents(spark, tables_dir, "registry_docs"))
-    rows = bl.forecast_rows(read_documents(spark, tables_dir, "bulletin_docs"), stations)
+    localities = stations.select("locality").distinct()
     path = output_path(spark, "tables", "forecasts_ingested")
-    write_partitions(rows, path, ["day"])
+    append_bulletins(spark, read_documents(spark, tables_dir, "bulletin_docs"), localities, path)
     return spark.read.parquet(path).select(*bl.FORECAST_ROW, "loaded_at")

@@ -1,17 +1,17 @@
-"""Incremental ingest of landed payloads and bulletins."""
+"""Incremental ingest of landed payloads and bulletins.
+
+Each micro-batch goes through the same write paths as the batch ingest
+(:mod:`skillcast.sources.stores`), so a stream that has caught up holds the
+same table as one batch run over every landed file.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from skillcast.sources import bulletins as bl
-from skillcast.sources import readings as rd
+from skillcast.sources.stores import append_bulletins, merge_payloads
 from skillcast.sources.tables import LANDED_DOCS
-from skillcast.sources.partitions import batch_days, on_days
-from skillcast.streaming.common import replace_partitions, run_until_caught_up, stored_or_none, stream_files
-
-REJECT_KEY = ["source_key", "fetched_at", "doc_sha"]
+from skillcast.streaming.common import run_until_caught_up, stream_files
 
 
 def ingest_forecasts_incrementally(
@@ -24,32 +24,17 @@ def ingest_forecasts_incrementally(
 ) -> None:
     """Append the forecast rows of newly landed bulletins to ``table`` (by day).
 
-    Rows carry the identity of their document; a batch skips documents whose
-    rows are already stored, so replays and re-landed copies add nothing.
+    A batch skips documents whose rows are already stored, so replays and
+    re-landed copies add nothing.
     """
     localities = stations.select("locality").distinct().persist()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = bl.forecast_rows(batch, localities, with_doc_id=True)
-        stored = stored_or_none(spark, table)
-        if stored is not None:
-            rows = rows.join(stored.select("day", "doc_id").distinct(), ["day", "doc_id"], "left_anti")
-        rows.write.mode("append").partitionBy("day").parquet(table)
+        append_bulletins(spark, batch, localities, table)
 
     run_until_caught_up(stream_files(spark, source, LANDED_DOCS, max_files_per_trigger), handle, checkpoint)
 
 
-def _stored_bodies(spark: SparkSession, source: str, keys: DataFrame) -> DataFrame:
-    """Bodies of already-landed payloads, looked up by (source_key, fetched_at, doc_sha)."""
-    landed = spark.read.schema(LANDED_DOCS).parquet(source)
-    wanted = keys.select(
-        F.col("station_code").alias("source_key"), F.col("loaded_at").alias("fetched_at"), F.col("stored_sha").alias("doc_sha")
-    ).distinct()
-    hit = landed.join(wanted.select("source_key", "fetched_at").distinct(), ["source_key", "fetched_at"], "left_semi")
-    hit = hit.withColumn("doc_sha", F.sha2("body", 256)).join(wanted, REJECT_KEY, "left_semi")
-    return hit.select(F.col("source_key").alias("station_code"), F.col("fetched_at").alias("loaded_at"), F.col("body").alias("stored_body"))
-
-
 def ingest_observations_incrementally(
     spark: SparkSession,
     source: str,
@@ -59,66 +44,10 @@ def ingest_observations_incrementally(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Align newly landed payloads and replace the station-days they supersede.
-
-    Per (station, target day) the latest well-formed dated payload wins, equal
-    instants going to the greatest body; the stored winner's instant and hash
-    are kept with its rows, and its body is looked up in the landed files only
-    when a new payload ties with it.  A winning payload replaces the 96 rows of
-    its station-day; other stations' rows of that day stay.  Rejected payloads
-    are appended once each.
-    """
+    """Align newly landed payloads and replace the station-days they supersede."""
     dim = stations.select("station_code", "locality").persist()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        headers = rd.payload_headers(batch, keep_body=True).withColumn("doc_sha", F.sha2("body", 256))
-        bad = headers.where(~F.col("well_formed") | F.col("target_day").isNull()).select(
-            "source_key",
-            "fetched_at",
-            F.when(~F.col("well_formed"), F.lit("malformed XML")).otherwise(F.lit("no payload date")).alias("reason"),
-            "doc_sha",
-        ).dropDuplicates(REJECT_KEY)
-        old_bad = stored_or_none(spark, rejects)
-        if old_bad is not None:
-            bad = bad.join(old_bad.select(*REJECT_KEY), REJECT_KEY, "left_anti")
-        bad.write.mode("append").parquet(rejects)
-
-        dated = headers.where(F.col("well_formed") & F.col("target_day").isNotNull())
-        best = dated.groupBy(F.col("source_key").alias("station_code"), "target_day").agg(
-            F.max(F.struct("fetched_at", "body")).alias("d")
-        )
-        chosen = best.select(
-            "station_code", "target_day", F.col("d.fetched_at").alias("fetched_at"), F.col("d.body").alias("body")
-        ).withColumn("doc_sha", F.sha2("body", 256)).checkpoint()
-
-        stored = stored_or_none(spark, table)
-        days = batch_days(chosen.select(F.col("target_day").alias("day")))
-        if stored is not None:
-            winners_now = (
-                on_days(stored, days)
-                .select("station_code", "day", "loaded_at", F.col("doc_sha").alias("stored_sha"))
-                .distinct()
-            )
-            cand = chosen.join(
-                winners_now.withColumnRenamed("day", "target_day"), ["station_code", "target_day"], "left"
-            )
-            ties = cand.where((F.col("fetched_at") == F.col("loaded_at")) & (F.col("doc_sha") != F.col("stored_sha")))
-            bodies = _stored_bodies(spark, source, ties)
-            cand = cand.join(bodies, ["station_code", "loaded_at"], "left")
-            wins = (
-                F.col("loaded_at").isNull()
-                | (F.col("fetched_at") > F.col("loaded_at"))
-                | ((F.col("fetched_at") == F.col("loaded_at")) & (F.col("body") > F.col("stored_body")))
-            )
-            chosen = cand.where(wins).select("station_code", "target_day", "fetched_at", "body", "doc_sha").checkpoint()
-
-        aligned = rd.align_payloads(chosen).join(chosen.select(
-            "station_code", F.col("target_day").alias("day"), "doc_sha"), ["station_code", "day"])
-        rows = aligned.join(dim, "station_code", "left").select(*rd.OBSERVATION_ROW, "loaded_at", "doc_sha")
-        if stored is not None:
-            replaced = chosen.select("station_code", F.col("target_day").alias("day"))
-            kept = on_days(stored, days).join(replaced, ["station_code", "day"], "left_anti")
-            rows = kept.select(*rows.columns).unionByName(rows)
-        replace_partitions(rows.checkpoint(), table, ["day"])
+        merge_payloads(spark, batch, dim, table, rejects, source)
 
     run_until_caught_up(stream_files(spark, source, LANDED_DOCS, max_files_per_trigger), handle, checkpoint)

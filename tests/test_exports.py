@@ -101,3 +101,18 @@ def test_refresh_replaces_touched_days(spark, sf001, scratch):
     assert _rows(reporting.read_scored_table(spark, table)) == _rows(want)
     reporting.refresh_scored(spark, obs, fc, table, state)
     assert _rows(reporting.read_scored_table(spark, table)) == _rows(want)
+
+
+def test_batch_ingest_reruns_change_nothing(spark, sf001):
+    from skillcast.sources import bulletins as bl
+    from skillcast.sources import readings as rd
+    from skillcast.sources import registry as rg
+
+    obs1 = _rows(ingest.observation_ingest(spark, sf001))
+    obs2 = _rows(ingest.observation_ingest(spark, sf001))
+    stations = rg.station_dimension(read_table(spark, sf001, "registry_docs"))
+    want, _ = rd.observation_rows(read_table(spark, sf001, "reading_docs"), stations)
+    assert obs1 == obs2 == _rows(want.select(*rd.OBSERVATION_ROW))
+    fc1 = _rows(ingest.forecast_ingest(spark, sf001))
+    fc2 = _rows(ingest.forecast_ingest(spark, sf001))
+    assert fc1 == fc2 == _rows(bl.forecast_rows(read_table(spark, sf001, "bulletin_docs"), stations))
