@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillcast.operators.observations import OBSERVATION_COLUMNS, current_observations, merge_observations
+from skillcast.plans.verification import write_table
 from skillcast.session import output_path
 from skillcast.sources import bulletins as bl
 from skillcast.sources import readings as rd
@@ -25,9 +26,10 @@ LANDED_KINDS = (("registry", "registry_docs", "xml"), ("reading", "reading_docs"
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df``."""
+    """Replace only the partitions present in ``df``, a few well-sized files each."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -155,7 +157,7 @@ def observations_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = output_path(spark, "tables", "observations_merged")
     history = read_table(spark, tables_dir, "observations")
     # The merged table holds one current row per slot; it starts as the history's.
-    current_observations(history).write.mode("overwrite").partitionBy("day").parquet(path)
+    write_table(current_observations(history), path, ["day"], cluster=True)
     stations = rg.station_dimension(read_documents(spark, tables_dir, "registry_docs"))
     landed, _ = rd.observation_rows(read_documents(spark, tables_dir, "reading_docs"), stations)
     upsert_into(spark, path, landed)

@@ -160,7 +160,7 @@ def refresh_scored(spark: SparkSession, observations: DataFrame, forecasts: Data
     days = batch_days(touched_days(observations, forecasts, cutoff))
     obs = on_days(observations, days)
     fc = on_days(forecasts, days)
-    rescored = sc.verification_scoring(obs, fc).repartition("horizon", "day")
+    rescored = sc.verification_scoring(obs, fc).hint("rebalance", "horizon", "day")
     (
         rescored.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -31,12 +31,13 @@ def write_table(
 ) -> None:
     """Replace a stored table at ``path``.
 
-    ``cluster=True`` first gathers each partition value into one task, so a
-    table of aggregated rows is written as one file per partition rather than
-    one per task and partition.
+    ``cluster=True`` rebalances rows by the partition columns first: adaptive
+    execution gathers each partition value into few tasks and splits a value
+    that holds too many rows, so the table gets a few well-sized files per
+    partition instead of one per task and partition.
     """
     if partition_by and cluster:
-        df = df.repartition(*partition_by)
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("overwrite").format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -53,7 +54,7 @@ def observations_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the one-row-per-slot observation table, partitioned by day."""
     path = output_path(spark, "tables", "observations_current")
     cur = ob.current_observations(_obs(spark, tables_dir))
-    write_table(cur, path, ["day"])
+    write_table(cur, path, ["day"], cluster=True)
     return read_back(spark, path, list(ob.OBSERVATION_COLUMNS))
 
 

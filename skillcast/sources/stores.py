@@ -27,7 +27,8 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
 
 def _replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -45,7 +46,7 @@ def append_bulletins(spark: SparkSession, docs: DataFrame, localities: DataFrame
     if stored is not None:
         seen = on_days(stored, batch_days(rows)).select("day", "doc_id").distinct()
         rows = rows.join(seen, ["day", "doc_id"], "left_anti")
-    rows.write.mode("append").partitionBy("day").parquet(table)
+    rows.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(table)
 
 
 def _stored_bodies(spark: SparkSession, source: str, keys: DataFrame) -> DataFrame:

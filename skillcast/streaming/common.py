@@ -34,9 +34,10 @@ def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], N
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Rewrite only the partitions present in ``df``."""
+    """Rewrite only the partitions present in ``df``, a few well-sized files each."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
