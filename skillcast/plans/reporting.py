@@ -46,7 +46,7 @@ def report_suite(scored: DataFrame) -> DataFrame:
     One aggregate at the finest grain (horizon, lead day, locality) feeds all
     three reports; they are re-aggregations of its small output.
     """
-    fine = rp.grade_counts(scored, ["horizon", "lead_day", "locality"]).persist()
+    fine = rp.grade_counts(scored, ["horizon", "lead_day", "locality"]).checkpoint()
     overall = rp.distribution_rows(rp.rollup_counts(fine, ["horizon"]), ["horizon"]).select(
         F.lit("overall").alias("report"),
         "horizon",

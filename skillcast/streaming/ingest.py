@@ -27,7 +27,7 @@ def ingest_forecasts_incrementally(
     A batch skips documents whose rows are already stored, so replays and
     re-landed copies add nothing.
     """
-    localities = stations.select("locality").distinct().persist()
+    localities = stations.select("locality").distinct().checkpoint()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_bulletins(spark, batch, localities, table)
@@ -45,7 +45,7 @@ def ingest_observations_incrementally(
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Align newly landed payloads and replace the station-days they supersede."""
-    dim = stations.select("station_code", "locality").persist()
+    dim = stations.select("station_code", "locality").checkpoint()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_payloads(spark, batch, dim, table, rejects, source)
