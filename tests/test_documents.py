@@ -142,8 +142,14 @@ def test_registry_parse(spark):
     assert dim == {"A1": ("Alpha (Sud)", "alpha"), "B2": ("Bèta(Est)", "bèta(est)")}
 
 
-def test_landed_payloads_match_python(spark, sf001):
-    docs = read_table(spark, sf001, "reading_docs")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_landed_payloads_match_python(spark, data_root, folder):
+    import os
+
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        pytest.skip("no such tables")
+    docs = read_table(spark, path, "reading_docs")
     local = docs.collect()
     want = []
     for r in local:
@@ -153,8 +159,14 @@ def test_landed_payloads_match_python(spark, sf001):
     assert _spark_series(docs, "wind") == sorted(want)
 
 
-def test_bulletins_match_python(spark, sf001):
-    docs = read_table(spark, sf001, "bulletin_docs")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_bulletins_match_python(spark, data_root, folder):
+    import os
+
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        pytest.skip("no such tables")
+    docs = read_table(spark, path, "bulletin_docs")
     want = sorted(row for r in docs.collect() for row in ref.bulletin_rows(r.body))
     got = sorted(tuple(r)[:18] for r in bl.flatten_bulletins(docs).collect())
     assert got == want
@@ -192,3 +204,26 @@ def test_station_exclusions_drop_whole_records(spark):
     docs = spark.createDataFrame([("feed", FETCH, body)], LANDED_DOCS)
     dim = rg.station_dimension(docs, exclude_codes=["A1"], exclude_names=["Gamma"])
     assert [(r.station_code, r.name) for r in dim.collect()] == [("B2", "Beta")]
+
+
+def test_payload_scan_matches_python(spark, data_root):
+    import json
+    import os
+
+    from skillcast.plans.ingest import payload_scan
+
+    folder = os.path.join(data_root, "sf0.001")
+    got = sorted((r.kind, r.source_key, r.fetched_at, r.body_chars, r.well_formed) for r in payload_scan(spark, folder).collect())
+    want = []
+    for kind, table in (("registry", "registry_docs"), ("reading", "reading_docs"), ("bulletin", "bulletin_docs")):
+        for r in read_table(spark, folder, table).collect():
+            if kind == "bulletin":
+                try:
+                    json.loads(r.body)
+                    ok = True
+                except ValueError:
+                    ok = False
+            else:
+                ok = ref.parse_xml(r.body) is not None
+            want.append((kind, r.source_key, r.fetched_at, len(r.body), ok))
+    assert got == sorted(want)
