@@ -65,7 +65,7 @@ def docs(spark):
 
 def _spark_series(docs, name):
     rows = rd.series_rows(rd.well_formed_docs(docs), name).collect()
-    return sorted((r[0], r[1], *r[2:]) for r in rows)
+    return sorted(repr((r[0], r[1], *r[2:])) for r in rows)
 
 
 @pytest.mark.parametrize(
@@ -78,7 +78,7 @@ def test_series_match_python(docs, name, element, fields):
         rows = ref.series(body, element, fields)
         if rows is not None:
             want += [(key, fetched, *r) for r in rows]
-    assert _spark_series(docs, name) == sorted(want)
+    assert _spark_series(docs, name) == sorted(repr(w) for w in want)
 
 
 def test_header_inside_a_wrapper(spark):
@@ -156,7 +156,7 @@ def test_landed_payloads_match_python(spark, data_root, folder):
         rows = ref.series(r.body, "vento_al_suolo", ["v", "d"])
         if rows is not None:
             want += [(r.source_key, r.fetched_at, *x) for x in rows]
-    assert _spark_series(docs, "wind") == sorted(want)
+    assert _spark_series(docs, "wind") == sorted(repr(w) for w in want)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -167,8 +167,8 @@ def test_bulletins_match_python(spark, data_root, folder):
     if not os.path.isdir(path):
         pytest.skip("no such tables")
     docs = read_table(spark, path, "bulletin_docs")
-    want = sorted(row for r in docs.collect() for row in ref.bulletin_rows(r.body))
-    got = sorted(tuple(r)[:18] for r in bl.flatten_bulletins(docs).collect())
+    want = sorted(repr(row) for r in docs.collect() for row in ref.bulletin_rows(r.body))
+    got = sorted(repr(tuple(r)[:18]) for r in bl.flatten_bulletins(docs).collect())
     assert got == want
 
 
