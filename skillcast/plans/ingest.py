@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skillcast.operators.observations import OBSERVATION_COLUMNS, current_observations, merge_observations
 from skillcast.plans.verification import write_table
-from skillcast.session import output_path
+from skillcast.session import dataset_path, output_path
 from skillcast.sources import bulletins as bl
 from skillcast.sources import readings as rd
 from skillcast.sources import registry as rg
@@ -138,8 +138,8 @@ def observation_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     The stored table only ever gains winning payloads, so a rerun over the
     same files finds every station-day already current and changes nothing.
     """
-    table = output_path(spark, "tables", "observations_ingested")
-    rejects = output_path(spark, "tables", "observation_rejects")
+    table = dataset_path(spark, tables_dir, "tables", "observations_ingested")
+    rejects = dataset_path(spark, tables_dir, "tables", "observation_rejects")
     stations = rg.station_dimension(read_documents(spark, tables_dir, "registry_docs"))
     dim = stations.select("station_code", "locality")
     docs = read_documents(spark, tables_dir, "reading_docs")
@@ -154,7 +154,7 @@ def observations_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     rewritten; the merged partitions are checkpointed first, so the write never
     reads the files it replaces.
     """
-    path = output_path(spark, "tables", "observations_merged")
+    path = dataset_path(spark, tables_dir, "tables", "observations_merged")
     history = read_table(spark, tables_dir, "observations")
     # The merged table holds one current row per slot; it starts as the history's.
     write_table(current_observations(history), path, ["day"], cluster=True)
@@ -186,6 +186,6 @@ def forecast_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     stations = rg.station_dimension(read_documents(spark, tables_dir, "registry_docs"))
     localities = stations.select("locality").distinct()
-    path = output_path(spark, "tables", "forecasts_ingested")
+    path = dataset_path(spark, tables_dir, "tables", "forecasts_ingested")
     append_bulletins(spark, read_documents(spark, tables_dir, "bulletin_docs"), localities, path)
     return spark.read.parquet(path).select(*bl.FORECAST_ROW, "loaded_at")

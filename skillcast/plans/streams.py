@@ -7,11 +7,9 @@ and returns the same result once every file has been processed.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
-from skillcast.session import output_path
+from skillcast.session import dataset_path
 from skillcast.sources import bulletins as bl
 from skillcast.sources import readings as rd
 from skillcast.sources import registry as rg
@@ -29,7 +27,7 @@ def table_files(tables_dir: str, name: str) -> str:
 
 def stream_folder(spark: SparkSession, name: str, tables_dir: str) -> str:
     """The job's folder for one source folder: its checkpoint and tables live there."""
-    return output_path(spark, "streams", name, hashlib.sha1(tables_dir.encode()).hexdigest()[:12])
+    return dataset_path(spark, tables_dir, "streams", name)
 
 
 def observations_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ written results with it.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -25,6 +27,16 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "skillcast", *parts])
 
 
+def dataset_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """A path for a job's output that belongs to one input folder.
+
+    Tables that jobs append to or merge into are kept apart per input folder,
+    so ingesting one set of landed files never mixes with another's.
+    """
+    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return output_path(spark, *parts, key)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system the path names."""
     jvm = spark.sparkContext._jvm
