@@ -8,6 +8,7 @@ replaced by a payload that wins over the stored one.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,7 +85,10 @@ def merge_payloads(spark: SparkSession, batch: DataFrame, dim: DataFrame, table:
 
     dated = headers.where(F.col("well_formed") & F.col("target_day").isNotNull())
     best = latest_documents(dated.withColumnRenamed("source_key", "station_code"), ["station_code", "target_day"], F.lit(True))
-    chosen = best.withColumn("doc_sha", F.sha2("body", 256)).checkpoint()
+    # The chosen payloads are read several times below; keep them rather than
+    # repeat the exchange of their bodies (a lost copy is recomputed).
+    chosen = best.withColumn("doc_sha", F.sha2("body", 256)).persist(StorageLevel.MEMORY_AND_DISK)
+    held = [chosen]
 
     stored = _stored(spark, table)
     days = batch_days(chosen.select(F.col("target_day").alias("day")))
@@ -114,4 +118,7 @@ def merge_payloads(spark: SparkSession, batch: DataFrame, dim: DataFrame, table:
         replaced = chosen.select("station_code", F.col("target_day").alias("day"))
         kept = on_days(stored, days).join(replaced, ["station_code", "day"], "left_anti")
         rows = kept.select(*rows.columns).unionByName(rows)
+    # The kept rows come from the partitions being replaced: cut the lineage first.
     _replace_partitions(rows.checkpoint(), table, ["day"])
+    for df in held:
+        df.unpersist()
