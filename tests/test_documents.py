@@ -227,3 +227,113 @@ def test_payload_scan_matches_python(spark, data_root):
                 ok = ref.parse_xml(r.body) is not None
             want.append((kind, r.source_key, r.fetched_at, len(r.body), ok))
     assert got == sorted(want)
+
+
+def _registry_python(docs):
+    """Stations per well-formed registry document, in element order."""
+    import re
+
+    out = []
+    for r in docs:
+        root = ref.parse_xml(r.body)
+        if root is None:
+            continue
+        for i, el in enumerate(e for e in root.iter() if ref.local(e.tag) == "stazione"):
+            code = ref.text_or_none(ref.child(el, "codice"))
+            name = ref.text_or_none(ref.child(el, "nome"))
+            loc = None if name is None else re.sub(r" \([^()]*\)", "", name).lower()
+            out.append((r.source_key, r.fetched_at, i, code, name, ref.text_or_none(ref.child(el, "nomebreve")), loc))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_registry_jobs_match_python(spark, data_root, folder):
+    import json
+    import os
+
+    from skillcast.plans import ingest
+
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        pytest.skip("no such tables")
+    reg = read_table(spark, path, "registry_docs").collect()
+    stations = _registry_python(reg)
+    # Dimension: latest well-formed fetch per feed (greatest body on ties), last element per code,
+    # then the latest fetch and greatest feed across feeds.
+    latest = {}
+    for r in reg:
+        if ref.parse_xml(r.body) is None:
+            continue
+        k = (r.fetched_at, r.body)
+        if r.source_key not in latest or k > latest[r.source_key]:
+            latest[r.source_key] = k
+    dim = {}
+    for s in stations:
+        feed, fetched, pos, code = s[0], s[1], s[2], s[3]
+        if code is None or latest.get(feed, (None,))[0] != fetched:
+            continue
+        key = (fetched, feed, pos)
+        if code not in dim or key > dim[code][0]:
+            dim[code] = (key, s)
+    want = sorted((c, v[1][4], v[1][5], v[1][6], v[1][0], v[1][1]) for c, v in dim.items())
+    got = sorted(tuple(r) for r in ingest.station_registry_ingest(spark, path).collect())
+    assert got == want
+
+    names = set()
+    per_doc = {}
+    for r in read_table(spark, path, "bulletin_docs").collect():
+        try:
+            doc = json.loads(r.body)
+        except ValueError:
+            continue
+        found = {p.get("localita").lower() for p in doc.get("previsione") or [] if p.get("localita") is not None}
+        names |= found
+        for n in found:
+            per_doc.setdefault(n, set()).add((r.source_key, r.fetched_at, r.body))
+    registry_locs = {s[6] for s in stations if s[6] is not None}
+    shared = sorted(n for n in names if n and n in registry_locs)
+    assert sorted(r.locality for r in ingest.shared_localities(spark, path).collect()) == shared
+    missing = sorted((n, len(per_doc[n])) for n in names if n not in registry_locs)
+    got_missing = sorted((r.locality, r.bulletins) for r in ingest.forecast_localities_without_station(spark, path).collect())
+    assert got_missing == missing
+    coverage = sorted((c, v[1][6], v[1][6] in names) for c, v in dim.items())
+    got_cov = sorted(tuple(r) for r in ingest.station_forecast_coverage(spark, path).collect())
+    assert got_cov == coverage
+
+
+def test_headers_and_alignment_on_dirty_payloads(spark, data_root):
+    import datetime as dt_
+    import os
+
+    path = os.path.join(data_root, "sf0.1")
+    docs = read_table(spark, path, "reading_docs")
+    local = docs.collect()
+    want_headers = []
+    chosen = {}
+    for r in local:
+        h = ref.header(r.body)
+        if h is None:
+            want_headers.append((r.source_key, r.fetched_at, False, None, None, None))
+            continue
+        day = h["payload_date"]
+        target = None if day is None else day - dt_.timedelta(days=1)
+        want_headers.append((r.source_key, r.fetched_at, True, day, target, h["tmin"]))
+        if target is not None:
+            key = (r.source_key, target)
+            if key not in chosen or (r.fetched_at, r.body) > chosen[key]:
+                chosen[key] = (r.fetched_at, r.body)
+    got_headers = [
+        (r.source_key, r.fetched_at, r.well_formed, r.payload_date, r.target_day, r.tmin)
+        for r in rd.payload_headers(docs).collect()
+    ]
+    assert sorted(map(repr, got_headers)) == sorted(map(repr, want_headers))
+    assert any(not h[2] for h in want_headers) and any(h[2] and h[3] is None for h in want_headers)
+    stations = spark.createDataFrame([], "station_code string, locality string")
+    rows, _ = rd.observation_rows(docs, stations)
+    got = sorted(repr((r.station_code, r.ts, r.temp_c, r.rain_mm, r.wind_ms, r.wind_deg)) for r in rows.collect())
+    want = sorted(
+        repr((station, ts, *vals))
+        for (station, _), (_, body) in chosen.items()
+        for ts, vals in ref.align(body).items()
+    )
+    assert got == want
