@@ -102,8 +102,10 @@ def merge_payloads(spark: SparkSession, batch: DataFrame, dim: DataFrame, table:
             winners_now.withColumnRenamed("day", "target_day"), ["station_code", "target_day"], "left"
         )
         ties = cand.where((F.col("fetched_at") == F.col("loaded_at")) & (F.col("doc_sha") != F.col("stored_sha")))
-        bodies = _stored_bodies(spark, source, ties)
-        cand = cand.join(bodies, ["station_code", "loaded_at"], "left")
+        if ties.isEmpty():
+            cand = cand.withColumn("stored_body", F.lit(None).cast("string"))
+        else:
+            cand = cand.join(_stored_bodies(spark, source, ties), ["station_code", "loaded_at"], "left")
         wins = (
             F.col("loaded_at").isNull()
             | (F.col("fetched_at") > F.col("loaded_at"))

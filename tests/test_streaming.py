@@ -109,3 +109,31 @@ def test_grade_shares_from_two_streams(spark, sf001, scratch):
         return sorted(repr((r.lead_day, r.null_mode, r.measure, r.grade, r["count"], r.total)) for r in df.collect())
 
     assert norm(got) == norm(want)
+
+
+def test_tie_at_the_same_instant_keeps_the_greatest_body(spark, scratch):
+    # Made-up payloads: two different bodies fetched at the same instant, landed in separate batches.
+    import datetime as dt
+
+    from skillcast.sources.tables import LANDED_DOCS
+
+    def body(temp):
+        return (
+            '<datiOggi xmlns="urn:x-meteo:obs"><data>2021/05/09</data>'
+            f"<t><temperatura_aria><data>2021-05-08T00:00:00</data><temperatura>{temp}</temperatura></temperatura_aria></t>"
+            "</datiOggi>"
+        )
+
+    at = dt.datetime(2021, 5, 9, 1, 0)
+    landing = _landing(scratch)
+    stations = spark.createDataFrame([("S1", "alpha")], "station_code string, locality string")
+    table, rejects, cp = (os.path.join(scratch, n) for n in ("obs", "rej", "cp"))
+    assert body("9.5") > body("1.5")
+    # The smaller body lands first, the greater one replaces it, the smaller one again changes nothing.
+    for i, temp in enumerate(["1.5", "9.5", "1.5"]):
+        spark.createDataFrame([("S1", at, body(temp))], LANDED_DOCS).coalesce(1).write.parquet(os.path.join(scratch, f"p{i}"))
+        _move_in([os.path.join(scratch, f"p{i}")], landing)
+        si.ingest_observations_incrementally(spark, landing, stations, table, rejects, cp, max_files_per_trigger=1)
+        got = spark.read.parquet(table).where("ts = '2021-05-08 00:00:00'").select("temp_c").collect()
+        assert [r.temp_c for r in got] == ([1.5] if i == 0 else [9.5])
+        assert spark.read.parquet(table).count() == 96
