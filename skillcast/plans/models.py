@@ -52,9 +52,26 @@ def fit_and_store(spark: SparkSession, name: str, scored: DataFrame) -> md.Fitte
     return fitted
 
 
-def _fit_job(name: str):
+def check_reload(spark: SparkSession, fitted: md.FittedFormula, scored: DataFrame) -> None:
+    """Reload the stored pipeline and make sure it predicts exactly as the fitted one.
+
+    Both models score the training rows in one pass; any difference fails the job.
+    """
+    path = output_path(spark, "models", fitted.name, "pipeline")
+    rows = fitted.formula.rows(scored) if fitted.formula.rows else scored
+    first = md.predictions(fitted.model, rows, "before")
+    both = md.predictions(md.load_model(path), first, "after")
+    differing = both.where(~F.col("before").eqNullSafe(F.col("after"))).count()
+    if differing:
+        raise RuntimeError(f"reloaded {fitted.name} differs on {differing} rows")
+
+
+def _fit_job(name: str, verify_reload: bool = False):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        fitted = fit_and_store(spark, name, stored_scored(spark, tables_dir))
+        scored = stored_scored(spark, tables_dir)
+        fitted = fit_and_store(spark, name, scored)
+        if verify_reload:
+            check_reload(spark, fitted, scored)
         return spark.read.parquet(output_path(spark, "models", name, "coefficients")).select(*md.TERM_COLUMNS)
 
     job.__name__ = name
@@ -62,7 +79,7 @@ def _fit_job(name: str):
     return job
 
 
-rain_model_fit = _fit_job("rain_model_fit")
+rain_model_fit = _fit_job("rain_model_fit", verify_reload=True)
 lm_rain_on_observed_temp = _fit_job("lm_rain_on_observed_temp")
 lm_grade_on_observed_temp = _fit_job("lm_grade_on_observed_temp")
 lm_rain_on_forecast = _fit_job("lm_rain_on_forecast")

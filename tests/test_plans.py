@@ -33,3 +33,22 @@ def test_lookup_rows_are_ordered(spark, sf001):
     rows = verification.accuracy_lookup(spark, sf001).collect()
     keys = [(r.request_id, r.measure, r.grade) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_output_orders(spark, sf001):
+    from skillcast.operators import ordering
+    from skillcast.operators.summaries import band_summary_6h
+
+    rows = ordering.summaries_ordered(band_summary_6h(read_table(spark, sf001, "observations"))).collect()
+    keys = [(r.day, r.locality, r.band) for r in rows]
+    assert keys == sorted(keys)
+    fcs = ordering.forecasts_ordered(read_table(spark, sf001, "forecasts")).collect()
+    keys = [(r.locality, r.day, r.lead_day, r.band) for r in fcs]
+    assert keys == sorted(keys)
+
+
+def test_rain_model_job_checks_reload(spark, sf001):
+    from skillcast.plans import models
+
+    terms = {r.term for r in models.rain_model_fit(spark, sf001).collect()}
+    assert "intercept" in terms and "fc_temp_max" in terms
