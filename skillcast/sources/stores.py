@@ -111,16 +111,22 @@ def merge_payloads(spark: SparkSession, batch: DataFrame, dim: DataFrame, table:
             | (F.col("fetched_at") > F.col("loaded_at"))
             | ((F.col("fetched_at") == F.col("loaded_at")) & (F.col("body") > F.col("stored_body")))
         )
-        chosen = cand.where(wins).select("station_code", "target_day", "fetched_at", "body", "doc_sha").checkpoint()
-
-    aligned = rd.align_payloads(chosen).join(chosen.select(
-        "station_code", F.col("target_day").alias("day"), "doc_sha"), ["station_code", "day"])
-    rows = aligned.join(dim, "station_code", "left").select(*rd.OBSERVATION_ROW, "loaded_at", "doc_sha")
-    if stored is not None:
-        replaced = chosen.select("station_code", F.col("target_day").alias("day"))
-        kept = on_days(stored, days).join(replaced, ["station_code", "day"], "left_anti")
-        rows = kept.select(*rows.columns).unionByName(rows)
-    # The kept rows come from the partitions being replaced: cut the lineage first.
-    _replace_partitions(rows.checkpoint(), table, ["day"])
+        chosen = cand.where(wins).select("station_code", "target_day", "fetched_at", "body", "doc_sha")
+        chosen = chosen.persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(chosen)
+        # Only days with a winning payload are rewritten.
+        days = batch_days(chosen.select(F.col("target_day").alias("day")))
+
+    if days:
+        aligned = rd.align_payloads(chosen).join(
+            chosen.select("station_code", F.col("target_day").alias("day"), "doc_sha"), ["station_code", "day"]
+        )
+        rows = aligned.join(dim, "station_code", "left").select(*rd.OBSERVATION_ROW, "loaded_at", "doc_sha")
+        if stored is not None:
+            replaced = chosen.select("station_code", F.col("target_day").alias("day"))
+            kept = on_days(stored, days).join(replaced, ["station_code", "day"], "left_anti")
+            rows = kept.select(*rows.columns).unionByName(rows)
+        # The kept rows come from the partitions being replaced: cut the lineage first.
+        _replace_partitions(rows.checkpoint(), table, ["day"])
     for df in held:
         df.unpersist()
