@@ -143,7 +143,11 @@ def test_registry_parse(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_landed_payloads_match_python(spark, data_root, folder):
+@pytest.mark.parametrize(
+    "name,element,fields",
+    [("temperature", "temperatura_aria", ["temperatura"]), ("rain", "precipitazione", ["pioggia"]), ("wind", "vento_al_suolo", ["v", "d"])],
+)
+def test_landed_payloads_match_python(spark, data_root, folder, name, element, fields):
     import os
 
     path = os.path.join(data_root, folder)
@@ -153,10 +157,10 @@ def test_landed_payloads_match_python(spark, data_root, folder):
     local = docs.collect()
     want = []
     for r in local:
-        rows = ref.series(r.body, "vento_al_suolo", ["v", "d"])
+        rows = ref.series(r.body, element, fields)
         if rows is not None:
             want += [(r.source_key, r.fetched_at, *x) for x in rows]
-    assert _spark_series(docs, "wind") == sorted(repr(w) for w in want)
+    assert _spark_series(docs, name) == sorted(repr(w) for w in want)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -337,3 +341,31 @@ def test_headers_and_alignment_on_dirty_payloads(spark, data_root):
         for ts, vals in ref.align(body).items()
     )
     assert got == want
+
+
+def test_forecast_ingest_matches_python(spark, data_root):
+    import os
+
+    from skillcast.plans import ingest
+
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no such tables")
+    reg = read_table(spark, path, "registry_docs").collect()
+    latest = {}
+    for r in reg:
+        if ref.parse_xml(r.body) is not None and (r.source_key not in latest or (r.fetched_at, r.body) > latest[r.source_key]):
+            latest[r.source_key] = (r.fetched_at, r.body)
+    codes = {}
+    for s in _registry_python(reg):
+        if s[3] is not None and latest.get(s[0], (None,))[0] == s[1]:
+            key = (s[1], s[0], s[2])
+            if s[3] not in codes or key > codes[s[3]][0]:
+                codes[s[3]] = (key, s[6])
+    localities = {v[1] for v in codes.values()}
+    docs = {(r.source_key, r.fetched_at, r.body) for r in read_table(spark, path, "bulletin_docs").collect()}
+    want = sorted(
+        repr((*row, fetched)) for key, fetched, body in docs for row in ref.bulletin_rows(body) if row[0] in localities
+    )
+    got = sorted(repr(tuple(r)) for r in ingest.forecast_ingest(spark, path).collect())
+    assert got == want

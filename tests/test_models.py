@@ -110,3 +110,29 @@ def test_encoding_shape(scored):
     enc = md.encode_features(rows, formula, levels)
     widths = {r[0] for r in enc.select(F.size("features")).distinct().collect()}
     assert widths == {sum(len(levels[c]) - 1 for c in formula.categorical) + 2}
+
+
+def test_formula_predict_matches_numpy(spark, sf001):
+    from skillcast.plans import models as jobs
+
+    got = {r.scenario_id: r for r in jobs.formula_predict(spark, sf001).collect()}
+    scored = jobs.stored_scored(spark, sf001)
+    rows = md.forecast_model_rows(scored).collect()
+    rain_f, grade_f = md.FORMULAS["lm_rain_on_forecast"], md.FORMULAS["lm_grade_on_forecast"]
+    levels = sorted({r.fc_rain_prob for r in rows})
+    x_r, y_r = _design(rows, rain_f, {})
+    b_r, *_ = np.linalg.lstsq(x_r, y_r, rcond=None)
+    x_g, y_g = _design(rows, grade_f, {"fc_rain_prob": levels})
+    b_g, *_ = np.linalg.lstsq(x_g, y_g, rcond=None)
+    for s in spark.read.parquet(f"{sf001}/scenarios.parquet").collect():
+        r = got[s.scenario_id]
+        prob = levels[min(max(s.prob_choice, 0), len(levels) - 1)]
+        assert r.fc_rain_prob == prob
+        if s.temp_min is None or s.temp_max is None:
+            assert r.predicted_rain is None and r.predicted_grade is None
+            continue
+        rain = b_r @ [1.0, s.temp_min, s.temp_max, prob]
+        dummies = [1.0 if prob == lv else 0.0 for lv in levels[1:]]
+        grade = b_g @ [1.0, *dummies, s.temp_min, s.temp_max]
+        assert r.predicted_rain == pytest.approx(rain, rel=1e-6, abs=1e-6)
+        assert r.predicted_grade == int(np.round(grade))
