@@ -4,9 +4,8 @@ Observations may be stored more than once (exact copies, reloads, late
 arrivals).  The *current* row of a (station_code, ts) slot is the one with the
 greatest ``loaded_at``; remaining ties keep the smallest readings
 (temp_c, rain_mm, wind_ms, wind_deg ascending, NULLs first).  The rule is one
-hash aggregate of ``min(struct(...))`` after one exchange on the slot key; no
-sort is needed and no slot key can be hot, since a slot holds at most a few
-stored copies.
+aggregate of ``min(struct(...))`` keyed by the slot, with its partial step
+before the exchange, so repeated copies never travel together to one task.
 """
 
 from __future__ import annotations
@@ -44,9 +43,10 @@ def current_observations(obs: DataFrame, with_copies: bool = False) -> DataFrame
     agg = [F.min(_current_key(tail)).alias("k")]
     if with_copies:
         agg.append(F.count(F.lit(1)).alias("copies"))
-    # Slots are almost unique, so a map-side partial aggregate would save little:
-    # hash-partition on the slot key and aggregate after the one exchange.
-    out = obs.repartition("station_code", "ts").groupBy("station_code", "ts").agg(*agg)
+    # The partial aggregate runs map-side, before the exchange: copies of a slot
+    # collapse where they were read, so even a slot stored a great many times
+    # sends at most one row per map task through the shuffle.
+    out = obs.groupBy("station_code", "ts").agg(*agg)
     cols = [
         "station_code",
         F.col("k.locality").alias("locality"),

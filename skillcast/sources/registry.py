@@ -57,11 +57,11 @@ def station_registry_parse(registry_docs: DataFrame) -> DataFrame:
 def latest_documents(docs: DataFrame, keys: list[str], well_formed) -> DataFrame:
     """Per key, the well-formed document with the greatest fetched_at, then greatest body.
 
-    A key holds only a few fetches, so the documents are exchanged once on the
-    key and reduced there, without a map-side pass that would sort every body.
+    The partial aggregate keeps one document per key in each map task before
+    the exchange, so copies of a document landed many times never travel
+    together to one task.
     """
-    valid = docs.where(well_formed).repartition(*keys)
-    latest = valid.groupBy(*keys).agg(F.max(F.struct("fetched_at", "body")).alias("d"))
+    latest = docs.where(well_formed).groupBy(*keys).agg(F.max(F.struct("fetched_at", "body")).alias("d"))
     return latest.select(*keys, F.col("d.fetched_at").alias("fetched_at"), F.col("d.body").alias("body"))
 
 
