@@ -151,12 +151,13 @@ def category_levels(rows: DataFrame, columns) -> dict[str, list]:
     columns = list(columns)
     if not columns:
         return {}
+    # Check the level counts before gathering any level set.
+    counts = rows.agg(*[F.approx_count_distinct(c).alias(c) for c in columns]).first()
+    for c in columns:
+        if counts[c] > MAX_LEVELS:
+            raise ValueError(f"{c} has about {counts[c]} levels, more than {MAX_LEVELS}")
     row = rows.agg(*[F.sort_array(F.collect_set(c)).alias(c) for c in columns]).first()
-    levels = {c: list(row[c]) for c in columns}
-    for c, lv in levels.items():
-        if len(lv) > MAX_LEVELS:
-            raise ValueError(f"{c} has {len(lv)} levels, more than {MAX_LEVELS}")
-    return levels
+    return {c: list(row[c]) for c in columns}
 
 
 def _sql_literal(v) -> str:

@@ -14,9 +14,9 @@ def batch_days(rows: DataFrame) -> list:
     Days are bounded by the calendar, so the list is small; as literals they
     prune the day partitions of the state tables at planning time.
     """
-    days = [r[0] for r in rows.select("day").distinct().collect()]
+    days = [r[0] for r in rows.select("day").distinct().limit(MAX_DAYS_PER_BATCH + 1).collect()]
     if len(days) > MAX_DAYS_PER_BATCH:
-        raise ValueError(f"a batch touches {len(days)} days")
+        raise ValueError(f"a batch touches more than {MAX_DAYS_PER_BATCH} days")
     return days
 
 
