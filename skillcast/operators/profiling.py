@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skillcast.operators.reports import GRADES, MEASURE_NAMES, grade_counts
 from skillcast.operators.scoring import GRADE_COLUMNS
+from skillcast.session import cut_lineage
 
 HORIZONS = ("short", "extended")
 OBSERVED_METRICS = ("temp_c", "rain_mm", "wind_ms", "wind_deg", "day_temp_min", "day_temp_max")
@@ -93,15 +94,12 @@ def exact_quartiles(long: DataFrame) -> DataFrame:
     # large share of the rows hold (a dry day's rain of 0, say); equal values
     # are interchangeable for ranks.  The values are materialised once, as the
     # partitioner samples its input before the sort runs.
-    valid = (
-        long.where(F.col("value").isNotNull() & ~F.isnan("value"))
-        .withColumn("salt", F.monotonically_increasing_id())
-        .checkpoint()
+    valid = cut_lineage(
+        long.where(F.col("value").isNotNull() & ~F.isnan("value")).withColumn("salt", F.monotonically_increasing_id())
     )
-    ranked = (
+    ranked = cut_lineage(
         valid.orderBy(*keys, "value", "salt")
         .select(*keys, "value", F.spark_partition_id().alias("pid"), F.monotonically_increasing_id().alias("mid"))
-        .checkpoint()
     )
     parts = ranked.groupBy("pid", *keys).agg(F.count(F.lit(1)).alias("cnt"), F.min("mid").alias("first_mid"))
     earlier = Window.partitionBy(*keys).orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)

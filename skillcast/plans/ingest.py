@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skillcast.operators.observations import OBSERVATION_COLUMNS, current_observations, merge_observations
 from skillcast.plans.verification import write_table
-from skillcast.session import dataset_path, output_path
+from skillcast.session import cut_lineage, dataset_path, output_path
 from skillcast.sources import bulletins as bl
 from skillcast.sources import readings as rd
 from skillcast.sources import registry as rg
@@ -166,10 +166,10 @@ def observations_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_into(spark: SparkSession, path: str, landed: DataFrame) -> None:
     """Upsert ``landed`` rows into the day-partitioned table at ``path``."""
-    landed = landed.checkpoint()
+    landed = cut_lineage(landed)
     stored = spark.read.parquet(path)
     touched = on_days(stored, batch_days(landed))
-    merged = merge_observations(touched, landed).checkpoint()
+    merged = cut_lineage(merge_observations(touched, landed))
     write_partitions(merged, path, ["day"])
 
 

@@ -9,7 +9,7 @@ from skillcast.operators import profiling as pf
 from skillcast.operators import reports as rp
 from skillcast.operators import scoring as sc
 from skillcast.plans.verification import read_back, scored_pairs, write_table
-from skillcast.session import output_path
+from skillcast.session import cut_lineage, output_path
 from skillcast.sources.partitions import batch_days, on_days
 
 SUITE_COLUMNS = ("report", "horizon", "lead_day", "locality", "null_mode", "measure", "grade", "count", "total", "fraction")
@@ -46,7 +46,7 @@ def report_suite(scored: DataFrame) -> DataFrame:
     One aggregate at the finest grain (horizon, lead day, locality) feeds all
     three reports; they are re-aggregations of its small output.
     """
-    fine = rp.grade_counts(scored, ["horizon", "lead_day", "locality"]).checkpoint()
+    fine = cut_lineage(rp.grade_counts(scored, ["horizon", "lead_day", "locality"]))
     overall = rp.distribution_rows(rp.rollup_counts(fine, ["horizon"]), ["horizon"]).select(
         F.lit("overall").alias("report"),
         "horizon",

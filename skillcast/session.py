@@ -10,18 +10,47 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; an error when none is set."""
+_missing_dir_handler = None
+
+
+def when_checkpoint_dir_missing(handler) -> None:
+    """Let an application choose a checkpoint folder when the session names none.
+
+    ``handler(spark)`` is called once, the first time a job needs the folder
+    and finds none set; it should call ``spark.sparkContext.setCheckpointDir``.
+    """
+    global _missing_dir_handler
+    _missing_dir_handler = handler
+
+
+def _configured_root(spark: SparkSession) -> str | None:
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if root and not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder; an error when none is set."""
+    root = _configured_root(spark)
+    if not root and _missing_dir_handler is not None:
+        _missing_dir_handler(spark)
+        root = _configured_root(spark)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return root.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and continue from there."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A path for a job's output under the shared folder."""
     return "/".join([checkpoint_root(spark), "skillcast", *parts])

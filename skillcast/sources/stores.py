@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillcast.session import path_exists
+from skillcast.session import cut_lineage, path_exists
 from skillcast.sources import bulletins as bl
 from skillcast.sources import readings as rd
 from skillcast.sources.partitions import batch_days, on_days
@@ -42,7 +42,7 @@ def append_bulletins(spark: SparkSession, docs: DataFrame, localities: DataFrame
     Rows carry their document's identity (key, fetch instant, body hash); only
     the touched days' identities are read back to skip documents already stored.
     """
-    rows = bl.forecast_rows(docs, localities, with_doc_id=True).checkpoint()
+    rows = cut_lineage(bl.forecast_rows(docs, localities, with_doc_id=True))
     stored = _stored(spark, table)
     if stored is not None:
         seen = on_days(stored, batch_days(rows)).select("day", "doc_id").distinct()
@@ -127,6 +127,6 @@ def merge_payloads(spark: SparkSession, batch: DataFrame, dim: DataFrame, table:
             kept = on_days(stored, days).join(replaced, ["station_code", "day"], "left_anti")
             rows = kept.select(*rows.columns).unionByName(rows)
         # The kept rows come from the partitions being replaced: cut the lineage first.
-        _replace_partitions(rows.checkpoint(), table, ["day"])
+        _replace_partitions(cut_lineage(rows), table, ["day"])
     for df in held:
         df.unpersist()

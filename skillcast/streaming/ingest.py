@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skillcast.session import cut_lineage
 from skillcast.sources.stores import append_bulletins, merge_payloads
 from skillcast.sources.tables import LANDED_DOCS
 from skillcast.streaming.common import run_until_caught_up, stream_files
@@ -27,7 +28,7 @@ def ingest_forecasts_incrementally(
     A batch skips documents whose rows are already stored, so replays and
     re-landed copies add nothing.
     """
-    localities = stations.select("locality").distinct().checkpoint()
+    localities = cut_lineage(stations.select("locality").distinct())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_bulletins(spark, batch, localities, table)
@@ -45,7 +46,7 @@ def ingest_observations_incrementally(
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Align newly landed payloads and replace the station-days they supersede."""
-    dim = stations.select("station_code", "locality").checkpoint()
+    dim = cut_lineage(stations.select("station_code", "locality"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_payloads(spark, batch, dim, table, rejects, source)

@@ -17,8 +17,9 @@ from skillcast.operators.observations import OBSERVATION_COLUMNS, current_observ
 from skillcast.operators.reports import distribution_rows, grade_counts, rollup_counts
 from skillcast.operators.scoring import grade_pairs, match_pairs
 from skillcast.operators.summaries import SUMMARY_COLUMNS, band_summaries
-from skillcast.sources.tables import FORECAST_COLUMNS, FORECASTS, OBSERVATIONS
+from skillcast.session import cut_lineage
 from skillcast.sources.partitions import batch_days
+from skillcast.sources.tables import FORECAST_COLUMNS, FORECASTS, OBSERVATIONS
 from skillcast.streaming.common import replace_partitions, run_until_caught_up, stored_or_none, stream_files
 
 
@@ -37,7 +38,7 @@ def merge_observation_days(spark: SparkSession, batch: DataFrame, current_table:
     days = batch_days(rows)
     old = _touched(stored_or_none(spark, current_table), days)
     union = rows if old is None else old.select(*OBSERVATION_COLUMNS).unionByName(rows)
-    merged = current_observations(union).checkpoint()
+    merged = cut_lineage(current_observations(union))
     replace_partitions(merged, current_table, ["day"])
     return merged, days
 
@@ -48,7 +49,7 @@ def merge_forecast_days(spark: SparkSession, batch: DataFrame, dedup_table: str)
     days = batch_days(rows)
     old = _touched(stored_or_none(spark, dedup_table), days)
     union = rows if old is None else old.select(*FORECAST_COLUMNS).unionByName(rows)
-    merged = union.distinct().checkpoint()
+    merged = cut_lineage(union.distinct())
     replace_partitions(merged, dedup_table, ["day"])
     return merged, days
 
