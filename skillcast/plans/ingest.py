@@ -152,14 +152,16 @@ def observations_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Only the day partitions that landed payloads touch are recomputed and
     rewritten; the merged partitions are checkpointed first, so the write never
-    reads the files it replaces.
+    reads the files it replaces.  Malformed or dateless payloads are stored as
+    rejects with their reason, as in the plain ingest.
     """
     path = dataset_path(spark, tables_dir, "tables", "observations_merged")
     history = read_table(spark, tables_dir, "observations")
     # The merged table holds one current row per slot; it starts as the history's.
     write_table(current_observations(history), path, ["day"], cluster=True)
     stations = rg.station_dimension(read_documents(spark, tables_dir, "registry_docs"))
-    landed, _ = rd.observation_rows(read_documents(spark, tables_dir, "reading_docs"), stations)
+    landed, rejects = rd.observation_rows(read_documents(spark, tables_dir, "reading_docs"), stations)
+    rejects.write.mode("overwrite").parquet(dataset_path(spark, tables_dir, "tables", "observations_merged_rejects"))
     upsert_into(spark, path, landed)
     return spark.read.parquet(path).select(*OBSERVATION_COLUMNS)
 
