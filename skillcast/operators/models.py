@@ -14,6 +14,8 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Callable
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -275,7 +277,8 @@ def summary_rows(fitted: FittedFormula) -> list[tuple]:
     estimates = list(lr.coefficients.toArray()) + [lr.intercept]
     try:
         se, tv, pv = s.coefficientStandardErrors, s.tValues, s.pValues
-    except Exception:
+    except (PySparkException, Py4JJavaError):
+        # A rank-deficient design has no standard errors; the estimates stand.
         se = tv = pv = [None] * len(terms)
     return [
         (fitted.name, t, float(e), _f(a), _f(b), _f(c), float(s.r2), float(s.r2adj), int(s.numInstances))
