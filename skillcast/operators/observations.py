@@ -117,3 +117,24 @@ def merge_observations(history: DataFrame, landed: DataFrame) -> DataFrame:
     """Upsert aligned rows into the history: the current rule over their union."""
     cols = list(OBSERVATION_COLUMNS)
     return current_observations(history.select(*cols).unionByName(landed.select(*cols)))
+
+
+LATE_AFTER_MINUTES = 24 * 60
+
+
+def load_latency(obs: DataFrame, late_after_minutes: int = LATE_AFTER_MINUTES) -> DataFrame:
+    """Per station and day: how long after their slot the stored rows were loaded.
+
+    Delays are in minutes from the slot start to ``loaded_at`` over every
+    stored row (copies included); ``late_rows`` counts rows stored more than
+    ``late_after_minutes`` after their slot, the rows an incremental job sees
+    arrive late.
+    """
+    delay = F.expr("timestampdiff(MINUTE, ts, loaded_at)")
+    return obs.groupBy("station_code", "day").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min(delay).alias("min_delay_min"),
+        F.max(delay).alias("max_delay_min"),
+        F.avg(delay).alias("mean_delay_min"),
+        F.count_if(delay > late_after_minutes).alias("late_rows"),
+    )

@@ -93,6 +93,13 @@ def grade_distribution_by_locality(scored: DataFrame, lead_day: int = 1) -> Data
     return rows.select("locality", "lead_day", "measure", "grade", "count", "total", "fraction")
 
 
+def grade_distribution_by_band(scored: DataFrame) -> DataFrame:
+    """Grade shares per horizon, band and measure, in both NULL modes."""
+    keys = ["horizon", "band"]
+    rows = distribution_rows(grade_counts(scored, keys), keys)
+    return rows.select(*keys, "null_mode", "measure", "grade", "count", "total", "fraction")
+
+
 def grade_distribution_multi(scored: DataFrame) -> DataFrame:
     """Grade shares per horizon, locality and measure, NULL kept, totals per measure."""
     keys = ["horizon", "locality"]

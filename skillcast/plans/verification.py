@@ -62,6 +62,10 @@ def observation_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ob.observation_gaps(_obs(spark, tables_dir))
 
 
+def load_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ob.load_latency(_obs(spark, tables_dir))
+
+
 def distinct_localities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ob.distinct_localities(_obs(spark, tables_dir))
 
@@ -119,6 +123,10 @@ def grade_distribution_by_locality(spark: SparkSession, tables_dir: str) -> Data
     return rp.grade_distribution_by_locality(scored_pairs(spark, tables_dir))
 
 
+def grade_distribution_by_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rp.grade_distribution_by_band(scored_pairs(spark, tables_dir))
+
+
 def grade_distribution_multi(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.grade_distribution_multi(scored_pairs(spark, tables_dir))
 
