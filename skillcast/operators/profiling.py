@@ -85,6 +85,9 @@ def _moments(long: DataFrame) -> DataFrame:
 def exact_quartiles(long: DataFrame) -> DataFrame:
     """Exact quartiles per (horizon, column) by linear interpolation at h = 1 + (n-1)p.
 
+    ``long`` holds (horizon, column, value); a ``salt`` column of unique values
+    is added (and the rows materialised) unless it is already there.
+
     The values are range-partitioned and sorted once.  Each row's rank in its
     group is its position in its partition plus the sizes of the group's parts
     in earlier partitions; only the rows at the needed ranks are kept.
@@ -94,9 +97,9 @@ def exact_quartiles(long: DataFrame) -> DataFrame:
     # large share of the rows hold (a dry day's rain of 0, say); equal values
     # are interchangeable for ranks.  The values are materialised once, as the
     # partitioner samples its input before the sort runs.
-    valid = cut_lineage(
-        long.where(F.col("value").isNotNull() & ~F.isnan("value")).withColumn("salt", F.monotonically_increasing_id())
-    )
+    if "salt" not in long.columns:
+        long = cut_lineage(long.withColumn("salt", F.monotonically_increasing_id()))
+    valid = long.where(F.col("value").isNotNull() & ~F.isnan("value"))
     ranked = cut_lineage(
         valid.orderBy(*keys, "value", "salt")
         .select(*keys, "value", F.spark_partition_id().alias("pid"), F.monotonically_increasing_id().alias("mid"))
@@ -127,7 +130,9 @@ def exact_quartiles(long: DataFrame) -> DataFrame:
 
 def column_summary(scored: DataFrame) -> DataFrame:
     """Exact min, quartiles, mean, max and missing count of the numeric scored columns."""
-    long = _long_values(scored)
+    # Materialise the values once (with the sort's salt): both the moments and
+    # the quartiles read them, and the quartile sort samples them first.
+    long = cut_lineage(_long_values(scored).withColumn("salt", F.monotonically_increasing_id()))
     stats = _moments(long)
     quart = exact_quartiles(long)
     out = stats.join(quart, ["horizon", "column"], "left")
