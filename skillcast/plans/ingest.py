@@ -58,10 +58,12 @@ def payload_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- registry ----------------------------------------------------------------
 
 def station_registry_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every station element of every well-formed registry document."""
     return rg.station_registry_parse(read_documents(spark, tables_dir, "registry_docs"))
 
 
 def stations_path(spark: SparkSession) -> str:
+    """Where the station dimension is stored."""
     return output_path(spark, "tables", "stations")
 
 
@@ -112,6 +114,7 @@ def forecast_localities_without_station(spark: SparkSession, tables_dir: str) ->
 # ---- station payloads ------------------------------------------------------------
 
 def station_header_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header of every landed payload: validity, dates and summary values."""
     return rd.payload_headers(read_documents(spark, tables_dir, "reading_docs"))
 
 
@@ -121,14 +124,17 @@ def _series(spark: SparkSession, tables_dir: str, series: str) -> DataFrame:
 
 
 def temperature_series_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per temperature record of every well-formed payload."""
     return _series(spark, tables_dir, "temperature")
 
 
 def rain_series_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per rain record of every well-formed payload."""
     return _series(spark, tables_dir, "rain")
 
 
 def wind_series_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per wind record of every well-formed payload."""
     return _series(spark, tables_dir, "wind")
 
 
@@ -178,6 +184,7 @@ def upsert_into(spark: SparkSession, path: str, landed: DataFrame) -> None:
 # ---- bulletins -----------------------------------------------------------------------
 
 def forecast_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed bulletin flattened to one row per locality, day and band."""
     return bl.flatten_bulletins(read_documents(spark, tables_dir, "bulletin_docs"))
 
 

@@ -25,10 +25,12 @@ def stored_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rain_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows the short-horizon rain model trains on."""
     return md.rain_training_rows(scored_pairs(spark, tables_dir))
 
 
 def rain_feature_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rain training rows with their model input vectors."""
     rows = md.rain_training_rows(stored_scored(spark, tables_dir))
     formula = md.FORMULAS["rain_model_fit"]
     levels = md.category_levels(rows, [c for c in formula.inputs if c in formula.categorical])
@@ -104,6 +106,7 @@ def _scenario_levels(scored: DataFrame) -> dict[str, list]:
 
 
 def scenario_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What-if scenarios translated to forecast levels of the training rows."""
     levels = _scenario_levels(scored_pairs(spark, tables_dir))
     return md.scenario_encoding(read_table(spark, tables_dir, "scenarios"), levels)
 

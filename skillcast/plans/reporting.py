@@ -19,22 +19,27 @@ BY_LEAD_COLUMNS = ("lead_day", "null_mode", "measure", "grade", "count", "total"
 # ---- profiles ----------------------------------------------------------------------
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values of grades and observed metrics per horizon."""
     return pf.null_profile(scored_pairs(spark, tables_dir))
 
 
 def grade_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grades 1, 2, 3 and missing side by side per horizon and measure."""
     return pf.grade_tally(scored_pairs(spark, tables_dir))
 
 
 def column_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact min, quartiles, mean and max of numeric scored columns per horizon."""
     return pf.column_summary(scored_pairs(spark, tables_dir))
 
 
 def column_summary_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-based quartiles with exact extremes and means per horizon."""
     return pf.column_summary_approx(scored_pairs(spark, tables_dir))
 
 
 def category_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Levels of the categorical scored columns with their row counts."""
     return pf.category_levels(scored_pairs(spark, tables_dir))
 
 
@@ -101,6 +106,7 @@ def report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scored_schema_ddl() -> str:
+    """DDL schema of the scored table, for typed CSV reads."""
     types = {
         "horizon": "STRING", "locality": "STRING", "day": "DATE", "band": "STRING",
         "temp_c": "DOUBLE", "rain_mm": "DOUBLE", "wind_ms": "DOUBLE", "wind_deg": "DOUBLE",
@@ -115,10 +121,12 @@ def export_csv(scored: DataFrame, path: str) -> None:
 
 
 def read_scored_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read exported scored CSV files with their types."""
     return spark.read.schema(scored_schema_ddl()).option("header", True).csv(path)
 
 
 def scored_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export scored pairs as CSV with a header and return them as read back."""
     path = output_path(spark, "exports", "scored_csv")
     export_csv(scored_pairs(spark, tables_dir), path)
     return read_scored_csv(spark, path)
@@ -184,4 +192,5 @@ def record_cutoff(spark: SparkSession, state: str, cutoff) -> None:
 
 
 def read_scored_table(spark: SparkSession, table: str) -> DataFrame:
+    """Read the stored scored table in its column order."""
     return read_back(spark, table, list(sc.SCORED_COLUMNS))

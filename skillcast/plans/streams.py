@@ -31,6 +31,7 @@ def stream_folder(spark: SparkSession, name: str, tables_dir: str) -> str:
 
 
 def observations_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream landed payloads into grid-aligned observations until caught up; return the table."""
     base = stream_folder(spark, "observations_incremental", tables_dir)
     stations = rg.station_dimension(read_documents(spark, tables_dir, "registry_docs"))
     si.ingest_observations_incrementally(
@@ -45,6 +46,7 @@ def observations_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecasts_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream landed bulletins into stored forecasts until caught up; return the table."""
     base = stream_folder(spark, "forecasts_incremental", tables_dir)
     stations = rg.station_dimension(read_documents(spark, tables_dir, "registry_docs"))
     si.ingest_forecasts_incrementally(
@@ -54,6 +56,7 @@ def forecasts_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_band_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep 6-hour band summaries current as observation rows arrive; return them."""
     base = stream_folder(spark, "band_summary", tables_dir)
     ss.update_band_summaries(
         spark, table_files(tables_dir, "observations"), f"{base}/current", f"{base}/summaries", f"{base}/checkpoint"
@@ -62,6 +65,7 @@ def streaming_band_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streaming_grade_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep by-lead grade shares current as observations and forecasts arrive; return them."""
     base = stream_folder(spark, "grade_distribution", tables_dir)
     ss.update_grade_shares(
         spark,

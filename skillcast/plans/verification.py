@@ -45,6 +45,7 @@ def write_table(
 
 
 def read_back(spark: SparkSession, path: str, columns: list[str], fmt: str = "parquet") -> DataFrame:
+    """Scan a stored table in a given column order."""
     return spark.read.format(fmt).load(path).select(*columns)
 
 
@@ -59,40 +60,49 @@ def observations_current(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def observation_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing slots and readings per station and day."""
     return ob.observation_gaps(_obs(spark, tables_dir))
 
 
 def load_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay between slot and load per station and day."""
     return ob.load_latency(_obs(spark, tables_dir))
 
 
 def distinct_localities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Localities with readings, their stations and stored rows."""
     return ob.distinct_localities(_obs(spark, tables_dir))
 
 
 def observations_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored readings with rain and wind as nested records."""
     return ob.nest_readings(_obs(spark, tables_dir))
 
 
 # ---- summaries and forecasts -------------------------------------------------
 
 def band_summary_6h(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """6-hour band summaries with daily extremes and observed classes."""
     return sm.band_summary_6h(_obs(spark, tables_dir))
 
 
 def band_summary_12h(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """12-hour band summaries rolled up from the 6-hour means."""
     return sm.band_summary_12h(_obs(spark, tables_dir))
 
 
 def forecast_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored forecasts without exact repeats."""
     return fc.forecast_dedup(_fc(spark, tables_dir))
 
 
 def forecasts_by_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Graded forecasts per horizon, without repeats and descriptions."""
     return fc.forecasts_by_horizon(_fc(spark, tables_dir))
 
 
 def forecast_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast slots issued in more than one version."""
     return fc.forecast_revisions(_fc(spark, tables_dir))
 
 
@@ -106,28 +116,34 @@ def verification_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unmatched_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summaries without forecasts and forecasts without summaries, per horizon."""
     return sc.unmatched_summaries(_obs(spark, tables_dir), _fc(spark, tables_dir))
 
 
 # ---- reports -------------------------------------------------------------------
 
 def grade_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grade shares per horizon and measure, in both NULL modes."""
     return rp.grade_distribution(scored_pairs(spark, tables_dir))
 
 
 def grade_distribution_by_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grade shares per lead day and measure, in both NULL modes."""
     return rp.grade_distribution_by_lead(scored_pairs(spark, tables_dir))
 
 
 def grade_distribution_by_locality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-day grade shares per locality and measure."""
     return rp.grade_distribution_by_locality(scored_pairs(spark, tables_dir))
 
 
 def grade_distribution_by_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grade shares per horizon, band and measure."""
     return rp.grade_distribution_by_band(scored_pairs(spark, tables_dir))
 
 
 def grade_distribution_multi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grade shares per horizon, locality and measure, NULL grades kept."""
     return rp.grade_distribution_multi(scored_pairs(spark, tables_dir))
 
 
@@ -139,13 +155,16 @@ def locality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def accuracy_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer the stored accuracy lookups from the next-day locality report."""
     report = rp.locality_report(scored_pairs(spark, tables_dir))
     return rp.accuracy_lookup(read_table(spark, tables_dir, "lookup_requests"), report)
 
 
 def daily_mean_grade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean grade per horizon, measure and day."""
     return rp.daily_mean_grade(scored_pairs(spark, tables_dir))
 
 
 def daily_grade_imputed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily mean grades with gaps filled, rounded half to even."""
     return rp.daily_grade_imputed(rp.daily_mean_grade(scored_pairs(spark, tables_dir)))
