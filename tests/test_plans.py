@@ -52,3 +52,17 @@ def test_rain_model_job_checks_reload(spark, sf001):
 
     terms = {r.term for r in models.rain_model_fit(spark, sf001).collect()}
     assert "intercept" in terms and "fc_temp_max" in terms
+
+
+def test_band_summaries_use_two_exchanges(spark, sf001):
+    from skillcast.operators.summaries import band_summaries
+
+    plan = _plan(band_summaries(read_table(spark, sf001, "observations")))
+    # One exchange on the slot key (current rows), one on (locality, day); no joins.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "Join" not in plan and "Window" not in plan
+
+
+def test_scoring_has_no_cross_join(spark, sf001):
+    plan = _plan(verification.scored_pairs(spark, sf001))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
