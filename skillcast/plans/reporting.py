@@ -81,7 +81,7 @@ def report_suite(scored: DataFrame) -> DataFrame:
 
 def accuracy_report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score once, store the scored table, then write the report and daily-mean tables."""
-    scored_path = output_path(spark, "tables", "scored")
+    scored_path = output_path(spark, "tables", "scored_for_reports")
     write_table(scored_pairs(spark, tables_dir), scored_path, ["horizon", "day"], cluster=True)
     scored = read_back(spark, scored_path, list(sc.SCORED_COLUMNS))
     report_path = output_path(spark, "reports", "accuracy")
