@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from skillcast.functions.scales import rain_estimate
 
-MAX_LEVELS = 10000
 UNAVAILABLE = -1
 TERM_COLUMNS = ("term", "estimate")
 SUMMARY_COLUMNS = ("model", "term", "estimate", "std_error", "t_value", "p_value", "r_squared", "adj_r_squared", "rows")
@@ -153,11 +152,6 @@ def category_levels(rows: DataFrame, columns) -> dict[str, list]:
     columns = list(columns)
     if not columns:
         return {}
-    # Check the level counts before gathering any level set.
-    counts = rows.agg(*[F.approx_count_distinct(c).alias(c) for c in columns]).first()
-    for c in columns:
-        if counts[c] > MAX_LEVELS:
-            raise ValueError(f"{c} has about {counts[c]} levels, more than {MAX_LEVELS}")
     row = rows.agg(*[F.sort_array(F.collect_set(c)).alias(c) for c in columns]).first()
     return {c: list(row[c]) for c in columns}
 

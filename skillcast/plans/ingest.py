@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skillcast.operators.observations import OBSERVATION_COLUMNS, current_observations, merge_observations
 from skillcast.plans.verification import write_table
-from skillcast.session import cut_lineage, dataset_path, output_path
+from skillcast.session import cut_lineage, dataset_path, path_exists
 from skillcast.sources import bulletins as bl
 from skillcast.sources import readings as rd
 from skillcast.sources import registry as rg
@@ -62,15 +62,15 @@ def station_registry_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rg.station_registry_parse(read_documents(spark, tables_dir, "registry_docs"))
 
 
-def stations_path(spark: SparkSession) -> str:
+def stations_path(spark: SparkSession, tables_dir: str) -> str:
     """Where the station dimension is stored."""
-    return output_path(spark, "tables", "stations")
+    return dataset_path(spark, tables_dir, "tables", "stations")
 
 
 def station_registry_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and store the station dimension from the latest fetch of each feed."""
     dim = rg.station_dimension(read_documents(spark, tables_dir, "registry_docs"))
-    path = stations_path(spark)
+    path = stations_path(spark, tables_dir)
     dim.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*rg.DIMENSION_COLUMNS)
 
@@ -163,8 +163,9 @@ def observations_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     path = dataset_path(spark, tables_dir, "tables", "observations_merged")
     history = read_table(spark, tables_dir, "observations")
-    # The merged table holds one current row per slot; it starts as the history's.
-    write_table(current_observations(history), path, ["day"], cluster=True)
+    if not path_exists(spark, path):
+        # The merged table holds one current row per slot; it starts as the history's.
+        write_table(current_observations(history), path, ["day"], cluster=True)
     stations = rg.station_dimension(read_documents(spark, tables_dir, "registry_docs"))
     landed, rejects = rd.observation_rows(read_documents(spark, tables_dir, "reading_docs"), stations)
     rejects.write.mode("overwrite").parquet(dataset_path(spark, tables_dir, "tables", "observations_merged_rejects"))

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from skillcast.operators import models as md
 from skillcast.operators import scoring as sc
 from skillcast.plans.verification import read_back, scored_pairs, write_table
-from skillcast.session import output_path
+from skillcast.session import dataset_path
 from skillcast.sources.tables import read_table
 
 
 def stored_scored(spark: SparkSession, tables_dir: str, job: str = "models") -> DataFrame:
     """Score the stored tables into a table and return a scan of it."""
-    path = output_path(spark, "tables", f"scored_for_{job}")
+    path = dataset_path(spark, tables_dir, "tables", f"scored_for_{job}")
     write_table(scored_pairs(spark, tables_dir), path, ["horizon"], cluster=True)
     return read_back(spark, path, list(sc.SCORED_COLUMNS))
 
@@ -44,27 +44,27 @@ def _coefficients(spark: SparkSession, fitted: md.FittedFormula) -> DataFrame:
     return md.coefficient_table(spark, fitted)
 
 
-def model_path(spark: SparkSession, job: str, name: str, *parts: str) -> str:
+def model_path(spark: SparkSession, tables_dir: str, job: str, name: str, *parts: str) -> str:
     """Where a job stores one fitted model; each job has its own folder."""
-    return output_path(spark, "models", job, name, *parts)
+    return "/".join([dataset_path(spark, tables_dir, "models", job, name), *parts])
 
 
-def fit_and_store(spark: SparkSession, name: str, scored: DataFrame, job: str | None = None) -> md.FittedFormula:
+def fit_and_store(spark: SparkSession, tables_dir: str, name: str, scored: DataFrame, job: str | None = None) -> md.FittedFormula:
     """Fit a formula and store its pipeline, coefficients and summary together."""
     fitted = md.fit_formula(name, scored)
-    base = model_path(spark, job or name, name)
+    base = model_path(spark, tables_dir, job or name, name)
     md.save_fitted(fitted, f"{base}/pipeline")
     _coefficients(spark, fitted).write.mode("overwrite").parquet(f"{base}/coefficients")
     md.summary_table(spark, [fitted]).write.mode("overwrite").parquet(f"{base}/summary")
     return fitted
 
 
-def check_reload(spark: SparkSession, fitted: md.FittedFormula, scored: DataFrame, job: str | None = None) -> None:
+def check_reload(spark: SparkSession, tables_dir: str, fitted: md.FittedFormula, scored: DataFrame, job: str | None = None) -> None:
     """Reload the stored pipeline and make sure it predicts exactly as the fitted one.
 
     Both models score the training rows in one pass; any difference fails the job.
     """
-    path = model_path(spark, job or fitted.name, fitted.name, "pipeline")
+    path = model_path(spark, tables_dir, job or fitted.name, fitted.name, "pipeline")
     rows = fitted.formula.rows(scored) if fitted.formula.rows else scored
     first = md.predictions(fitted.model, rows, "before")
     both = md.predictions(md.load_model(path), first, "after")
@@ -76,10 +76,10 @@ def check_reload(spark: SparkSession, fitted: md.FittedFormula, scored: DataFram
 def _fit_job(name: str, verify_reload: bool = False):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         scored = stored_scored(spark, tables_dir, name)
-        fitted = fit_and_store(spark, name, scored)
+        fitted = fit_and_store(spark, tables_dir, name, scored)
         if verify_reload:
-            check_reload(spark, fitted, scored)
-        return spark.read.parquet(model_path(spark, name, name, "coefficients")).select(*md.TERM_COLUMNS)
+            check_reload(spark, tables_dir, fitted, scored)
+        return spark.read.parquet(model_path(spark, tables_dir, name, name, "coefficients")).select(*md.TERM_COLUMNS)
 
     job.__name__ = name
     job.__doc__ = f"Fit and store the '{name}' linear model; return its coefficients."
@@ -100,8 +100,8 @@ def model_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the summarised models, store each summary with its model, return them all."""
     scored = stored_scored(spark, tables_dir, "model_summary")
     for name in md.SUMMARISED_MODELS:
-        fit_and_store(spark, name, scored, job="model_summary")
-    paths = [model_path(spark, "model_summary", n, "summary") for n in md.SUMMARISED_MODELS]
+        fit_and_store(spark, tables_dir, name, scored, job="model_summary")
+    paths = [model_path(spark, tables_dir, "model_summary", n, "summary") for n in md.SUMMARISED_MODELS]
     return spark.read.parquet(*paths).select(*md.SUMMARY_COLUMNS)
 
 
@@ -119,8 +119,8 @@ def scenario_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rain_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit and store the rain model, reload it, and estimate rain for every scenario."""
     scored = stored_scored(spark, tables_dir, "rain_estimate")
-    fit_and_store(spark, "rain_model_fit", scored, job="rain_estimate")
-    model = md.load_model(model_path(spark, "rain_estimate", "rain_model_fit", "pipeline"))
+    fit_and_store(spark, tables_dir, "rain_model_fit", scored, job="rain_estimate")
+    model = md.load_model(model_path(spark, tables_dir, "rain_estimate", "rain_model_fit", "pipeline"))
     encoded = md.scenario_encoding(read_table(spark, tables_dir, "scenarios"), _scenario_levels(scored))
     return md.rain_estimates(model, encoded)
 

@@ -9,7 +9,7 @@ from skillcast.operators import profiling as pf
 from skillcast.operators import reports as rp
 from skillcast.operators import scoring as sc
 from skillcast.plans.verification import read_back, scored_pairs, write_table
-from skillcast.session import cut_lineage, output_path
+from skillcast.session import cut_lineage, dataset_path
 from skillcast.sources.partitions import batch_days, on_days
 
 SUITE_COLUMNS = ("report", "horizon", "lead_day", "locality", "null_mode", "measure", "grade", "count", "total", "fraction")
@@ -81,12 +81,12 @@ def report_suite(scored: DataFrame) -> DataFrame:
 
 def accuracy_report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score once, store the scored table, then write the report and daily-mean tables."""
-    scored_path = output_path(spark, "tables", "scored_for_reports")
+    scored_path = dataset_path(spark, tables_dir, "tables", "scored_for_reports")
     write_table(scored_pairs(spark, tables_dir), scored_path, ["horizon", "day"], cluster=True)
     scored = read_back(spark, scored_path, list(sc.SCORED_COLUMNS))
-    report_path = output_path(spark, "reports", "accuracy")
+    report_path = dataset_path(spark, tables_dir, "reports", "accuracy")
     write_table(report_suite(scored), report_path)
-    write_table(rp.daily_mean_grade(scored), output_path(spark, "reports", "daily_mean_grade"))
+    write_table(rp.daily_mean_grade(scored), dataset_path(spark, tables_dir, "reports", "daily_mean_grade"))
     return read_back(spark, report_path, list(SUITE_COLUMNS))
 
 
@@ -99,7 +99,7 @@ def export_by_lead(rows: DataFrame, path: str) -> None:
 
 def report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the by-lead report by key folders and return it as read back."""
-    path = output_path(spark, "reports", "by_lead")
+    path = dataset_path(spark, tables_dir, "reports", "by_lead")
     export_by_lead(rp.grade_distribution_by_lead(scored_pairs(spark, tables_dir)), path)
     back = spark.read.parquet(path)
     return back.select(F.col("lead_day").cast("int").alias("lead_day"), *BY_LEAD_COLUMNS[1:])
@@ -127,7 +127,7 @@ def read_scored_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def scored_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export scored pairs as CSV with a header and return them as read back."""
-    path = output_path(spark, "exports", "scored_csv")
+    path = dataset_path(spark, tables_dir, "exports", "scored_csv")
     export_csv(scored_pairs(spark, tables_dir), path)
     return read_scored_csv(spark, path)
 

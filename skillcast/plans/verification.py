@@ -9,7 +9,7 @@ from skillcast.operators import observations as ob
 from skillcast.operators import reports as rp
 from skillcast.operators import scoring as sc
 from skillcast.operators import summaries as sm
-from skillcast.session import output_path
+from skillcast.session import dataset_path
 from skillcast.sources.tables import read_table
 
 
@@ -53,7 +53,7 @@ def read_back(spark: SparkSession, path: str, columns: list[str], fmt: str = "pa
 
 def observations_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the one-row-per-slot observation table, partitioned by day."""
-    path = output_path(spark, "tables", "observations_current")
+    path = dataset_path(spark, tables_dir, "tables", "observations_current")
     cur = ob.current_observations(_obs(spark, tables_dir))
     write_table(cur, path, ["day"], cluster=True)
     return read_back(spark, path, list(ob.OBSERVATION_COLUMNS))
@@ -110,7 +110,7 @@ def forecast_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def verification_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score both horizons and store the table partitioned by horizon and day."""
-    path = output_path(spark, "tables", "scored")
+    path = dataset_path(spark, tables_dir, "tables", "scored")
     write_table(scored_pairs(spark, tables_dir), path, ["horizon", "day"], cluster=True)
     return read_back(spark, path, list(sc.SCORED_COLUMNS))
 
@@ -149,7 +149,7 @@ def grade_distribution_multi(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def locality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the per-locality next-day report and return it."""
-    path = output_path(spark, "tables", "locality_report")
+    path = dataset_path(spark, tables_dir, "tables", "locality_report")
     write_table(rp.locality_report(scored_pairs(spark, tables_dir)), path)
     return read_back(spark, path, ["locality", "measure", "grade", "count", "total", "fraction"])
 

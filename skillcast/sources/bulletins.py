@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillcast.functions.scales import forecast_locality
-from skillcast.sources.documents import json_well_formed, to_int_code
+from skillcast.sources.documents import json_well_formed, parse_json, to_int_code
 
 DAY_FORMAT = "yyyy-MM-dd"
 
@@ -52,7 +52,7 @@ FORECAST_ROW = (
 def bulletin_localities(bulletin_docs: DataFrame, keys=("source_key", "fetched_at")) -> DataFrame:
     """(keys..., locality) per previsione element of each well-formed bulletin."""
     parsed = bulletin_docs.where(json_well_formed("body")).select(
-        *keys, F.from_json("body", BULLETIN_SCHEMA).alias("j")
+        *keys, parse_json("body", BULLETIN_SCHEMA).alias("j")
     )
     return parsed.select(*keys, F.explode("j.previsione.localita").alias("name")).select(
         *keys, forecast_locality("name").alias("locality")
@@ -75,7 +75,7 @@ def _flatten(bulletin_docs: DataFrame) -> DataFrame:
     copies of a document can be removed after flattening without moving bodies.
     """
     parsed = bulletin_docs.select(
-        "source_key", "fetched_at", F.sha2("body", 256).alias("doc_sha"), F.from_json("body", BULLETIN_SCHEMA).alias("j")
+        "source_key", "fetched_at", F.sha2("body", 256).alias("doc_sha"), parse_json("body", BULLETIN_SCHEMA).alias("j")
     )
     keys = ["source_key", "fetched_at", "doc_sha"]
     places = parsed.select(*keys, F.posexplode("j.previsione").alias("place_pos", "p"))

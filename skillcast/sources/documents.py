@@ -5,7 +5,7 @@ in the JVM: ``from_xml`` validates a whole XML body (a malformed one fills the
 corrupt-record column), ``xpath_string`` reads header values at any depth, and
 repeated record elements are cut out with ``regexp_extract_all`` and parsed
 one record at a time with ``from_xml``, so the fields of one record can never
-be paired with another's.  JSON validity is ``try_parse_json``.
+be paired with another's.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 NAMESPACE = "urn:x-meteo:obs"
 CORRUPT_RECORD = "_corrupt_record"
+_XML_COMMENT = r"(?s)<!--.*?-->"
+_XML_TAG = r"""(?s)<(?:[^!?>"']|"[^"]*"|'[^']*')(?:[^>"']|"[^"]*"|'[^']*')*>"""
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _XML_VALIDATE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD}
 # Record fields keep their surrounding spaces; only empty elements become NULL.
 _XML_RECORD_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false"}
@@ -27,7 +30,31 @@ def _col(c: Column | str) -> Column:
 def xml_well_formed(body: Column | str) -> Column:
     """True when the text parses as one XML document."""
     parsed = F.from_xml(_col(body), f"{CORRUPT_RECORD} STRING", _XML_VALIDATE_OPTIONS)
-    return _col(body).isNotNull() & parsed[CORRUPT_RECORD].isNull()
+    return parsed_whole(body, parsed)
+
+
+def parsed_whole(body: Column | str, parsed: Column) -> Column:
+    """True when ``from_xml`` found no fault and nothing but comments follows the root element.
+
+    The parser stops at the end of the first element, so what comes after it
+    is looked at here.
+    """
+    return F.when(_col(body).isNotNull() & parsed[CORRUPT_RECORD].isNull(), _single_root(body)).otherwise(False)
+
+
+def _single_root(body: Column | str) -> Column:
+    """True when the first element's end is the end of the text."""
+    bare = F.regexp_replace(F.regexp_replace(_col(body), r"(?s)<!\[CDATA\[.*?\]\]>", ""), _XML_COMMENT, "")
+    ended = F.rtrim(F.regexp_replace(F.regexp_replace(bare, r"(?s)<\?.*?\?>", ""), r"\s+", " ")).endswith(">")
+
+    def close(seen: Column, tag: Column) -> Column:
+        step = F.when(tag.startswith("</"), -1).when(tag.endswith("/>"), 0).otherwise(1)
+        depth = seen["depth"] + step
+        return F.struct(depth.alias("depth"), (seen["roots"] + (depth == 0).cast("int")).alias("roots"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("roots"))
+    tags = F.regexp_extract_all(bare, F.lit(_XML_TAG), 0)
+    return ended & F.aggregate(tags, start, close, lambda seen: seen["roots"] == 1)
 
 
 def validate_options() -> dict:
@@ -36,8 +63,18 @@ def validate_options() -> dict:
 
 
 def json_well_formed(body: Column | str) -> Column:
-    """True when the text parses as a JSON value."""
-    return F.try_parse_json(_col(body)).isNotNull()
+    """True when the text parses as one JSON value, by the parser that also reads bulletins.
+
+    The parser ignores what follows a value, so the text is read as the first
+    element of a list that must have exactly one more.
+    """
+    listed = F.from_json(F.concat(F.lit("["), _col(body), F.lit(",0]")), "array<string>", _JSON_OPTIONS)
+    return F.coalesce(F.size(listed) == 2, F.lit(False)) & _col(body).isNotNull()
+
+
+def parse_json(body: Column | str, schema) -> Column:
+    """The body read by ``schema``; NULL unless it is well-formed."""
+    return F.when(json_well_formed(body), F.from_json(_col(body), schema, _JSON_OPTIONS))
 
 
 def first_element_text(body: Column | str, name: str, well_formed: Column) -> Column:
@@ -53,12 +90,12 @@ def first_element_text(body: Column | str, name: str, well_formed: Column) -> Co
 def record_pattern(element: str) -> str:
     """Java regex matching one whole ``element`` record, with or without a prefix."""
     tag = rf"(?:[\w.-]+:)?{element}"
-    return rf"(?s)<{tag}(?:\s[^>]*)?(?:/>|>.*?</{tag}\s*>)"
+    return rf"(?s)<{tag}(?:\s(?:[^>/]|/(?!>))*)?(?:/>|>.*?</{tag}\s*>)"
 
 
 def records(body: Column | str, element: str) -> Column:
-    """Array of the raw XML of every ``element`` record, in document order."""
-    return F.regexp_extract_all(_col(body), F.lit(record_pattern(element)), 0)
+    """Array of the raw XML of every ``element`` record outside comments, in document order."""
+    return F.regexp_extract_all(F.regexp_replace(_col(body), _XML_COMMENT, ""), F.lit(record_pattern(element)), 0)
 
 
 def parse_record(record: Column, fields: list[str]) -> Column:

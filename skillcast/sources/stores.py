@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skillcast.session import cut_lineage, path_exists
 from skillcast.sources import bulletins as bl
@@ -19,11 +20,16 @@ from skillcast.sources.partitions import batch_days, on_days
 from skillcast.sources.registry import latest_documents
 from skillcast.sources.tables import LANDED_DOCS
 
+STORED_OBSERVATIONS = (
+    "station_code string, locality string, day date, ts timestamp_ntz, temp_c double, rain_mm double, "
+    "wind_ms double, wind_deg double, loaded_at timestamp_ntz, doc_sha string"
+)
 REJECT_KEY = ["source_key", "fetched_at", "doc_sha"]
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+def _stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
+    """The stored table, which may have no file yet; None before the first write."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else None
 
 
 def _replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -40,13 +46,17 @@ def append_bulletins(spark: SparkSession, docs: DataFrame, localities: DataFrame
     """Append the forecast rows of bulletins not yet stored in ``table`` (by day).
 
     Rows carry their document's identity (key, fetch instant, body hash); only
-    the touched days' identities are read back to skip documents already stored.
+    the touched days' identities are read back to skip what is stored already.
+    The locality is part of that, so a document offered again adds the rows of
+    stations registered since.
     """
+    key = ["day", "locality", "doc_id"]
     rows = cut_lineage(bl.forecast_rows(docs, localities, with_doc_id=True))
-    stored = _stored(spark, table)
+    stored = _stored(spark, table, rows.schema)
     if stored is not None:
-        seen = on_days(stored, batch_days(rows)).select("day", "doc_id").distinct()
-        rows = rows.join(seen, ["day", "doc_id"], "left_anti")
+        seen = on_days(stored, batch_days(rows)).select(*(F.col(c).alias(f"_{c}") for c in key)).distinct()
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]
+        rows = rows.join(seen, same, "left_anti")
     rows.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(table)
 
 
@@ -58,7 +68,12 @@ def _stored_bodies(spark: SparkSession, source: str, keys: DataFrame) -> DataFra
     ).distinct()
     hit = landed.join(wanted.select("source_key", "fetched_at").distinct(), ["source_key", "fetched_at"], "left_semi")
     hit = hit.withColumn("doc_sha", F.sha2("body", 256)).join(wanted, REJECT_KEY, "left_semi")
-    return hit.select(F.col("source_key").alias("station_code"), F.col("fetched_at").alias("loaded_at"), F.col("body").alias("stored_body"))
+    return hit.dropDuplicates(REJECT_KEY).select(
+        F.col("source_key").alias("station_code"),
+        F.col("fetched_at").alias("loaded_at"),
+        F.col("doc_sha").alias("stored_sha"),
+        F.col("body").alias("stored_body"),
+    )
 
 
 def merge_payloads(spark: SparkSession, batch: DataFrame, dim: DataFrame, table: str, rejects: str, source: str) -> None:
@@ -78,7 +93,7 @@ def merge_payloads(spark: SparkSession, batch: DataFrame, dim: DataFrame, table:
         F.when(~F.col("well_formed"), F.lit("malformed XML")).otherwise(F.lit("no payload date")).alias("reason"),
         "doc_sha",
     ).dropDuplicates(REJECT_KEY)
-    old_bad = _stored(spark, rejects)
+    old_bad = _stored(spark, rejects, bad.schema)
     if old_bad is not None:
         bad = bad.join(old_bad.select(*REJECT_KEY), REJECT_KEY, "left_anti")
     bad.write.mode("append").parquet(rejects)
@@ -90,7 +105,7 @@ def merge_payloads(spark: SparkSession, batch: DataFrame, dim: DataFrame, table:
     chosen = best.withColumn("doc_sha", F.sha2("body", 256)).persist(StorageLevel.MEMORY_AND_DISK)
     held = [chosen]
 
-    stored = _stored(spark, table)
+    stored = _stored(spark, table, STORED_OBSERVATIONS)
     days = batch_days(chosen.select(F.col("target_day").alias("day")))
     if stored is not None:
         winners_now = (
@@ -105,7 +120,7 @@ def merge_payloads(spark: SparkSession, batch: DataFrame, dim: DataFrame, table:
         if ties.isEmpty():
             cand = cand.withColumn("stored_body", F.lit(None).cast("string"))
         else:
-            cand = cand.join(_stored_bodies(spark, source, ties), ["station_code", "loaded_at"], "left")
+            cand = cand.join(_stored_bodies(spark, source, ties), ["station_code", "loaded_at", "stored_sha"], "left")
         wins = (
             F.col("loaded_at").isNull()
             | (F.col("fetched_at") > F.col("loaded_at"))

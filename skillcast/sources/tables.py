@@ -116,19 +116,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan of a few large files over the cluster's cores.
-
-    Landed documents are large strings parsed row by row; a scan of a few big
-    files gives only a few tasks.  When the scan has fewer partitions than the
-    cluster has cores, rows are dealt round-robin to that many partitions;
-    scans of many files are left as they are, so large inputs never pay for
-    the extra exchange.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def read_documents(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan a landed-document table, spread over the cores when it is a few files."""
-    return spread(read_table(spark, tables_dir, name))
+    """Scan a landed-document table.
+
+    Bodies are parsed where they are read; ``spark.sql.files.maxPartitionBytes``
+    and the size of the files' row groups set how many tasks share that work.
+    """
+    return read_table(spark, tables_dir, name)

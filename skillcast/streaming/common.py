@@ -44,5 +44,6 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     )
 
 
-def stored_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+def stored_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """A state table, which may have no file yet; None before the first write."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else None

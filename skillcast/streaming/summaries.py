@@ -18,36 +18,34 @@ from skillcast.operators.reports import distribution_rows, grade_counts, rollup_
 from skillcast.operators.scoring import grade_pairs, match_pairs
 from skillcast.operators.summaries import SUMMARY_COLUMNS, band_summaries
 from skillcast.session import cut_lineage
-from skillcast.sources.partitions import batch_days
+from skillcast.sources.partitions import Days, batch_days, on_days
 from skillcast.sources.tables import FORECAST_COLUMNS, FORECASTS, OBSERVATIONS
 from skillcast.streaming.common import replace_partitions, run_until_caught_up, stored_or_none, stream_files
 
 
-def _touched(stored: DataFrame | None, days: list) -> DataFrame | None:
-    if stored is None:
-        return None
-    return stored.where(F.col("day").isin(days))
+def _touched(stored: DataFrame | None, days: Days) -> DataFrame | None:
+    return None if stored is None else on_days(stored, days)
 
 
-def merge_observation_days(spark: SparkSession, batch: DataFrame, current_table: str) -> tuple[DataFrame, list]:
+def merge_observation_days(spark: SparkSession, batch: DataFrame, current_table: str) -> tuple[DataFrame, Days]:
     """Merge batch rows into the current-observation table.
 
     Returns the touched days' merged rows and the touched days.
     """
     rows = batch.select(*OBSERVATION_COLUMNS)
     days = batch_days(rows)
-    old = _touched(stored_or_none(spark, current_table), days)
+    old = _touched(stored_or_none(spark, current_table, rows.schema), days)
     union = rows if old is None else old.select(*OBSERVATION_COLUMNS).unionByName(rows)
     merged = cut_lineage(current_observations(union))
     replace_partitions(merged, current_table, ["day"])
     return merged, days
 
 
-def merge_forecast_days(spark: SparkSession, batch: DataFrame, dedup_table: str) -> tuple[DataFrame, list]:
+def merge_forecast_days(spark: SparkSession, batch: DataFrame, dedup_table: str) -> tuple[DataFrame, Days]:
     """Merge batch rows into the distinct-forecast table; return merged rows and days."""
     rows = forecast_dedup(batch)
     days = batch_days(rows)
-    old = _touched(stored_or_none(spark, dedup_table), days)
+    old = _touched(stored_or_none(spark, dedup_table, rows.schema), days)
     union = rows if old is None else old.select(*FORECAST_COLUMNS).unionByName(rows)
     merged = cut_lineage(union.distinct())
     replace_partitions(merged, dedup_table, ["day"])
@@ -103,13 +101,14 @@ def update_grade_shares(
         obs_rows = batch.where(F.col("kind") == "obs").select("obs.*")
         fc_rows = batch.where(F.col("kind") == "fc").select("fc.*")
         merged, obs_days = merge_observation_days(spark, obs_rows, current_table)
-        replace_partitions(band_summaries(merged, deduplicate=False), summary_table, ["day"])
-        _, fc_days = merge_forecast_days(spark, fc_rows, dedup_table)
-        days = sorted(set(obs_days) | set(fc_days))
+        summarised = band_summaries(merged, deduplicate=False)
+        replace_partitions(summarised, summary_table, ["day"])
+        deduped, fc_days = merge_forecast_days(spark, fc_rows, dedup_table)
+        days = batch_days(obs_days.rows.union(fc_days.rows).withColumnRenamed("touched", "day"))
         if not days:
             return
-        summaries = _touched(stored_or_none(spark, summary_table), days)
-        forecasts = _touched(stored_or_none(spark, dedup_table), days)
+        summaries = _touched(stored_or_none(spark, summary_table, summarised.schema), days)
+        forecasts = _touched(stored_or_none(spark, dedup_table, deduped.schema), days)
         if summaries is None or forecasts is None:
             return
         scored = grade_pairs(match_pairs(summaries, forecasts_by_horizon(forecasts)))
