@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from skillcast.llm.text import read_documents, whole_text
 
 LENGTH = 400
-TRIGGER_BYTES = 8
+TRIGGER_BYTES = 20
 PHRASE_BYTES = 40  # on average, from trigger to trigger
 SHARED = 0.4  # of a window's length lies after its first trigger, if that is in reach
 
