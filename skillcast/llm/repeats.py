@@ -30,6 +30,9 @@ TRIGGER_BYTES = 20
 PHRASE_BYTES = 40  # on average, from trigger to trigger
 SHARED = 0.4  # of a window's length lies after its first trigger, if that is in reach
 
+# A range of windows is one number, first << RANGE_BITS | windows after the first: less to shuffle.
+RANGE_BITS = 12
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -97,35 +100,32 @@ def _contexts(length: int):
                 first, last = np.append(first, bare[at]), np.append(last, bare[at])
                 core = np.append(hashes.of(triggers, triggers + shared), alone)
                 whole = np.append(hashes.of(first[: len(triggers)], last[: len(triggers)] + length), alone)
-                out.append((np.full(len(core), owner), first, last, core.view(np.int64), whole.view(np.int64)))
+                out.append((np.full(len(core), owner), first << RANGE_BITS | last - first, core.view(np.int64), whole.view(np.int64)))
             if out:
                 columns = [pa.array(np.concatenate(c)) for c in zip(*out, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, ["owner", "first", "last", "core", "whole"])
+                yield pa.RecordBatch.from_arrays(columns, ["owner", "range", "core", "whole"])
 
     return rows
 
 
 def _ranges(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """First and last windows from the column ``windows``, row by row."""
-    column = batch["windows"]
-    for row in column:
-        values = row.values
-        if values is None:
-            yield np.array([], np.int64), np.array([], np.int64)
-        else:
-            yield values.field("first").to_numpy(), values.field("last").to_numpy()
+    for row in batch["windows"]:
+        ranges = np.array([], np.int64) if row.values is None else row.values.to_numpy()
+        first = ranges >> RANGE_BITS
+        yield first, first + (ranges & ((1 << RANGE_BITS) - 1))
 
 
 def _single_windows(length: int):
-    """Rows for each window in the listed ranges: owner, start and hash."""
+    """Rows for each window in the listed ranges: owner, the window as a range, and hash."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for owner, text, (first, last) in zip(batch["owner"].to_pylist(), batch["text"], _ranges(batch), strict=True):
                 at = _stretches(first, last)
                 found = Hashes(text.as_py().encode()).of(at, at + length).view(np.int64)
-                columns = [pa.array(np.full(len(at), owner)), pa.array(at), pa.array(found)]
-                yield pa.RecordBatch.from_arrays(columns, ["owner", "first", "hash"])
+                columns = [pa.array(np.full(len(at), owner)), pa.array(at << RANGE_BITS), pa.array(found)]
+                yield pa.RecordBatch.from_arrays(columns, ["owner", "range", "hash"])
 
     return rows
 
@@ -160,7 +160,7 @@ def _remains(length: int):
 
 def _by_owner(windows: DataFrame) -> DataFrame:
     """The windows of each text in one list, which the text's length bounds."""
-    return windows.groupBy("owner").agg(F.collect_list(F.struct("first", "last")).alias("windows"))
+    return windows.groupBy("owner").agg(F.collect_list("range").alias("windows"))
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -169,30 +169,32 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     All occurrences go, the first one too; both may lie in one document, and may
     overlap.  Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the
     remaining bytes as ``kept`` (a cut may split a character).  Missing texts
-    count as empty; shorter ones stay whole.
+    count as empty; shorter ones stay whole.  ``length`` is under 4,096.
     """
+    if not TRIGGER_BYTES <= int(length * SHARED) or length >= 1 << RANGE_BITS:
+        raise ValueError(f"length {length} is out of range")
     texts = docs.select("doc_id", whole_text().alias("text")).select(
         F.xxhash64("doc_id", "text").alias("owner"), "doc_id", "text"
     )
     alike: list[Column] = [F.col("core"), F.col("whole")]
     contexts = (
         texts.select("owner", "text")
-        .mapInArrow(_contexts(length), "owner long, first long, last long, core long, whole long")
+        .mapInArrow(_contexts(length), "owner long, range long, core long, whole long")
         .repartition("core")
         .withColumn("same", F.count("*").over(Window.partitionBy(*alike)))
-        .withColumn("nth", F.row_number().over(Window.partitionBy(*alike).orderBy("owner", "first")))
+        .withColumn("nth", F.row_number().over(Window.partitionBy(*alike).orderBy("owner", "range")))
         .withColumn("open", F.sum((F.col("same") == 1).cast("int")).over(Window.partitionBy("core")))
         .withColumn("shared", F.count("*").over(Window.partitionBy("core")))
         .filter("shared > 1")
-        .select("owner", "first", "last", "same", ((F.col("open") > 0) & (F.col("nth") == 1)).alias("compare"))
+        .select("owner", "range", "same", ((F.col("open") > 0) & (F.col("nth") == 1)).alias("compare"))
     )
-    settled = contexts.filter("same > 1").select("owner", "first", "last")
+    settled = contexts.filter("same > 1").select("owner", "range")
     compared = (
         texts.join(_by_owner(contexts.filter("compare")), "owner")
-        .mapInArrow(_single_windows(length), "owner long, first long, hash long")
+        .mapInArrow(_single_windows(length), "owner long, range long, hash long")
         .withColumn("same", F.count("*").over(Window.partitionBy("hash")))
         .filter("same > 1")
-        .select("owner", "first", F.col("first").alias("last"))
+        .select("owner", "range")
     )
     repeated = _by_owner(settled.union(compared))
     return texts.join(repeated, "owner", "left").mapInArrow(
