@@ -28,24 +28,32 @@ from pyspark.sql import functions as F
 from skillcast.llm.text import read_documents, whole_text
 from skillcast.llm.vocabularies import default_path, share
 
-EVERY_CHARACTER = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+RARE = re.compile("[\U00010000-\U0010ffff]")
 
 
-def _ranges(pattern: str) -> str:
-    """The characters that match, as the inside of a character class for ``re``, which splits texts faster."""
-    return "".join(f"{re.escape(m[0][0])}-{re.escape(m[0][-1])}" for m in regex.finditer(pattern, EVERY_CHARACTER))
+def _ranges(pattern: str, last: int) -> str:
+    """The characters up to ``last`` that match, as the inside of a character class for ``re``, which splits texts faster."""
+    characters = "".join(chr(c) for c in range(last + 1) if not 0xD800 <= c < 0xE000)
+    return "".join(f"{re.escape(m[0][0])}-{re.escape(m[0][-1])}" for m in regex.finditer(pattern, characters))
 
 
 @cache
-def word_pattern() -> re.Pattern:
-    """How byte-level vocabularies split text into words before merging."""
-    letters, numbers, blank = (_ranges(p) for p in (r"\p{L}+", r"\p{N}+", r"\p{White_Space}+"))
+def word_pattern(last: int = sys.maxunicode) -> re.Pattern:
+    """How byte-level vocabularies split text into words before merging, for texts without characters beyond ``last``."""
+    letters, numbers, blank = (_ranges(p, last) for p in (r"\p{L}+", r"\p{N}+", r"\p{White_Space}+"))
     return re.compile(
         f"'(?:[stmd]|re|ve|ll)| ?[{letters}]+| ?[{numbers}]+"
         f"| ?[^{blank}{letters}{numbers}]+|[{blank}]+(?![^{blank}])|[{blank}]+"
     )
 
 
+def split_words(text: str) -> list[str]:
+    """A text's words; classes without rare characters are matched several times faster."""
+    if text.isascii():
+        return word_pattern(0x7F).findall(text)
+    return word_pattern(sys.maxunicode if RARE.search(text) else 0xFFFF).findall(text)
+
+
 WORDS_KEPT = 400_000  # of those already encoded; forgetting them costs time only
 ARCS_KEPT = 1_000_000
 
@@ -81,7 +89,6 @@ class Automaton:
         self._reach: dict[bytes, int] = {}  # length of the longest token by its first four bytes
         for label in self._ids:
             self._reach[label[:4]] = max(len(label), self._reach.get(label[:4], 0))
-        self._find_words = word_pattern().findall
         self._words: dict[str, bytes] = {}
 
     def _add_gadget(self, rank: int, a: int, b: int, c: int) -> None:
@@ -162,7 +169,7 @@ class Automaton:
 
     def _encode_plain(self, text: str) -> bytes:
         known, encode = self._words.get, self.encode_word
-        return b"".join([known(word) or encode(word) for word in self._find_words(text)])
+        return b"".join([known(word) or encode(word) for word in split_words(text)])
 
     def decode(self, packed: bytes) -> str:
         """The text that packed token ids spell."""
