@@ -156,7 +156,8 @@ def _pieces(placed: DataFrame, uses: DataFrame, block: int) -> DataFrame:
         "source_no", "start", "size", F.explode(F.sequence(first, last)).alias("block")
     )
     begin = F.col("block") * block - F.col("start")
-    return spread.join(used, ["source_no", "block"]).select(
+    # Uses grow with the corpus, which the planner can't tell from the few shards they are drawn for.
+    return spread.join(used.hint("merge"), ["source_no", "block"]).select(
         "source_no", "start", "uses",
         F.greatest(begin, F.lit(0)).alias("low"),
         F.least(begin + block, F.col("size")).alias("high"),
@@ -183,7 +184,7 @@ def words_taken(docs: DataFrame, block: int = BLOCK_WORDS, seed: int = SEED) ->
         .agg(F.sum(F.col("uses") * (F.col("high") - F.col("low"))).alias("taken"))
     )
     # Documents without words share a start with the next; they take nothing.
-    found = placed.join(taken, ["source_no", "start"], "left")
+    found = placed.join(taken.hint("merge"), ["source_no", "start"], "left")
     of_doc = F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0).cast("long")
     return found.select("doc_id", "size", "source_size", "target", of_doc.alias("taken"))
 
@@ -203,7 +204,7 @@ def mixed(docs: DataFrame, block: int = BLOCK_WORDS, seed: int = SEED) -> DataFr
         .groupBy("source_no", "start", "pass")
         .agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("pieces"))  # of one document
     )
-    chosen = placed.filter("size > 0").join(passes, ["source_no", "start"]).select(
+    chosen = placed.filter("size > 0").join(passes.hint("merge"), ["source_no", "start"]).select(
         F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "text_key", "size", "pieces"
     )
     # Each of several equal rows has passes of its own, so one copy of the text serves them all.
@@ -215,7 +216,7 @@ def mixed(docs: DataFrame, block: int = BLOCK_WORDS, seed: int = SEED) -> DataFr
 
     text = F.when(whole, F.col("text")).otherwise(F.array_join(let(words(F.col("text")), taken), " "))
     distinct = docs.select(*DOCUMENT_COLUMNS).withColumn("_key", F.xxhash64(whole_text())).dropDuplicates(["doc_id", "source", "_key"])
-    out = distinct.join(chosen, same & (F.col("_key") == F.col("text_key"))).withColumn("text", text)
+    out = distinct.join(chosen.hint("merge"), same & (F.col("_key") == F.col("text_key"))).withColumn("text", text)
     return out.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
 
 
