@@ -25,7 +25,7 @@ from pyspark.sql.types import LongType
 from xxhash import xxh64_intdigest
 
 from skillcast.llm.components import components
-from skillcast.llm.text import read_documents, whole_text
+from skillcast.llm.text import DOCUMENT_COLUMNS, read_documents, whole_text
 from skillcast.session import cut_lineage
 
 SHINGLE_WORDS = 3
@@ -183,6 +183,22 @@ def near_links(prints: DataFrame) -> DataFrame:
     return by_key.mapInArrow(_compare, "a long, b long")
 
 
+def _row_key() -> Column:
+    """The same for rows with equal id and text only."""
+    return F.xxhash64("doc_id", whole_text())
+
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """Key, id, fingerprint and component of each row."""
+    prints = cut_lineage(docs.select(_row_key().alias("row_key"), "doc_id", fingerprint(whole_text()).alias("print")))
+    nodes = prints.groupBy("print").agg(F.min("doc_id").alias("node"))
+    found = components(near_links(nodes.filter("node IS NOT NULL")))
+    labelled = nodes.join(found.withColumnRenamed("id", "node"), "node", "left").select(
+        "print", F.coalesce("component", "node").alias("component_id")
+    )
+    return prints.join(labelled, "print")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Each document's fingerprint and the smallest ``doc_id`` it is linked to, directly or through others.
 
@@ -191,21 +207,26 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     row without id belongs where its fingerprint does; its component is NULL if
     no row with an id shares the fingerprint.
     """
-    prints = cut_lineage(docs.select("doc_id", fingerprint(whole_text()).alias("print")))
-    nodes = prints.groupBy("print").agg(F.min("doc_id").alias("node"))
-    found = components(near_links(nodes.filter("node IS NOT NULL")))
-    labelled = nodes.join(found.withColumnRenamed("id", "node"), "node", "left").select(
-        "print", F.coalesce("component", "node").alias("component_id")
-    )
-    return prints.join(labelled, "print").select(
+    return _grouped(docs).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """Documents without their near-duplicates: the smallest ``doc_id`` of each group stays."""
-    groups = near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi")
+    """Documents without their near-duplicates: of each group one row with its smallest ``doc_id`` stays.
+
+    Rows without id whose fingerprint no row with an id shares are a group for each fingerprint.
+    """
+    unnamed = F.when(F.col("component_id").isNull(), F.col("print"))
+    firsts = (
+        _grouped(docs)
+        .filter("component_id IS NULL OR doc_id = component_id")
+        .groupBy("component_id", unnamed)
+        .agg(F.min("row_key").alias("_row"))
+        .select("_row")
+    )
+    keyed = docs.select(*DOCUMENT_COLUMNS, _row_key().alias("_row"))
+    return keyed.join(firsts, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

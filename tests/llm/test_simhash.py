@@ -38,6 +38,13 @@ def test_groups_match_brute_force(documents):
     assert simhash.near_duplicates(documents([]).limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(documents):
+    rows = [(5, "a b c d", "s"), (5, "a b c d", "s"), (9, "A b c d", "s"), (7, "other words here", "s")]
+    rows += [(None, "no id at all", "s"), (None, "no id at all", "s"), (None, "a b c d", "s")]
+    kept = simhash.one_of_each_group(documents(rows)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "no id at all"), (5, "a b c d"), (7, "other words here")]
+
+
 def test_large_runs_are_joined_whole():
     prints = np.array([(1 << (i % 60)) | (1 << (i // 60)) for i in range(300)], dtype=np.int64)
     key, nodes = np.zeros(300, np.int64), np.arange(300)
