@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skillcast.operators import forecasts as fc
+from skillcast.operators import insights
 from skillcast.operators import observations as ob
 from skillcast.operators import reports as rp
 from skillcast.operators import scoring as sc
@@ -168,3 +169,30 @@ def daily_mean_grade(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_grade_imputed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily mean grades with gaps filled, rounded half to even."""
     return rp.daily_grade_imputed(rp.daily_mean_grade(scored_pairs(spark, tables_dir)))
+
+
+# ---- what grades don't show ------------------------------------------------------
+
+def class_contingency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast classes against observed classes, to show forecasts that run too high or too low."""
+    return insights.class_contingency(scored_pairs(spark, tables_dir))
+
+
+def rain_probability_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often it rained for each forecast rain probability, per lead day."""
+    return insights.rain_probability_reliability(scored_pairs(spark, tables_dir))
+
+
+def skill_by_station_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grade shares by the number of stations that a locality pools."""
+    return insights.skill_by_station_density(scored_pairs(spark, tables_dir), distinct_localities(spark, tables_dir))
+
+
+def skill_over_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether forecasts beat the guess that the weather stays as last observed."""
+    return insights.skill_over_persistence(scored_pairs(spark, tables_dir), sm.band_summaries(_obs(spark, tables_dir)))
+
+
+def station_temperature_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations that read warmer or colder than the others of their locality."""
+    return insights.station_temperature_offsets(_obs(spark, tables_dir))
