@@ -1,9 +1,9 @@
 """Profiles of scored pairs: missing values, grade tallies, column summaries, levels.
 
 All profiles are single aggregations over the scored table.  Exact quartiles
-use a distributed sort (ranks from partition offsets), so no group of values is
-ever gathered into one task; the approximate variant uses mergeable
-``percentile_approx`` sketches.
+count equal values and sort the different ones (ranks from partition offsets),
+so no group of values is ever gathered into one task; the approximate variant
+uses mergeable ``percentile_approx`` sketches.
 """
 
 from __future__ import annotations
@@ -70,73 +70,69 @@ def _long_values(scored: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
     return scored.select("horizon", F.inline(F.array(*entries)))
 
 
-def _moments(long: DataFrame) -> DataFrame:
-    v = F.col("value")
-    valid = v.isNotNull() & ~F.isnan(v)
-    return long.groupBy("horizon", "column").agg(
-        F.min(F.when(valid, v)).alias("min"),
-        F.max(F.when(valid, v)).alias("max"),
-        F.avg(F.when(valid, v)).alias("mean"),
-        F.count_if(valid).alias("n"),
-        F.count_if(~valid).alias("nulls"),
+def _value_counts(scored: DataFrame) -> DataFrame:
+    """How often each value occurs per (horizon, column), in order, with the number of the part it lies in.
+
+    Rows are counted before the exchange, so a value that most rows hold (a dry
+    day's rain of 0, say) is one row from there on.
+    """
+    counts = _long_values(scored).groupBy("horizon", "column", "value").agg(F.count("*").alias("n"))
+    return cut_lineage(counts.orderBy("horizon", "column", "value").withColumn("part", F.spark_partition_id()))
+
+
+def _moments(counts: DataFrame) -> DataFrame:
+    valid = _valid_value()
+    value, n = F.when(valid, F.col("value")), F.sum(F.when(valid, F.col("n")))
+    return counts.groupBy("horizon", "column").agg(
+        F.min(value).alias("min"),
+        F.max(value).alias("max"),
+        (F.sum(value * F.col("n")) / n).alias("mean"),
+        F.coalesce(F.sum(F.when(~valid, F.col("n"))), F.lit(0)).alias("nulls"),
     )
 
 
-def exact_quartiles(long: DataFrame) -> DataFrame:
-    """Exact quartiles per (horizon, column) by linear interpolation at h = 1 + (n-1)p.
+def _valid_value() -> Column:
+    return F.col("value").isNotNull() & ~F.isnan("value")
 
-    ``long`` holds (horizon, column, value); a ``salt`` column of unique values
-    is added (and the rows materialised) unless it is already there.
 
-    The values are range-partitioned and sorted once.  Each row's rank in its
-    group is its position in its partition plus the sizes of the group's parts
-    in earlier partitions; only the rows at the needed ranks are kept.
+def _exact_quartiles(counts: DataFrame) -> DataFrame:
+    """Exact quartiles per (horizon, column) by linear interpolation at h = 1 + (n-1)p.
+
+    A value's ranks follow from the counts before it in its part and the totals
+    of earlier parts; only the values at the needed ranks are kept.
     """
     keys = ["horizon", "column"]
-    # A tie-breaking salt lets the range partitioner split a value that a
-    # large share of the rows hold (a dry day's rain of 0, say); equal values
-    # are interchangeable for ranks.  The values are materialised once, as the
-    # partitioner samples its input before the sort runs.
-    if "salt" not in long.columns:
-        long = cut_lineage(long.withColumn("salt", F.monotonically_increasing_id()))
-    valid = long.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    ranked = cut_lineage(
-        valid.orderBy(*keys, "value", "salt")
-        .select(*keys, "value", F.spark_partition_id().alias("pid"), F.monotonically_increasing_id().alias("mid"))
-    )
-    parts = ranked.groupBy("pid", *keys).agg(F.count(F.lit(1)).alias("cnt"), F.min("mid").alias("first_mid"))
-    earlier = Window.partitionBy(*keys).orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.select("pid", *keys, "first_mid", F.coalesce(F.sum("cnt").over(earlier), F.lit(0)).alias("offset"))
-    totals = parts.groupBy(*keys).agg(F.sum("cnt").alias("n"))
-    # At most (partitions x groups) rows: a bounded, small side for the join.
-    rows = ranked.join(F.broadcast(offsets), ["pid", *keys]).select(
-        *keys, "value", (F.col("offset") + F.col("mid") - F.col("first_mid") + 1).alias("rank")
+    counts = counts.filter(_valid_value())
+    parts = counts.groupBy("part", *keys).agg(F.sum("n").alias("size"))
+    earlier = Window.partitionBy(*keys).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("part", *keys, F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("offset"))
+    so_far = Window.partitionBy("part", *keys).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    # At most (parts x groups) rows: a bounded, small side for the join.
+    ranked = (
+        counts.withColumn("_so_far", F.sum("n").over(so_far))
+        .join(F.broadcast(offsets), ["part", *keys])
+        .select(*keys, "value", "n", (F.col("offset") + F.col("_so_far")).alias("last"))
     )
     targets = []
     for name, p in QUARTILES:
-        h = F.lit(1.0) + (F.col("n") - 1) * F.lit(p)
-        lo = F.floor(h)
-        targets.append(F.struct(F.lit(name).alias("q"), h.alias("h"), lo.alias("lo"), F.least(lo + 1, F.col("n")).alias("hi")))
-    wanted = totals.select(*keys, F.inline(F.array(*targets)))
-    at_lo = rows.join(F.broadcast(wanted.select(*keys, "q", "h", F.col("lo").alias("rank"))), [*keys, "rank"])
-    at_hi = rows.join(F.broadcast(wanted.select(*keys, "q", F.col("hi").alias("rank"))), [*keys, "rank"])
-    lo_v = at_lo.select(*keys, "q", "h", F.col("rank").alias("lo"), F.col("value").alias("x_lo"))
-    hi_v = at_hi.select(*keys, "q", F.col("value").alias("x_hi"))
-    q = lo_v.join(hi_v, [*keys, "q"]).select(
-        *keys, "q", (F.col("x_lo") + (F.col("h") - F.col("lo")) * (F.col("x_hi") - F.col("x_lo"))).alias("v")
+        h = F.lit(1.0) + (F.col("size") - 1) * F.lit(p)
+        for rank, share in ((F.floor(h), 1 - (h - F.floor(h))), (F.floor(h) + 1, h - F.floor(h))):
+            targets.append(F.struct(F.lit(name).alias("q"), rank.alias("rank"), share.alias("share")))
+    wanted = parts.groupBy(*keys).agg(F.sum("size").alias("size")).select(*keys, F.inline(F.array(*targets)))
+    at_rank = F.col("rank").between(F.col("last") - F.col("n") + 1, F.col("last"))
+    found = ranked.join(F.broadcast(wanted.filter("share > 0")), keys).filter(at_rank)
+    ends = {name: F.when(F.col("q") == name, F.struct("rank", "value", "share")) for name, _ in QUARTILES}
+    pairs = found.groupBy(*keys).agg(*(F.struct(F.min(e).alias("a"), F.max(e).alias("b")).alias(q) for q, e in ends.items()))
+    between = lambda q: F.col(q)["a"]["value"] + (1 - F.col(q)["a"]["share"]) * (
+        F.col(q)["b"]["value"] - F.col(q)["a"]["value"]
     )
-    return q.groupBy(*keys).agg(*[F.max(F.when(F.col("q") == name, F.col("v"))).alias(name) for name, _ in QUARTILES])
+    return pairs.select(*keys, *(between(name).alias(name) for name, _ in QUARTILES))
 
 
 def column_summary(scored: DataFrame) -> DataFrame:
     """Exact min, quartiles, mean, max and missing count of the numeric scored columns."""
-    # Materialise the values once (with the sort's salt): both the moments and
-    # the quartiles read them, and the quartile sort samples them first.
-    long = cut_lineage(_long_values(scored).withColumn("salt", F.monotonically_increasing_id()))
-    stats = _moments(long)
-    quart = exact_quartiles(long)
-    out = stats.join(quart, ["horizon", "column"], "left")
-    return out.select(*SUMMARY_COLUMNS)
+    counts = _value_counts(scored)
+    return _moments(counts).join(_exact_quartiles(counts), ["horizon", "column"], "left").select(*SUMMARY_COLUMNS)
 
 
 def column_summary_approx(scored: DataFrame, accuracy: int = 10000) -> DataFrame:
