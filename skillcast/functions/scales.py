@@ -125,7 +125,7 @@ def wind_class(ms: Column | str) -> Column:
 
 
 def wind_sector(deg: Column | str, circular: bool = False) -> Column:
-    """Bearing (degrees) to compass sector 1-16; negative, NaN, NULL or a gap gives NULL.
+    """Bearing (degrees) to compass sector 1-16; NaN, NULL or a gap gives NULL, a negative bearing north.
 
     With ``circular=True`` the bearing is wrapped into [0, 360) and cut into even
     22.5-degree sectors centred on north, without gaps.
@@ -139,7 +139,7 @@ def wind_sector(deg: Column | str, circular: bool = False) -> Column:
     for sector, lo, hi, hi_incl in WIND_SECTORS:
         cond = (x >= lo) & ((x <= hi) if hi_incl else (x < hi))
         out = out.when(cond, F.lit(sector))
-    return F.when(_valid(x), out).cast("int")
+    return F.when(~F.isnan(x), out).cast("int")
 
 
 def ordinal_grade(observed: Column | str, forecast: Column | str, wrap: int | None = None) -> Column:

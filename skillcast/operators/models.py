@@ -11,7 +11,8 @@ accumulates as a distributed aggregate), all in one saveable ``Pipeline``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import datetime as dt
+from dataclasses import dataclass, field, replace
 from typing import Callable
 
 from py4j.protocol import Py4JJavaError
@@ -56,9 +57,12 @@ RAIN_TRAINING_COLUMNS = (
 )
 
 
-def rain_training_rows(scored: DataFrame) -> DataFrame:
-    """Short-horizon pairs with complete inputs and available rain codes (wind -1 stays)."""
-    rows = horizon_rows(scored, "short").select(*RAIN_TRAINING_COLUMNS)
+def rain_training_rows(scored: DataFrame, *further: str) -> DataFrame:
+    """Short-horizon pairs with complete inputs and available rain codes (wind -1 stays).
+
+    ``further`` names columns to keep beside the model's own.
+    """
+    rows = horizon_rows(scored, "short").select(*further, *RAIN_TRAINING_COLUMNS)
     return _available(_complete(rows, RAIN_TRAINING_COLUMNS), ("fc_rain_prob", "fc_rain_class"))
 
 
@@ -302,6 +306,36 @@ def predictions(model: PipelineModel, rows: DataFrame, output: str = "prediction
     return scored.select(*keep, F.when(ok, p).alias(output))
 
 
+BACKTEST_SCHEMA = (
+    "month date, train_rows bigint, test_rows bigint, unseen_rows bigint, "
+    "bias double, mae double, rmse double, baseline_mae double, baseline_rmse double"
+)
+
+
+def backtest_month(name: str, rows: DataFrame, month: dt.date) -> tuple:
+    """Fit a formula on the rows before a month and measure its errors in that month."""
+    formula = replace(FORMULAS[name], rows=None)
+    earlier, tested = rows.where(F.col("month") < F.lit(month)), rows.where(F.col("month") == F.lit(month))
+    fitted = fit_formula(name, earlier, formula)
+    mean = earlier.agg(F.avg(formula.response)).first()[0]
+    seen, actual = F.col("prediction").isNotNull(), F.col(formula.response)
+    errors = [F.col("prediction") - actual, F.when(seen, F.lit(mean) - actual)]
+    size = [[F.avg(F.abs(e)), F.sqrt(F.avg(e * e))] for e in errors]
+    found = predictions(fitted.model, tested).agg(F.count("*"), F.count_if(~seen), F.avg(errors[0]), *size[0], *size[1])
+    return (month, fitted.rows, *found.first())
+
+
+def backtest_by_month(name: str, rows: DataFrame) -> DataFrame:
+    """Errors of a formula on every month but the first, each by a fit on all earlier months.
+
+    ``rows`` are the formula's training rows with their ``month`` (its first
+    day).  Rows with a category that no fitted row has get no prediction and
+    count as unseen only.  There is one fit, and one result row, per month.
+    """
+    months = [r.month for r in rows.select("month").distinct().orderBy("month").collect()]
+    return rows.sparkSession.createDataFrame([backtest_month(name, rows, m) for m in months[1:]], BACKTEST_SCHEMA)
+
+
 def save_fitted(fitted: FittedFormula, path: str) -> None:
     """Store the pipeline model (levels are part of its encoder statement)."""
     fitted.model.write().overwrite().save(path)

@@ -15,11 +15,6 @@ def forecasts_ordered(forecasts: DataFrame) -> DataFrame:
     return forecasts.orderBy("locality", "day", "lead_day", "band")
 
 
-def daily_ordered(daily: DataFrame) -> DataFrame:
-    """Daily grades by horizon, measure, day."""
-    return daily.orderBy("horizon", "measure", "day")
-
-
-def lookup_ordered(rows: DataFrame) -> DataFrame:
-    """Report rows by measure, then grade."""
-    return rows.orderBy("measure", "grade")
+def sheets_ordered(sheets: DataFrame) -> DataFrame:
+    """Locality-day sheets by day, then locality."""
+    return sheets.orderBy("day", "locality")

@@ -6,7 +6,7 @@ SELECT horizon, locality, day, band, temp_c, rain_mm, wind_ms, wind_deg, day_tem
        CASE WHEN wind_ms IS NULL OR isnan(wind_ms) OR wind_ms < 0 THEN NULL
             WHEN wind_ms < 0.5 THEN 1 WHEN wind_ms < 4 THEN 2 WHEN wind_ms < 8 THEN 3
             WHEN wind_ms < 14 THEN 4 ELSE 5 END AS wind_class,
-       CASE WHEN wind_deg IS NULL OR isnan(wind_deg) OR wind_deg < 0 THEN NULL
+       CASE WHEN wind_deg IS NULL OR isnan(wind_deg) THEN NULL
             WHEN wind_deg <= 11.25::DOUBLE OR wind_deg >= 348.76::DOUBLE THEN 1
             WHEN wind_deg >= 11.26::DOUBLE AND wind_deg <= 33.75::DOUBLE THEN 2
             WHEN wind_deg >= 33.76::DOUBLE AND wind_deg <= 56.25::DOUBLE THEN 3

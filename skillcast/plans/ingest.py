@@ -19,8 +19,8 @@ from skillcast.sources import readings as rd
 from skillcast.sources import registry as rg
 from skillcast.sources.documents import json_well_formed, xml_well_formed
 from skillcast.sources.partitions import batch_days, on_days
-from skillcast.sources.stores import append_bulletins, merge_payloads
-from skillcast.sources.tables import read_documents, read_table, table_path
+from skillcast.sources.stores import append_bulletins, merge_payloads, stored_observations, stored_table
+from skillcast.sources.tables import FORECASTS, OBSERVATIONS, read_documents, read_table, table_path
 
 LANDED_KINDS = (("registry", "registry_docs", "xml"), ("reading", "reading_docs", "xml"), ("bulletin", "bulletin_docs", "json"))
 
@@ -150,7 +150,7 @@ def observation_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     dim = stations.select("station_code", "locality")
     docs = read_documents(spark, tables_dir, "reading_docs")
     merge_payloads(spark, docs, dim, table, rejects, table_path(tables_dir, "reading_docs"))
-    return spark.read.parquet(table).select(*rd.OBSERVATION_ROW)
+    return stored_observations(spark, table, stations)
 
 
 def observations_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,22 +161,28 @@ def observations_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     reads the files it replaces.  Malformed or dateless payloads are stored as
     rejects with their reason, as in the plain ingest.
     """
+    stations = rg.station_dimension(read_documents(spark, tables_dir, "registry_docs"))
     path = dataset_path(spark, tables_dir, "tables", "observations_merged")
+    rejects = dataset_path(spark, tables_dir, "tables", "observations_merged_rejects")
+    return update_observations(spark, tables_dir, stations, path, rejects)
+
+
+def update_observations(spark: SparkSession, tables_dir: str, stations: DataFrame, path: str, rejects_path: str) -> DataFrame:
+    """The table at ``path``: the stored history with the landed payloads merged in."""
     history = read_table(spark, tables_dir, "observations")
     if not path_exists(spark, path):
         # The merged table holds one current row per slot; it starts as the history's.
         write_table(current_observations(history), path, ["day"], cluster=True)
-    stations = rg.station_dimension(read_documents(spark, tables_dir, "registry_docs"))
     landed, rejects = rd.observation_rows(read_documents(spark, tables_dir, "reading_docs"), stations)
-    rejects.write.mode("overwrite").parquet(dataset_path(spark, tables_dir, "tables", "observations_merged_rejects"))
+    rejects.write.mode("overwrite").parquet(rejects_path)
     upsert_into(spark, path, landed)
-    return spark.read.parquet(path).select(*OBSERVATION_COLUMNS)
+    return spark.read.schema(history.schema).parquet(path).select(*OBSERVATION_COLUMNS)
 
 
 def upsert_into(spark: SparkSession, path: str, landed: DataFrame) -> None:
     """Upsert ``landed`` rows into the day-partitioned table at ``path``."""
     landed = cut_lineage(landed)
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(OBSERVATIONS).parquet(path)
     touched = on_days(stored, batch_days(landed))
     merged = cut_lineage(merge_observations(touched, landed))
     write_partitions(merged, path, ["day"])
@@ -195,7 +201,11 @@ def forecast_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     Documents already stored are skipped, so a rerun over the same files adds nothing.
     """
     stations = rg.station_dimension(read_documents(spark, tables_dir, "registry_docs"))
+    return update_forecasts(spark, tables_dir, stations, dataset_path(spark, tables_dir, "tables", "forecasts_ingested"))
+
+
+def update_forecasts(spark: SparkSession, tables_dir: str, stations: DataFrame, path: str) -> DataFrame:
+    """The table at ``path``, with the rows of bulletins landed since appended."""
     localities = stations.select("locality").distinct()
-    path = dataset_path(spark, tables_dir, "tables", "forecasts_ingested")
     append_bulletins(spark, read_documents(spark, tables_dir, "bulletin_docs"), localities, path)
-    return spark.read.parquet(path).select(*bl.FORECAST_ROW, "loaded_at")
+    return stored_table(spark, path, FORECASTS).select(*bl.FORECAST_ROW, "loaded_at")

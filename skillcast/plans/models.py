@@ -145,3 +145,14 @@ def formula_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
         "predicted_rain",
         F.bround("predicted_grade_raw", 0).cast("int").alias("predicted_grade"),
     )
+
+
+def rain_model_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of the rain model on months it hasn't seen, beside those of predicting the mean.
+
+    Training rows are stored by month, so each fit reads earlier months only.
+    """
+    path = dataset_path(spark, tables_dir, "tables", "rain_training_by_month")
+    rows = md.rain_training_rows(scored_pairs(spark, tables_dir), "day").withColumn("month", F.trunc("day", "month"))
+    write_table(rows, path, ["month"], cluster=True)
+    return md.backtest_by_month("rain_model_fit", spark.read.schema(rows.schema).parquet(path))

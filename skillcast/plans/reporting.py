@@ -82,11 +82,16 @@ def report_suite(scored: DataFrame) -> DataFrame:
 def accuracy_report_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score once, store the scored table, then write the report and daily-mean tables."""
     scored_path = dataset_path(spark, tables_dir, "tables", "scored_for_reports")
-    write_table(scored_pairs(spark, tables_dir), scored_path, ["horizon", "day"], cluster=True)
+    return store_reports(spark, scored_pairs(spark, tables_dir), scored_path, dataset_path(spark, tables_dir, "reports"))
+
+
+def store_reports(spark: SparkSession, pairs: DataFrame, scored_path: str, reports_path: str) -> DataFrame:
+    """Store scored pairs, then the reports on them; returns the report suite."""
+    write_table(pairs, scored_path, ["horizon", "day"], cluster=True)
     scored = read_back(spark, scored_path, list(sc.SCORED_COLUMNS))
-    report_path = dataset_path(spark, tables_dir, "reports", "accuracy")
+    report_path = f"{reports_path}/accuracy"
     write_table(report_suite(scored), report_path)
-    write_table(rp.daily_mean_grade(scored), dataset_path(spark, tables_dir, "reports", "daily_mean_grade"))
+    write_table(rp.daily_mean_grade(scored), f"{reports_path}/daily_mean_grade")
     return read_back(spark, report_path, list(SUITE_COLUMNS))
 
 

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skillcast.session import dataset_path
 from skillcast.sources import bulletins as bl
-from skillcast.sources import readings as rd
 from skillcast.sources import registry as rg
-from skillcast.sources.tables import read_documents, table_path
+from skillcast.sources.stores import stored_observations, stored_table
+from skillcast.sources.tables import FORECASTS, read_documents, table_path
 from skillcast.streaming import ingest as si
 from skillcast.streaming import summaries as ss
 
@@ -42,7 +42,7 @@ def observations_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{base}/rejects",
         f"{base}/checkpoint",
     )
-    return spark.read.parquet(f"{base}/observations").select(*rd.OBSERVATION_ROW)
+    return stored_observations(spark, f"{base}/observations", stations)
 
 
 def forecasts_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def forecasts_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     si.ingest_forecasts_incrementally(
         spark, table_files(tables_dir, "bulletin_docs"), stations, f"{base}/forecasts", f"{base}/checkpoint"
     )
-    return spark.read.parquet(f"{base}/forecasts").select(*bl.FORECAST_ROW, "loaded_at")
+    return stored_table(spark, f"{base}/forecasts", FORECASTS).select(*bl.FORECAST_ROW, "loaded_at")
 
 
 def streaming_band_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ from skillcast.operators import insights
 from skillcast.operators import observations as ob
 from skillcast.operators import reports as rp
 from skillcast.operators import scoring as sc
+from skillcast.operators import sheets
 from skillcast.operators import summaries as sm
+from skillcast.operators.ordering import sheets_ordered
 from skillcast.session import dataset_path
 from skillcast.sources.tables import read_table
 
@@ -107,6 +109,14 @@ def forecast_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fc.forecast_revisions(_fc(spark, tables_dir))
 
 
+def locality_day_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a sheet per locality and day, observed bands beside forecasts, in reading order."""
+    path = dataset_path(spark, tables_dir, "reports", "sheets")
+    rows = sheets.locality_day_sheets(band_summary_6h(spark, tables_dir), forecasts_by_horizon(spark, tables_dir))
+    write_table(sheets_ordered(rows), path)
+    return sheets_ordered(read_back(spark, path, rows.columns))
+
+
 # ---- scoring -------------------------------------------------------------------
 
 def verification_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,6 +32,18 @@ def _stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFra
     return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else None
 
 
+def stored_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The stored table; no rows before the first write."""
+    stored = _stored(spark, path, schema)
+    return spark.createDataFrame([], schema) if stored is None else stored
+
+
+def stored_observations(spark: SparkSession, path: str, stations: DataFrame) -> DataFrame:
+    """Stored readings with the localities that ``stations`` give now, which may have changed since."""
+    rows = stored_table(spark, path, STORED_OBSERVATIONS).drop("locality")
+    return rows.join(stations.select("station_code", "locality"), "station_code", "left").select(*rd.OBSERVATION_ROW)
+
+
 def _replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     (
         df.hint("rebalance", *partition_by)

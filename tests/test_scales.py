@@ -39,7 +39,7 @@ def test_wind_class(spark):
 
 def test_wind_sector(spark):
     vals = [11.25, 348.76, 400.0, 11.255, 11.26, 169.0, 169.75, 169.76, 258.75, 258.76, 348.75, 33.76, -5.0, None, float("nan")]
-    assert _eval(spark, S.wind_sector, vals) == [1, 1, 1, None, 2, 8, 8, 9, None, 13, 16, 3, None, None, None]
+    assert _eval(spark, S.wind_sector, vals) == [1, 1, 1, None, 2, 8, 8, 9, None, 13, 16, 3, 1, None, None]
 
 
 def test_wind_sector_after_narrowing(spark):
