@@ -1,4 +1,4 @@
-"""From raw documents to token counts for training, in five stages.
+"""From raw documents to token ids for training, in five stages.
 
 Each stage takes the documents that the one before it wrote, and works on all of
 them.  All but the last return documents again.
@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token counts, with digests of the token ids and of the text they decode to."""
-    return bpe_automaton.token_digests(docs)
+    """The token ids of every text, with the text they decode to."""
+    return bpe_automaton.tokenized(docs)
 
 
 STAGES = [

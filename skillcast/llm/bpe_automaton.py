@@ -211,18 +211,32 @@ def decoded(spark: SparkSession, ids: Column, path: str) -> Column:
     return decode(F.coalesce(ids, F.lit(b"")))
 
 
-def token_digests(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Encode and decode every text; return token counts and digests of ids and decoded text.
+def tokenized(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Every document with its token ids, ready to train on.
 
-    A missing or empty text has no tokens and decodes to the empty text.
+    ``ids`` holds them as little-endian unsigned 32-bit integers, ``n_tokens``
+    says how many there are, and ``text`` is what they decode to.  A missing or
+    empty text has no tokens and decodes to the empty text.
     """
     spark, path = docs.sparkSession, tokenizer or default_path()
-    with_ids = docs.select("doc_id", encoded(spark, whole_text(), path).alias("_ids"))
+    with_ids = docs.select("doc_id", "lang", "source", encoded(spark, whole_text(), path).alias("ids"))
     return with_ids.select(
         "doc_id",
-        (F.octet_length("_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("_ids", 256).alias("ids_sha256"),
-        F.sha2(decoded(spark, F.col("_ids"), path), 256).alias("decoded_sha256"),
+        "lang",
+        "source",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        "ids",
+        decoded(spark, F.col("ids"), path).alias("text"),
+    )
+
+
+def token_digests(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Token counts of all texts, with digests of the ids and of the text they decode to."""
+    return tokenized(docs, tokenizer).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 

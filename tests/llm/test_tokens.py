@@ -6,6 +6,7 @@ import struct
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from skillcast.llm import bpe_automaton, token_counts
 from skillcast.llm.vocabularies import default_path
 
@@ -47,6 +48,16 @@ def test_digests_of_documents(documents, library):
         assert row.decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def test_pipeline_ends_with_token_ids(spark, documents, library):
+    texts = [None, "two  words\n", "é" * 300]
+    _, stage = corpus_pipeline.STAGES[-1]
+    rows = stage(spark, documents(texts), "").orderBy("doc_id").collect()
+    for row, text in zip(rows, texts, strict=True):
+        ids = list(struct.unpack(f"<{row.n_tokens}I", row.ids))
+        assert ids == library.encode(text or "", add_special_tokens=False).ids
+        assert (row.text, row.lang, row.source) == (text or "", "en", "a")
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_counts_equal_library(name):
     with open(default_path(name), "rb") as file:
