@@ -31,7 +31,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Words are taken from each source by its weight; a document taken twice has two rows."""
+    """Text is taken from each source by its weight; a document taken twice, or in parts, has several rows."""
     return mixing.mixed(docs)
 
 

@@ -1,7 +1,7 @@
 """Mixing sources to target weights.
 
-The words of each source, in document order, are packed into blocks of fixed
-length.  The mixture is a row of output shards with equally many slots.  Each
+The words of each source, in document order, are packed into blocks as long as a
+training sequence, or shorter ones where a source is small.  The mixture is a row of output shards with equally many slots.  Each
 shard draws how many of its slots go to each source; the draws of all shards
 together meet the sources' quotas exactly.  A source's slots walk through a
 pseudorandom permutation of its block numbers, a new one for each pass, so all
@@ -19,11 +19,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skillcast.llm.text import DOCUMENT_COLUMNS, let, read_documents, whole_text, words
+from skillcast.llm.text import DOCUMENT_COLUMNS, WORD_ENDS, let, read_documents, whole_text, words
 from skillcast.session import cut_lineage
 
-BLOCK_WORDS = 32
-SHARD_SLOTS = 1 << 16
+BLOCK_WORDS = 1536  # a training sequence of 2,048 tokens holds about as many
+FEWEST_BLOCKS = 200  # of a source, so that its share is met to within a percent
+SHORTEST_BLOCK = 32
+SHARD_SLOTS = 1 << 11
 MOST_TIMES = 3
 WEIGHTS = (1, 2, 3)
 SEED = 11
@@ -57,6 +59,12 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
     return shared.withColumn("target", target).select("source", "source_no", "source_size", "target")
 
 
+def block_lengths(targets: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
+    """Adds ``length``, the words in a block of each source: ``block``, or fewer in small sources."""
+    enough = F.greatest(F.floor(F.col("source_size") / FEWEST_BLOCKS), F.lit(SHORTEST_BLOCK))
+    return targets.withColumn("length", F.least(F.lit(block), enough).cast("long"))
+
+
 def shard_draw(quotas: np.ndarray, shard: int, shards: int, slots: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """How many slots a shard gives each source, and how many earlier shards gave.
 
@@ -104,11 +112,11 @@ def permuted(n: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def block_uses(spark: SparkSession, targets: DataFrame, block: int = BLOCK_WORDS, seed: int = SEED) -> DataFrame:
+def block_uses(spark: SparkSession, targets: DataFrame, seed: int = SEED) -> DataFrame:
     """The blocks that each shard takes: ``shard``, ``source_no``, ``block`` and ``uses``."""
     rows = targets.orderBy("source_no").collect()  # one per source
-    blocks = [-(-r.source_size // block) for r in rows]
-    quotas = np.array([min(round(r.target / block), MOST_TIMES * b) for r, b in zip(rows, blocks, strict=True)], np.int64)
+    blocks = [-(-r.source_size // r.length) for r in rows]
+    quotas = np.array([min(round(r.target / r.length), MOST_TIMES * b) for r, b in zip(rows, blocks, strict=True)], np.int64)
     shards = max(1, -(-int(quotas.sum()) // SHARD_SLOTS))
 
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -133,7 +141,7 @@ def _placed(docs: DataFrame, targets: DataFrame) -> DataFrame:
     Words are summed up within parts of a source first, so none is ever counted in one task.
     """
     parts = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    named = targets.select(F.col("source").alias("_source"), "source_no", "source_size", "target")
+    named = targets.select(F.col("source").alias("_source"), "source_no", "source_size", "target", "length")
     docs = docs.join(named, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     docs = docs.withColumn("_part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int"))
     in_source = Window.partitionBy("source_no").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -148,19 +156,20 @@ def _placed(docs: DataFrame, targets: DataFrame) -> DataFrame:
     return placed.withColumn("start", F.col("_offset") + F.col("_before")).drop("_offset", "_before", "_part")
 
 
-def _pieces(placed: DataFrame, uses: DataFrame, block: int) -> DataFrame:
+def _pieces(placed: DataFrame, uses: DataFrame) -> DataFrame:
     """The parts of documents that lie in taken blocks: ``low`` and ``high`` words, and ``uses``."""
     used = uses.groupBy("source_no", "block").agg(F.sum("uses").alias("uses"))
-    first, last = F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block)
+    length = F.col("length")
+    first, last = F.floor(F.col("start") / length), F.floor((F.col("start") + F.col("size") - 1) / length)
     spread = placed.filter("size > 0").select(
-        "source_no", "start", "size", F.explode(F.sequence(first, last)).alias("block")
+        "source_no", "start", "size", "length", F.explode(F.sequence(first, last)).alias("block")
     )
-    begin = F.col("block") * block - F.col("start")
+    begin = F.col("block") * length - F.col("start")
     # Uses grow with the corpus, which the planner can't tell from the few shards they are drawn for.
     return spread.join(used.hint("merge"), ["source_no", "block"]).select(
         "source_no", "start", "uses",
         F.greatest(begin, F.lit(0)).alias("low"),
-        F.least(begin + block, F.col("size")).alias("high"),
+        F.least(begin + length, F.col("size")).alias("high"),
     )
 
 
@@ -176,10 +185,10 @@ def words_taken(docs: DataFrame, block: int = BLOCK_WORDS, seed: int = SEED) ->
     and ``taken``.  Missing texts have no words.
     """
     sized = cut_lineage(_sized(docs))
-    targets = source_targets(sized)
+    targets = block_lengths(source_targets(sized), block)
     placed = _placed(sized, targets)
     taken = (
-        _pieces(placed, block_uses(docs.sparkSession, targets, block, seed), block)
+        _pieces(placed, block_uses(docs.sparkSession, targets, seed))
         .groupBy("source_no", "start")
         .agg(F.sum(F.col("uses") * (F.col("high") - F.col("low"))).alias("taken"))
     )
@@ -189,34 +198,52 @@ def words_taken(docs: DataFrame, block: int = BLOCK_WORDS, seed: int = SEED) ->
     return found.select("doc_id", "size", "source_size", "target", of_doc.alias("taken"))
 
 
+def _runs(pieces: Column) -> Column:
+    """Pieces of one document, in order, with those that follow on each other joined."""
+    begins = F.filter(pieces, lambda p, i: ~F.get(pieces, i - 1)["high"].eqNullSafe(p["low"]))
+    ends = F.filter(pieces, lambda p, i: ~F.get(pieces, i + 1)["low"].eqNullSafe(p["high"]))
+    return F.arrays_zip(begins["low"].alias("low"), ends["high"].alias("high"))
+
+
+def _cut(text: Column, runs: Column) -> Column:
+    """The parts of a text that hold each run of words, white space included.
+
+    White space belongs to the word after it, and at the end of the text to the last word.
+    """
+
+    def parts(w: Column) -> Column:
+        # One element more than the words asked for reaches the white space at the end, if there is any.
+        return F.transform(runs, lambda r: F.array_join(
+            F.slice(w, (r["low"] + 1).cast("int"), (r["high"] - r["low"] + (r["high"] == F.col("size")).cast("int")).cast("int")), ""
+        ))
+
+    return let(F.split(text, WORD_ENDS), parts)
+
+
 def mixed(docs: DataFrame, block: int = BLOCK_WORDS, seed: int = SEED) -> DataFrame:
-    """The mixture as documents: one row for each pass that takes words of a document.
+    """The mixture as documents: in each pass, one row for each unbroken part of a document that is taken.
 
-    A document taken whole keeps its text as it is; else its taken words are
-    joined by spaces.  Documents of which nothing is taken have no row.
+    Parts are cut from the text as it stands, so a document taken whole keeps
+    its text.  Documents of which nothing is taken have no row.
     """
     sized = cut_lineage(_sized(docs))
-    targets = source_targets(sized)
+    targets = block_lengths(source_targets(sized), block)
     placed = _placed(sized, targets)
-    pieces = _pieces(placed, block_uses(docs.sparkSession, targets, block, seed), block)
+    pieces = _pieces(placed, block_uses(docs.sparkSession, targets, seed))
     passes = (
         pieces.withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("uses"))))
         .groupBy("source_no", "start", "pass")
         .agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("pieces"))  # of one document
     )
     chosen = placed.filter("size > 0").join(passes.hint("merge"), ["source_no", "start"]).select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "text_key", "size", "pieces"
+        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "text_key", "size", _runs(F.col("pieces")).alias("runs")
     )
     # Each of several equal rows has passes of its own, so one copy of the text serves them all.
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-    whole = F.aggregate("pieces", F.lit(0).cast("long"), lambda n, p: n + p["high"] - p["low"]) == F.col("size")
-
-    def taken(w: Column) -> Column:
-        return F.flatten(F.transform("pieces", lambda p: F.slice(w, (p["low"] + 1).cast("int"), (p["high"] - p["low"]).cast("int"))))
-
-    text = F.when(whole, F.col("text")).otherwise(F.array_join(let(words(F.col("text")), taken), " "))
+    whole = F.col("runs")[0]["high"] - F.col("runs")[0]["low"] == F.col("size")
+    parts = F.when(whole, F.array("text")).otherwise(_cut(F.col("text"), F.col("runs")))
     distinct = docs.select(*DOCUMENT_COLUMNS).withColumn("_key", F.xxhash64(whole_text())).dropDuplicates(["doc_id", "source", "_key"])
-    out = distinct.join(chosen.hint("merge"), same & (F.col("_key") == F.col("text_key"))).withColumn("text", text)
+    out = distinct.join(chosen.hint("merge"), same & (F.col("_key") == F.col("text_key"))).withColumn("text", F.explode(parts))
     return out.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
 
 

@@ -11,6 +11,7 @@ from skillcast.sources.tables import table_path
 
 # Words are runs of anything but the six ASCII white-space characters.
 SPACES = r"[\x20\x09-\x0D]+"
+WORD_ENDS = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 SPACE_CHARACTERS = " \t\n\x0b\x0c\r"
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]

@@ -53,3 +53,19 @@ def test_words_taken_follow_targets(documents):
     mixed = mixing.mixed(docs, block=4).collect()
     assert sum(len(r.text.split()) for r in mixed) == sum(r.taken for r in rows)
     assert mixing.words_taken(documents([]).limit(0)).count() == 0
+
+
+def test_parts_are_cut_from_the_text_as_it_stands(documents):
+    texts = {i: "\n ".join(["", *(f"{i}.{k}" for k in range(i % 40)), "\t"]) for i in range(300)}
+    docs = documents([(i, t, "abc"[i % 3]) for i, t in texts.items()])
+    rows = mixing.mixed(docs, block=4).collect()
+    assert all(r.text in texts[r.doc_id] and r.n_chars == len(r.text) for r in rows)
+    assert any(r.text != texts[r.doc_id] for r in rows) and any(r.text == texts[r.doc_id] for r in rows)
+    taken = {r.doc_id: r.taken for r in mixing.words_taken(docs, block=4).collect()}
+    for i, n in taken.items():
+        assert sum(len(r.text.split()) for r in rows if r.doc_id == i) == n
+
+
+def test_blocks_hold_a_training_sequence_unless_sources_are_small(spark):
+    sizes = spark.createDataFrame([("a", 10**7), ("b", 100_000), ("c", 9)], "source string, source_size long")
+    assert [r.length for r in mixing.block_lengths(sizes).orderBy("source").collect()] == [1536, 500, 32]
