@@ -69,9 +69,22 @@ def _all_spans(text: Column, kinds: dict[str, tuple[str, int]]) -> Column:
 
 
 def _linked(found: DataFrame, keys: list[str]) -> DataFrame:
-    """The weak candidates of each text that have a complementary part within reach."""
-    near = Window.partitionBy(*keys).orderBy("span.start").rangeBetween(-SCOPE_CHARACTERS, SCOPE_CHARACTERS)
-    has = lambda kinds: F.max(F.col("span.kind").isin(kinds)).over(near)
+    """The weak candidates of each text that have a complementary part within reach.
+
+    Reach is counted from the end of one span to the start of the next, so a
+    long value doesn't hide its neighbours.  Of the parts that start no later
+    than a span, the one that ends last is nearest; of the others, the first.
+    """
+    by_text = Window.partitionBy(*keys)
+    so_far = by_text.orderBy("span.start").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    from_here = by_text.orderBy(F.desc("span.start")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def has(kinds: list[int]) -> Column:
+        of_kind = F.col("span.kind").isin(kinds)
+        before = F.max(F.when(of_kind, F.col("span.stop"))).over(so_far) >= F.col("span.start") - SCOPE_CHARACTERS
+        after = F.min(F.when(of_kind, F.col("span.start"))).over(from_here) <= F.col("span.stop") + SCOPE_CHARACTERS
+        return F.coalesce(before, F.lit(False)) | F.coalesce(after, F.lit(False))
+
     return (
         found.filter(F.size("weak") > 0)
         .dropDuplicates(keys)
