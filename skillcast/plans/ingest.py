@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillcast.operators.observations import OBSERVATION_COLUMNS, current_observations, merge_observations
-from skillcast.plans.verification import write_table
 from skillcast.session import cut_lineage, dataset_path, path_exists
 from skillcast.sources import bulletins as bl
 from skillcast.sources import readings as rd
@@ -170,15 +169,32 @@ def observations_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def update_observations(spark: SparkSession, tables_dir: str, stations: DataFrame, path: str, rejects_path: str) -> DataFrame:
     """The table at ``path``: the stored history with the landed payloads merged in."""
     history = read_table(spark, tables_dir, "observations")
-    if not path_exists(spark, path):
-        # The merged table holds one current row per slot; it starts as the history's.
-        write_table(current_observations(history), path, ["day"], cluster=True)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        seed_observations(history, path)
     landed, rejects = rd.observation_rows(read_documents(spark, tables_dir, "reading_docs"), stations)
     rejects.write.mode("overwrite").parquet(rejects_path)
     upsert_into(spark, path, landed)
     return spark.read.schema(history.schema).parquet(path).select(*OBSERVATION_COLUMNS)
 
 
+def seed_observations(history: DataFrame, path: str) -> None:
+    """Start the merged table at ``path`` with the history's current row of each slot.
+
+    Spark makes the folder when a write begins, and adds ``_SUCCESS`` only once
+    all rows are in place.  That file marks the table as seeded, so it is asked
+    for whatever the session's defaults are; upserts don't touch it.
+    """
+    (
+        current_observations(history)
+        .hint("rebalance", "day")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        .partitionBy("day")
+        .parquet(path)
+    )
+
+
 def upsert_into(spark: SparkSession, path: str, landed: DataFrame) -> None:
     """Upsert ``landed`` rows into the day-partitioned table at ``path``."""
     landed = cut_lineage(landed)

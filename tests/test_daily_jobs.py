@@ -1,13 +1,14 @@
 """The collection day, display sheets and the rain model's test on later months.  All rows are made up for the tests."""
 
 import datetime as dt
+import os
 
 import numpy as np
 import pytest
 
 from skillcast.operators import models as md
 from skillcast.operators.sheets import locality_day_sheets
-from skillcast.plans import nightly, reporting
+from skillcast.plans import ingest, nightly, reporting
 from skillcast.sources.tables import FORECASTS, LANDED_DOCS, OBSERVATIONS
 
 DAY = dt.date(2021, 5, 8)
@@ -84,6 +85,22 @@ def test_nightly_without_landed_rows_equals_the_report_suite(spark, scratch):
     assert _rows(nightly.nightly_verification(spark, scratch)) == expected
 
 
+def test_history_is_stored_again_after_a_broken_first_write_only(spark, scratch):
+    _tables(spark, scratch, [], [])
+    table = f"{scratch}/merged"
+    os.makedirs(f"{table}/_temporary/0")  # what a first write leaves if it is ended early
+
+    def update():
+        stations = spark.createDataFrame([("S1", "alpha")], "station_code string, locality string")
+        return ingest.update_observations(spark, scratch, stations, table, f"{scratch}/rejects").orderBy("day").collect()
+
+    assert [r.day for r in update()] == [DAY]
+    later = dt.datetime(2021, 5, 9)
+    row = ("S1", "alpha", later.date(), later, 11.0, 0.0, 1.0, 90.0, AT)
+    ingest.upsert_into(spark, table, spark.createDataFrame([row], OBSERVATIONS))
+    assert [r.day for r in update()] == [DAY, later.date()]
+
+
 def test_nightly_grades_landed_rows_once(spark, sf001):
     first = _rows(nightly.nightly_verification(spark, sf001))
     assert first and _rows(nightly.nightly_verification(spark, sf001)) == first
