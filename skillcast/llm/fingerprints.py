@@ -89,20 +89,31 @@ def as_string(s: Column) -> Column:
     return F.array_join(F.transform(s, lambda h: F.lower(F.hex(h))), " ")
 
 
+def _borders_passed(key: Column, borders: list[int]) -> Column:
+    """How many of the ascending ``borders`` are at most ``key``, by binary search."""
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(max(1, len(borders).bit_length())))))
+    ascending = F.array(*map(F.lit, borders)).cast("array<bigint>")
+    return F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(ascending, at + step - 1) <= key, at + step).otherwise(at)
+    )
+
+
 def _with_next_in_reach(docs: DataFrame) -> DataFrame:
     """Deal documents into ranges of ``doc_id``, each followed by the first row of the next range.
 
     Adds ``_range``, ``_key`` (the id; a missing one counts as the smallest)
     and ``_extra`` (true for the row lent by the next range, which after the
-    last range is the first).  There are a few ranges per shuffle partition;
-    only their first ids, one row per range, are ever put in one order.
+    last range is the first).  There are a few ranges per shuffle partition,
+    with about equally many documents however the ids are spread; only their
+    first ids, one row per range, are ever put in one order.
     """
     ranges = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ends = docs.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).first()
-    low, high = ends["low"] or 0, ends["high"] or 0
-    width = (high - low) // ranges + 1
-    dealt = docs.withColumn("_key", F.coalesce("doc_id", F.lit(low))).withColumn(
-        "_range", F.floor((F.col("_key") - F.lit(low)) / F.lit(width))
+    shares = [i / ranges for i in range(1, ranges)]
+    ids = docs.agg(
+        F.min("doc_id").alias("low"), F.percentile_approx("doc_id", shares, 10 * ranges).alias("borders")
+    ).first()
+    dealt = docs.withColumn("_key", F.coalesce("doc_id", F.lit(ids["low"] or 0))).withColumn(
+        "_range", _borders_passed(F.col("_key"), sorted(set(ids["borders"] or [])))
     )
     in_order = Window.partitionBy(F.lit(0)).orderBy("_range")
     firsts = (

@@ -38,6 +38,15 @@ def test_missing_and_repeated_ids_and_extra_columns(documents):
     assert fp.fingerprint_edits(documents([]).limit(0)).count() == 0
 
 
+def test_ranges_hold_equally_many_documents_however_ids_are_spread(documents):
+    ids = [*range(400), *range(10**12, 10**12 + 400), 2**62]
+    dealt = fp._with_next_in_reach(documents([(i, "a b", "s") for i in ids])).filter("not _extra")
+    ranges = dealt.groupBy("_range").agg(F.count("*").alias("n"), F.min("_key").alias("low"), F.max("_key").alias("high"))
+    found = ranges.orderBy("_range").collect()
+    assert sum(r.n for r in found) == len(ids) and max(r.n for r in found) <= 60
+    assert all(a.high < b.low for a, b in zip(found, found[1:], strict=False))
+
+
 def test_sketches_merge_and_estimate(spark):
     a, b = range(0, 6000), range(2000, 9000)
     part = spark.createDataFrame(
