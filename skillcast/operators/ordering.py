@@ -15,6 +15,11 @@ def forecasts_ordered(forecasts: DataFrame) -> DataFrame:
     return forecasts.orderBy("locality", "day", "lead_day", "band")
 
 
+def daily_ordered(daily: DataFrame) -> DataFrame:
+    """Daily grades by day, then horizon and measure."""
+    return daily.orderBy("day", "horizon", "measure")
+
+
 def sheets_ordered(sheets: DataFrame) -> DataFrame:
     """Locality-day sheets by day, then locality."""
     return sheets.orderBy("day", "locality")

@@ -11,7 +11,7 @@ from skillcast.operators import reports as rp
 from skillcast.operators import scoring as sc
 from skillcast.operators import sheets
 from skillcast.operators import summaries as sm
-from skillcast.operators.ordering import sheets_ordered
+from skillcast.operators.ordering import daily_ordered, sheets_ordered
 from skillcast.session import dataset_path
 from skillcast.sources.tables import read_table
 
@@ -172,8 +172,8 @@ def accuracy_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_mean_grade(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean grade per horizon, measure and day."""
-    return rp.daily_mean_grade(scored_pairs(spark, tables_dir))
+    """Mean grade per horizon, measure and day, sorted by day."""
+    return daily_ordered(rp.daily_mean_grade(scored_pairs(spark, tables_dir)))
 
 
 def daily_grade_imputed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from skillcast.operators import models as md
 from skillcast.operators.sheets import locality_day_sheets
-from skillcast.plans import ingest, nightly, reporting
+from skillcast.plans import ingest, nightly, reporting, verification
 from skillcast.sources.tables import FORECASTS, LANDED_DOCS, OBSERVATIONS
 
 DAY = dt.date(2021, 5, 8)
@@ -104,3 +104,8 @@ def test_history_is_stored_again_after_a_broken_first_write_only(spark, scratch)
 def test_nightly_grades_landed_rows_once(spark, sf001):
     first = _rows(nightly.nightly_verification(spark, sf001))
     assert first and _rows(nightly.nightly_verification(spark, sf001)) == first
+
+
+def test_daily_grades_are_sorted_by_day(spark, sf001):
+    days = [r.day for r in verification.daily_mean_grade(spark, sf001).collect()]
+    assert len(set(days)) > 1 and days == sorted(days)
