@@ -133,7 +133,7 @@ def redacted(docs: DataFrame) -> DataFrame:
             )
 
         start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-        rest = lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text)))
+        rest = lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text)))
         return F.aggregate(spans, start, advance, rest)
 
     spans = with_spans(docs).filter(F.size("strong") + F.size("linked") > 0).dropDuplicates(["doc_id", "text_key"])
@@ -151,14 +151,14 @@ def redacted(docs: DataFrame) -> DataFrame:
 def as_string(spans: Column) -> Column:
     """Spans as ``kind:start:end``, by start, joined by commas."""
     names = F.array(*map(F.lit, ORDER))
-    one = lambda s: F.concat_ws(":", names[s["kind"]], s["start"].cast("string"), s["stop"].cast("string"))
+    one = lambda s: F.concat_ws(":", names[s["kind"]], s["start"].cast("string"), s["stop"].cast("string"))
     return F.array_join(F.transform(F.sort_array(spans), one), ",")
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, digests and positions of the secrets in all documents."""
     found = with_spans(read_documents(spark, tables_dir))
-    count = lambda kind: F.size(F.filter("strong", lambda s: s["kind"] == ORDER[kind])).cast("long")
+    count = lambda kind: F.size(F.filter("strong", lambda s: s["kind"] == ORDER[kind])).cast("long")
     return found.select(
         "doc_id",
         *(count(kind).alias(f"n_{kind}") for kind in STRONG),

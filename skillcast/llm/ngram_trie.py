@@ -203,9 +203,9 @@ def _open(folder: str, part: int) -> Part | None:
     files, root = FileSystem.from_uri(folder)
     path = f"{root}/{part}"
     if isinstance(files, LocalFileSystem):
-        load = lambda name: np.load(f"{path}.{name}.npy", mmap_mode="r")
+        load = lambda name: np.load(f"{path}.{name}.npy", mmap_mode="r")
     else:
-        load = lambda name: np.load(BytesIO(files.open_input_file(f"{path}.{name}.npy").read()))
+        load = lambda name: np.load(BytesIO(files.open_input_file(f"{path}.{name}.npy").read()))
     return Part({name: load(name) for name in ARRAYS})
 
 
@@ -256,7 +256,7 @@ def _pairs(parts: int):
 
 def _write_part(folder: str):
     def write(group: pd.DataFrame) -> pd.DataFrame:
-        joined = lambda name, kind: np.frombuffer(b"".join(group[name]), kind)
+        joined = lambda name, kind: np.frombuffer(b"".join(group[name]), kind)
         context = np.repeat(joined("contexts", np.uint64), joined("sizes", np.uint32))
         arrays = build_part(context, joined("followers", np.uint32), joined("counts", np.uint32).astype(np.int64))
         part, (files, root) = int(group["part"].iloc[0]), FileSystem.from_uri(folder)
@@ -316,7 +316,7 @@ def score_texts(texts: pa.Array, model: Model) -> dict[str, np.ndarray]:
     # Unseen contexts leave everything to the word's own share.
     rest = np.where(counts > 0, kinds / np.maximum(counts + kinds, 1), 1.0)
     log = np.log10(share + rest[context] * alone[follower])
-    total = lambda values: np.bincount(owner, values, len(texts))
+    total = lambda values: np.bincount(owner, values, len(texts))
     return {
         "n_tokens": np.bincount(owner, minlength=len(texts)),
         "n_known": total(seen[which] > 0).astype(np.int64),

@@ -88,7 +88,7 @@ def rules() -> dict[str, tuple[Column, float]]:
         & (repeated < 0.3)
     )
     lines = F.col("n_dup_lines") / (F.col("_breaks") + 1)
-    poor = lambda found: F.when(found, POOR).otherwise(ABSTAIN)
+    poor = lambda found: F.when(found, POOR).otherwise(ABSTAIN)
     return {
         "reads like prose": (F.when(prose, GOOD).otherwise(ABSTAIN), 0.85),
         "many symbols": (poor(symbols >= 0.05), 0.95),

@@ -69,11 +69,11 @@ def _features(text: Column, strong: list[str], likely: list[str]) -> Column:
 
     coded = F.array_join(F.transform(_plain_words(text), code), "")
     chars = F.greatest(F.length(F.translate(text, SPACE_CHARACTERS, "")), F.lit(1))
-    of = lambda pattern: F.regexp_count(text, F.lit(pattern))
+    of = lambda pattern: F.regexp_count(text, F.lit(pattern))
 
     def rates(c: Column) -> Column:
         n = F.greatest(F.length(c), F.lit(1))
-        count = lambda letters: F.length(c) - F.length(F.translate(c, letters, ""))
+        count = lambda letters: F.length(c) - F.length(F.translate(c, letters, ""))
         values = [
             count("x") / n,
             count("w") / n,
@@ -101,7 +101,7 @@ def _lexicon(rows: DataFrame) -> tuple[list[str], list[str]]:
         .limit(LEXICON_SIZE)
         .collect()
     )
-    sure = lambda r: r.toxic >= 0.9 * r.n and r.toxic >= 3 * FEWEST_TEXTS
+    sure = lambda r: r.toxic >= 0.9 * r.n and r.toxic >= 3 * FEWEST_TEXTS
     return [r.stem for r in used if sure(r)], [r.stem for r in used if not sure(r)]
 
 

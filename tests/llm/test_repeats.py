@@ -23,7 +23,7 @@ def by_brute_force(texts, length):
 @pytest.mark.parametrize("length", [60, 400])
 def test_matches_brute_force(documents, length):
     pick = random.Random(length)
-    make = lambda n: "".join(pick.choices("abcdefgh é\n", k=n))
+    make = lambda n: "".join(pick.choices("abcdefgh é\n", k=n))
     passages = [make(length + n) for n in (-6, -1, 0, 1, 30, 500, 900)]
     texts = [None, "", "short", "x" * (length * 3), "ab" * length, "the same " * length, make(3000)]
     for _ in range(60):
