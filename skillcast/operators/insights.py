@@ -44,7 +44,7 @@ def class_contingency(scored: DataFrame) -> DataFrame:
 def rain_probability_reliability(scored: DataFrame) -> DataFrame:
     """How often it rained for each forecast rain probability, per lead day."""
     known = scored.filter(F.col("rain_class").isNotNull() & (F.col("fc_rain_prob") != UNKNOWN))
-    bound = lambda side: F.coalesce(
+    bound = lambda side: F.coalesce(
         *(F.when(F.col("fc_rain_prob") == code, bounds[side]) for code, bounds in PROBABILITY_BOUNDS.items())
     )
     return (

@@ -123,7 +123,7 @@ def _exact_quartiles(counts: DataFrame) -> DataFrame:
     found = ranked.join(F.broadcast(wanted.filter("share > 0")), keys).filter(at_rank)
     ends = {name: F.when(F.col("q") == name, F.struct("rank", "value", "share")) for name, _ in QUARTILES}
     pairs = found.groupBy(*keys).agg(*(F.struct(F.min(e).alias("a"), F.max(e).alias("b")).alias(q) for q, e in ends.items()))
-    between = lambda q: F.col(q)["a"]["value"] + (1 - F.col(q)["a"]["share"]) * (
+    between = lambda q: F.col(q)["a"]["value"] + (1 - F.col(q)["a"]["share"]) * (
         F.col(q)["b"]["value"] - F.col(q)["a"]["value"]
     )
     return pairs.select(*keys, *(between(name).alias(name) for name, _ in QUARTILES))
