@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillcast.llm.text import read_documents, whole_text
+from skillcast.llm.text import read_documents
 from skillcast.llm.vocabularies import default_path, share
 
 RARE = re.compile("[\U00010000-\U0010ffff]")
@@ -54,8 +54,9 @@ def split_words(text: str) -> list[str]:
     return word_pattern(sys.maxunicode if RARE.search(text) else 0xFFFF).findall(text)
 
 
-WORDS_KEPT = 400_000  # of those already encoded; forgetting them costs time only
-ARCS_KEPT = 1_000_000
+WORDS_KEPT = 150_000  # of those already encoded; forgetting them costs time only
+WORD_BYTES_KEPT = 1 << 24  # of those words and their ids together
+ARCS_KEPT = 300_000
 
 
 def byte_symbols() -> dict[str, int]:
@@ -90,6 +91,7 @@ class Automaton:
         for label in self._ids:
             self._reach[label[:4]] = max(len(label), self._reach.get(label[:4], 0))
         self._words: dict[str, bytes] = {}
+        self._held = 0
 
     def _add_gadget(self, rank: int, a: int, b: int, c: int) -> None:
         reachable = self._follows(a, b, rank)
@@ -151,9 +153,11 @@ class Automaton:
 
     def encode_word(self, word: str) -> bytes:
         """A word's token ids as little-endian unsigned 32-bit integers."""
-        if len(self._words) >= WORDS_KEPT:
-            self._words.clear()
         packed = array("I", self.path(word.encode())).tobytes()
+        self._held += len(word) + len(packed)
+        if len(self._words) >= WORDS_KEPT or self._held > WORD_BYTES_KEPT:
+            self._words.clear()
+            self._held = len(word) + len(packed)
         self._words[word] = packed
         return packed
 
@@ -185,30 +189,21 @@ def compile_automaton(file: bytes) -> Automaton:
     return Automaton(spec["model"]["vocab"], spec["model"]["merges"], special)
 
 
-def encoded(spark: SparkSession, text: Column, path: str) -> Column:
-    """A text's token ids as a binary of little-endian unsigned 32-bit integers."""
-    file = share(spark, path)
-
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        automaton = compile_automaton(file.value)
-        for texts in batches:
-            yield pd.Series([automaton.encode(t) for t in texts], dtype=object)
-
-    return encode(F.coalesce(text, F.lit("")))
-
+def coded(spark: SparkSession, text: Column, path: str) -> Column:
+    """A text's token ids, as a binary of little-endian unsigned 32-bit integers, and the text they spell.
 
-def decoded(spark: SparkSession, ids: Column, path: str) -> Column:
-    """The text that packed token ids spell; NULL counts as no tokens."""
+    Both come from one call, so a task holds one automaton.  NULL counts as the empty text.
+    """
     file = share(spark, path)
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids binary, text string")
+    def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         automaton = compile_automaton(file.value)
-        for packed in batches:
-            yield pd.Series([automaton.decode(p) for p in packed], dtype=object)
+        for texts in batches:
+            ids = [automaton.encode(t) for t in texts]
+            yield pd.DataFrame({"ids": ids, "text": [automaton.decode(packed) for packed in ids]})
 
-    return decode(F.coalesce(ids, F.lit(b"")))
+    return code(F.coalesce(text, F.lit("")))
 
 
 def tokenized(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -219,15 +214,9 @@ def tokenized(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     empty text has no tokens and decodes to the empty text.
     """
     spark, path = docs.sparkSession, tokenizer or default_path()
-    with_ids = docs.select("doc_id", "lang", "source", encoded(spark, whole_text(), path).alias("ids"))
-    return with_ids.select(
-        "doc_id",
-        "lang",
-        "source",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        "ids",
-        decoded(spark, F.col("ids"), path).alias("text"),
-    )
+    rows = docs.select("doc_id", "lang", "source", coded(spark, F.col("text"), path).alias("coded"))
+    n_tokens = (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens")
+    return rows.select("doc_id", "lang", "source", n_tokens, "coded.ids", "coded.text")
 
 
 def token_digests(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
