@@ -229,12 +229,16 @@ def fit(docs: DataFrame, most: int = TEXTS_PER_LANGUAGE) -> Model:
         F.lower("text").cast("binary").alias("text"), number.alias("label"), F.xxhash64("doc_id", F.lit("order")).alias("place")
     )
 
-    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = sorted(row for batch in batches for row in zip(batch["place"], batch["text"], batch["label"], strict=True))
-        model = _train(((text, label) for _, text, label in rows), languages)
-        yield pd.DataFrame({"weights": [model.weights.tobytes()], "transitions": [model.transitions.tobytes()]})
-
-    weights, transitions = chosen.coalesce(1).mapInPandas(train, "weights binary, transitions binary").first()
+    def train(sample: pd.DataFrame) -> pd.DataFrame:
+        rows = sample.sort_values(["place", "text"])
+        model = _train(zip(rows["text"], rows["label"], strict=True), languages)
+        return pd.DataFrame({"weights": [model.weights.tobytes()], "transitions": [model.transitions.tobytes()]})
+
+    # One group, of bounded size: every task picks its part of the sample, and one trains.
+    fitted = chosen.groupBy(F.lit(0)).applyInPandas(train, "weights binary, transitions binary").first()
+    if fitted is None:
+        return Model([], np.zeros((1, 0)), np.zeros((0, 0)))
+    weights, transitions = fitted
     k = len(languages)
     return Model(
         languages, np.frombuffer(weights, np.float32).reshape(-1, k), np.frombuffer(transitions, np.float64).reshape(k, k)
