@@ -8,6 +8,8 @@ are scored.
 
 Anchors are a stated set of queries.  Packed into blocks, they meet packed
 blocks of all rows; each meeting gives its best few, and these are merged.
+Where there are few blocks of anchors, the rows are dealt into slices as well,
+each with its own copy of the anchors, so that all tasks have work.
 """
 
 from __future__ import annotations
@@ -153,8 +155,9 @@ def reference_directions(vectors: DataFrame, most: int = DIRECTIONS) -> np.ndarr
     return units[chosen] if chosen else np.zeros((1, width))
 
 
-def _meet(rows: DataFrame, queries: DataFrame, blocks: int, find, columns: list[str]) -> DataFrame:
+def _meet(rows: DataFrame, queries: DataFrame, blocks: int, slices: int, find, columns: list[str]) -> DataFrame:
     """Let every packed block of rows meet every block of queries; ``find`` gives the best of each meeting."""
+    upto = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -165,9 +168,9 @@ def _meet(rows: DataFrame, queries: DataFrame, blocks: int, find, columns: list[
                     arrays = [np.concatenate(column) for column in zip(*found, strict=True)]
                     yield pd.DataFrame(dict(zip(columns, arrays, strict=True)))
 
-    asked = queries.select("block", *(F.col(n).alias(f"q_{n}") for n in PACKED))
-    met = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(asked, "block")
-    return met.drop("block").mapInPandas(compare, ", ".join(f"{c} long" for c in columns))
+    asked = queries.select(upto(slices).alias("slice"), "block", *(F.col(n).alias(f"q_{n}") for n in PACKED))
+    dealt = rows.select((F.col("block") % slices).alias("slice"), upto(blocks).alias("block"), *PACKED)
+    return dealt.join(asked, ["block", "slice"]).drop("block", "slice").mapInPandas(compare, ", ".join(f"{c} long" for c in columns))
 
 
 def hard_negatives(
@@ -197,31 +200,34 @@ def hard_negatives(
     rows = known.groupBy("vec_id").agg(one).select("vec_id", "row.label", "row.vector")
     anchors = rows.filter(is_anchor)
     directions = reference_directions(known.withColumnRenamed("embedding", "vector"))
-    blocks = -(-anchors.count() // BLOCK_ANCHORS) or 1
-    schema = ", ".join(f"{n} binary" for n in PACKED)
+    row_blocks, blocks = (-(-n // size) or 1 for n, size in ((rows.count(), BLOCK_ROWS), (anchors.count(), BLOCK_ANCHORS)))
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(row_blocks, -(-tasks // blocks))
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), BLOCK_ROWS):
-                yield Block.of(batch.iloc[start : start + BLOCK_ROWS], directions).packed()
+    def pack(group: pd.DataFrame) -> pd.DataFrame:
+        return Block.of(group.sort_values("vec_id"), directions).packed().assign(block=group["block"].iloc[0])
 
-    def pack_queries(group: pd.DataFrame) -> pd.DataFrame:
-        packed = Block.of(group.sort_values(["vec_id", *group.columns[4:]]), directions).packed()
-        return packed.assign(block=group["block"].iloc[0])
+    def in_blocks(rows: DataFrame, count: int) -> DataFrame:
+        """Packed blocks of even size, since every id occurs once (and an anchor's a few times)."""
+        dealt = rows.withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit("block")), F.lit(count)).cast("int"))
+        return dealt.groupBy("block").applyInPandas(pack, ", ".join(f"{n} binary" for n in PACKED) + ", block int")
 
-    packed = rows.mapInPandas(pack, schema)
-    dealt = anchors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
-    queries = dealt.groupBy("block").applyInPandas(pack_queries, f"{schema}, block int")
+    packed = in_blocks(rows, row_blocks)
     best = _meet(
-        packed, queries, blocks, lambda q, r: closest_of_label(q, r, positives), ["vec_id", "positive_id", "positive_score"]
+        packed,
+        in_blocks(anchors, blocks),
+        blocks,
+        slices,
+        lambda q, r: closest_of_label(q, r, positives),
+        ["vec_id", "positive_id", "positive_score"],
     )
     by_score = Window.partitionBy("vec_id").orderBy(F.desc("positive_score"), "positive_id")
     best = best.withColumn("place", F.row_number().over(by_score)).filter(F.col("place") <= positives).drop("place")
-    queries = dealt.join(best, "vec_id").groupBy("block").applyInPandas(pack_queries, f"{schema}, block int")
     found = _meet(
         packed,
-        queries,
+        in_blocks(anchors.join(best, "vec_id"), blocks),
         blocks,
+        slices,
         lambda q, r: within_windows(q, r, negatives, lowest, highest),
         ["anchor_id", "positive_id", "positive_score", "negative_id", "negative_score"],
     )
