@@ -226,7 +226,7 @@ def fit(docs: DataFrame, most: int = TEXTS_PER_LANGUAGE) -> Model:
     draw = F.pmod(F.xxhash64("doc_id", F.lit("learn")), F.lit(1 << 30)) / float(1 << 30)
     number = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")) - 1
     chosen = known.filter(draw < share).select(
-        F.lower("text").cast("binary").alias("text"), number.alias("label"), F.xxhash64("doc_id", F.lit("order")).alias("place")
+        F.lower("text").cast("binary").alias("text"), number.alias("label"), F.xxhash64("doc_id", F.lit("order")).alias("place"), F.lit(0).alias("sample")
     )
 
     def train(sample: pd.DataFrame) -> pd.DataFrame:
@@ -235,7 +235,7 @@ def fit(docs: DataFrame, most: int = TEXTS_PER_LANGUAGE) -> Model:
         return pd.DataFrame({"weights": [model.weights.tobytes()], "transitions": [model.transitions.tobytes()]})
 
     # One group, of bounded size: every task picks its part of the sample, and one trains.
-    fitted = chosen.groupBy(F.lit(0)).applyInPandas(train, "weights binary, transitions binary").first()
+    fitted = chosen.groupBy("sample").applyInPandas(train, "weights binary, transitions binary").first()
     if fitted is None:
         return Model([], np.zeros((1, 0)), np.zeros((0, 0)))
     weights, transitions = fitted
