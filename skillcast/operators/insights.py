@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from skillcast.operators.observations import current_observations
 from skillcast.operators.reports import MEASURE_NAMES, distribution_rows, grade_counts, rollup_counts
-from skillcast.operators.scoring import MEASURES, grade_pairs
+from skillcast.operators.scoring import MATCH_KEY, MEASURES, grade_pairs
+from skillcast.operators.summaries import band_rows, daily_band_aggregate
 
 # Bounds of the forecast rain probability by its code.
 PROBABILITY_BOUNDS = {1: (0.0, 0.25), 2: (0.25, 0.5), 3: (0.5, 0.75), 4: (0.75, 1.0)}
@@ -41,6 +42,25 @@ def class_contingency(scored: DataFrame) -> DataFrame:
     )
 
 
+def wind_direction_errors(observations: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """By how many degrees forecast wind directions miss the observed ones, and to which side.
+
+    ``forecasts`` are those selected per horizon.  The observed direction is that
+    of all bearings of the locality's stations in the band, added up as unit
+    vectors.  Positive turns are clockwise; north is no edge.
+    """
+    observed = band_rows(daily_band_aggregate(current_observations(observations)), circular=True)
+    observed = observed.filter("wind_deg IS NOT NULL").select(*MATCH_KEY, "wind_deg")
+    pointed = forecasts.filter(F.col("fc_wind_sector").between(1, 16))
+    turn = F.round(22.5 * (F.col("fc_wind_sector") - 1) - F.col("wind_deg"), 6)
+    turns = pointed.join(observed, list(MATCH_KEY)).withColumn("turn", 180 - F.pmod(180 - turn, F.lit(360.0)))
+    return turns.groupBy("locality", "lead_day").agg(
+        F.count("*").alias("pairs"),
+        F.round(F.avg("turn"), 6).alias("mean_turn"),
+        F.round(F.avg(F.abs("turn")), 6).alias("mean_error"),
+    )
+
+
 def rain_probability_reliability(scored: DataFrame) -> DataFrame:
     """How often it rained for each forecast rain probability, per lead day."""
     known = scored.filter(F.col("rain_class").isNotNull() & (F.col("fc_rain_prob") != UNKNOWN))

@@ -11,11 +11,12 @@ accumulates as a distributed aggregate), all in one saveable ``Pipeline``.
 
 from __future__ import annotations
 
-import datetime as dt
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from typing import Callable
 
+import pandas as pd
 from py4j.protocol import Py4JJavaError
+from pyspark import SparkContext
 from pyspark.errors import PySparkException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -24,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillcast.functions.scales import rain_estimate
+from skillcast.operators import least_squares as ls
+from skillcast.session import cut_lineage
 
 UNAVAILABLE = -1
 TERM_COLUMNS = ("term", "estimate")
@@ -235,6 +238,7 @@ class FittedFormula:
     levels: dict[str, list]
     model: PipelineModel
     rows: int
+    solution: ls.Solution | None = None  # where terms depend on each other, so that the model has no errors of its own
 
     @property
     def terms(self) -> list[str]:
@@ -257,10 +261,26 @@ def fit_formula(name: str, scored: DataFrame, formula: Formula | None = None) ->
     try:
         levels = category_levels(data, [c for c in formula.inputs if c in formula.categorical])
         model = build_pipeline(formula, levels).fit(data)
-        n = model.stages[-1].summary.numInstances
+        n = int(model.stages[-1].summary.numInstances)
+        solution = None if _has_errors(model) else _solution(formula, data)
     finally:
         data.unpersist()
-    return FittedFormula(name, formula, levels, model, int(n))
+    return FittedFormula(name, formula, levels, model, n, solution)
+
+
+def _has_errors(model: PipelineModel) -> bool:
+    try:
+        return bool(model.stages[-1].summary.coefficientStandardErrors)
+    except (PySparkException, Py4JJavaError):  # terms depend on each other
+        return False
+
+
+def _solution(formula: Formula, data: DataFrame) -> ls.Solution:
+    """The fit without terms that earlier ones determine."""
+    terms = formula_terms(formula, data)
+    cells = ls.distinct_rows(data, terms).withColumn("all", F.lit(0))
+    _, n, factor = ls.factors(cells, terms, "all").first()
+    return ls.solve(ls.unpack(factor, len(terms.names) + 1), n, terms)
 
 
 def coefficient_table(spark, fitted: FittedFormula) -> DataFrame:
@@ -268,22 +288,40 @@ def coefficient_table(spark, fitted: FittedFormula) -> DataFrame:
 
 
 def summary_rows(fitted: FittedFormula) -> list[tuple]:
-    """Estimates with standard errors, t and p values, R-squared and row count."""
+    """Estimates with standard errors, t and p values, R-squared and row count.
+
+    Terms that earlier ones determine have no estimate; the others are those of the fit without them.
+    """
+    if fitted.solution is not None:
+        return _solution_rows(fitted.name, fitted.solution)
     lr = fitted.model.stages[-1]
     s = lr.summary
-    terms = fitted.terms + ["intercept"]
-    estimates = list(lr.coefficients.toArray()) + [lr.intercept]
-    try:
-        se, tv, pv = s.coefficientStandardErrors, s.tValues, s.pValues
-    except (PySparkException, Py4JJavaError):
-        # A rank-deficient design has no standard errors; the estimates stand.
-        se = tv = pv = [None] * len(terms)
+    columns = (
+        fitted.terms + ["intercept"],
+        [*lr.coefficients.toArray(), lr.intercept],
+        s.coefficientStandardErrors,
+        s.tValues,
+        s.pValues,
+    )
     return [
         (fitted.name, t, float(e), _f(a), _f(b), _f(c), float(s.r2), float(s.r2adj), int(s.numInstances))
-        for t, e, a, b, c in zip(terms, estimates, se, tv, pv)
+        for t, e, a, b, c in zip(*columns)
     ]
 
 
+def _solution_rows(name: str, solved: ls.Solution) -> list[tuple]:
+    freedom = solved.rows - solved.kept
+    r2 = 1 - solved.residual / solved.total if solved.total else None
+    adjusted = 1 - (1 - r2) * (solved.rows - 1) / freedom if r2 is not None and freedom > 0 else None
+    student = SparkContext._active_spark_context._jvm.org.apache.commons.math3.distribution.TDistribution
+    rows = []
+    for term, estimate, error in zip(solved.names, solved.estimates, solved.errors):
+        t = estimate / error if error else None
+        p = None if t is None else 2 * student(float(freedom)).cumulativeProbability(-abs(t))
+        rows.append((name, term, estimate, error, t, p, r2, adjusted, solved.rows))
+    return rows
+
+
 def _f(x):
     return None if x is None else float(x)
 
@@ -306,34 +344,127 @@ def predictions(model: PipelineModel, rows: DataFrame, output: str = "prediction
     return scored.select(*keep, F.when(ok, p).alias(output))
 
 
-BACKTEST_SCHEMA = (
-    "month date, train_rows bigint, test_rows bigint, unseen_rows bigint, "
-    "bias double, mae double, rmse double, baseline_mae double, baseline_rmse double"
-)
+def formula_terms(formula: Formula, rows: DataFrame) -> ls.Terms:
+    """The terms of a formula, with the levels that ``rows`` hold."""
+    categorical = [c for c in formula.inputs if c in formula.categorical]
+    return ls.Terms(formula.response, category_levels(rows, categorical), formula.numeric)
 
 
-def backtest_month(name: str, rows: DataFrame, month: dt.date) -> tuple:
-    """Fit a formula on the rows before a month and measure its errors in that month."""
-    formula = replace(FORMULAS[name], rows=None)
-    earlier, tested = rows.where(F.col("month") < F.lit(month)), rows.where(F.col("month") == F.lit(month))
-    fitted = fit_formula(name, earlier, formula)
-    mean = earlier.agg(F.avg(formula.response)).first()[0]
-    seen, actual = F.col("prediction").isNotNull(), F.col(formula.response)
-    errors = [F.col("prediction") - actual, F.when(seen, F.lit(mean) - actual)]
-    size = [[F.avg(F.abs(e)), F.sqrt(F.avg(e * e))] for e in errors]
-    found = predictions(fitted.model, tested).agg(F.count("*"), F.count_if(~seen), F.avg(errors[0]), *size[0], *size[1])
-    return (month, fitted.rows, *found.first())
+def _error_sizes(errors: dict[str, Column]) -> list[Column]:
+    """Mean absolute and root mean squared errors of weighted rows, over those with an error."""
+    out = []
+    for prefix, e in errors.items():
+        mean = lambda c, e=e: F.sum(c * F.col("weight")) / F.sum(F.when(e.isNotNull(), F.col("weight")))
+        out += [mean(F.abs(e)).alias(f"{prefix}mae"), F.sqrt(mean(e * e)).alias(f"{prefix}rmse")]
+    return out
 
 
 def backtest_by_month(name: str, rows: DataFrame) -> DataFrame:
     """Errors of a formula on every month but the first, each by a fit on all earlier months.
 
     ``rows`` are the formula's training rows with their ``month`` (its first
-    day).  Rows with a category that no fitted row has get no prediction and
-    count as unseen only.  There is one fit, and one result row, per month.
+    day).  They are read once: each month's rows shrink to a triangular factor,
+    and the factors of earlier months are merged into the next model.  Rows with
+    a category that no fitted row has get no prediction and count as unseen only.
+    """
+    formula, spark = FORMULAS[name], rows.sparkSession
+    cells = cut_lineage(ls.distinct_rows(rows, None, "month", columns=[*formula.inputs, formula.response]))
+    terms = formula_terms(formula, cells)
+    months = sorted(ls.factors(cells, terms, "month").collect())  # one small factor a month
+    models, fitted, earlier = [], 0, None
+    for month, n, factor in months:
+        if earlier is not None:
+            solution = ls.solve(earlier, fitted, terms)
+            mean = float(earlier[:, 0] @ earlier[:, -1]) / fitted
+            models.append((month, fitted, mean, ls.effects(earlier, solution, terms)))
+        part = ls.unpack(factor, len(terms.names) + 1)
+        earlier = part if earlier is None else ls.merge([earlier, part])
+        fitted += n
+    table = spark.createDataFrame(models, "month date, train_rows bigint, mean double, effects map<string,double>")
+    tested = cells.join(F.broadcast(table), "month").withColumn("error", ls.predicted(terms) - F.col(formula.response))
+    error, seen = F.col("error"), F.when(F.col("error").isNotNull(), F.col("weight"))
+    return tested.groupBy("month", "train_rows").agg(
+        F.sum("weight").alias("test_rows"),
+        (F.sum("weight") - F.coalesce(F.sum(seen), F.lit(0))).alias("unseen_rows"),
+        (F.sum(error * seen) / F.sum(seen)).alias("bias"),
+        *_error_sizes({"": error, "baseline_": F.when(error.isNotNull(), F.col("mean") - F.col(formula.response))}),
+    )
+
+
+FOLDS = 5
+
+
+def input_value(name: str, rows: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """Held-out errors of a formula with all its inputs, and without each of them.
+
+    ``rows`` are the formula's training rows with their ``day``; days are dealt
+    into folds in turn, and each fold is predicted by fits on the others.  All
+    fits come from one triangular factor a fold.
+    """
+    formula, spark = FORMULAS[name], rows.sparkSession
+    dealt = rows.withColumn("fold", F.pmod(F.unix_date("day"), F.lit(folds)))
+    cells = cut_lineage(ls.distinct_rows(dealt, None, "fold", columns=[*formula.inputs, formula.response]))
+    terms = formula_terms(formula, cells)
+    width = len(terms.names) + 1
+    found = {fold: (n, ls.unpack(factor, width)) for fold, n, factor in ls.factors(cells, terms, "fold").collect()}
+    models = []
+    for fold in found:
+        others = [part for other, part in found.items() if other != fold]
+        for left_out in (None, *formula.inputs):
+            effects = {}
+            if others:
+                factor, n = ls.merge([f for _, f in others]), sum(n for n, _ in others)
+                effects = ls.effects(factor, ls.solve(factor, n, terms, without=left_out), terms)
+            models.append((fold, left_out or "none", effects))
+    table = spark.createDataFrame(models, "fold int, left_out string, effects map<string,double>")
+    tested = cells.join(F.broadcast(table), "fold").withColumn("error", ls.predicted(terms) - F.col(formula.response))
+    seen = F.sum(F.when(F.col("error").isNotNull(), F.col("weight")))
+    sizes = tested.groupBy("left_out").agg(
+        seen.alias("test_rows"), F.sum("weight").alias("all_rows"), *_error_sizes({"": F.col("error")})
+    )
+    every = spark.createDataFrame([(c,) for c in ("none", *formula.inputs)], "left_out string")
+    full = sizes.filter("left_out = 'none'").select(F.col("rmse").alias("full"))
+    known = F.coalesce("test_rows", F.lit(0))
+    return (
+        every.join(sizes, "left_out", "left")
+        .join(F.broadcast(full), F.lit(True), "left")  # one row
+        .select(
+            "left_out",
+            known.alias("test_rows"),
+            (F.coalesce("all_rows", F.lit(0)) - known).alias("unseen_rows"),
+            "mae",
+            "rmse",
+            F.round(F.col("rmse") - F.col("full"), 9).alias("rmse_gain"),
+        )
+    )
+
+
+def models_by(key: str, name: str, rows: DataFrame) -> DataFrame:
+    """A fit of a formula for each value of ``key``, over terms that all of them share.
+
+    Terms that a key's rows can't tell from earlier ones are marked ``dropped``.
     """
-    months = [r.month for r in rows.select("month").distinct().orderBy("month").collect()]
-    return rows.sparkSession.createDataFrame([backtest_month(name, rows, m) for m in months[1:]], BACKTEST_SCHEMA)
+    formula = FORMULAS[name]
+    terms = formula_terms(formula, rows)
+
+    def fit(group: pd.DataFrame) -> pd.DataFrame:
+        solved = ls.solve(ls.unpack(group["factor"].iloc[0], len(terms.names) + 1), int(group["n"].iloc[0]), terms)
+        rounded = [[None if v is None else round(v, 6) + 0.0 for v in vs] for vs in (solved.estimates, solved.errors)]
+        return pd.DataFrame(
+            {
+                key: group[key].iloc[0],
+                "term": solved.names,
+                "dropped": [e is None for e in solved.estimates],
+                "estimate": rounded[0],
+                "std_error": rounded[1],
+                "rows": solved.rows,
+            }
+        )
+
+    schema = f"`{key}` {rows.schema[key].dataType.simpleString()}, term string, dropped boolean, "
+    schema += "estimate double, std_error double, rows bigint"
+    found = ls.factors(ls.distinct_rows(rows, terms, key), terms, key)
+    return found.groupBy(key).applyInPandas(fit, schema)
 
 
 def save_fitted(fitted: FittedFormula, path: str) -> None:

@@ -42,6 +42,7 @@ SUMMARY_COLUMNS = (
     "wind_class",
     "wind_sector",
 )
+SHORTEST_VECTOR = 1e-9  # of summed bearings; what is shorter has no direction
 _MEANS = ("temp_c", "rain_mm", "wind_ms", "wind_deg")
 
 
@@ -49,17 +50,27 @@ def _slot(band: str) -> str:
     return band.replace("-", "_")
 
 
+def bearing(east: Column, north: Column) -> Column:
+    """Degrees from north of a sum of unit vectors; NULL where they cancel out."""
+    degrees = F.pmod(F.round(F.degrees(F.atan2(east, north)), 9), F.lit(360.0))
+    return F.when(F.hypot(east, north) >= SHORTEST_VECTOR, degrees)
+
+
 def daily_band_aggregate(current: DataFrame) -> DataFrame:
     """One row per (locality, day) with per-band counts and means of narrowed readings.
 
     ``current`` holds one row per station and slot.  Readings are narrowed to
-    32-bit floats and NaN counts as missing.
+    32-bit floats and NaN counts as missing.  Bearings are also added up as unit
+    vectors, ``east`` and ``north``, which can be added across bands.
     """
+    turned = F.radians(nan_to_null("wind_deg"))
     prepared = current.select(
         "locality",
         "day",
         band_6h("ts").alias("band"),
         *[nan_to_null(narrow32(c)).alias(c) for c in _MEANS],
+        F.sin(turned).alias("east"),
+        F.cos(turned).alias("north"),
     )
     aggs = []
     for b in BANDS_6H:
@@ -71,6 +82,7 @@ def daily_band_aggregate(current: DataFrame) -> DataFrame:
             if c == "rain_mm":
                 mean = mean * F.lit(float(SLOTS_PER_BAND))
             aggs.append(mean.alias(f"{c}_{s}"))
+        aggs += [F.sum(F.when(in_band, F.col(c))).alias(f"{c}_{s}") for c in ("east", "north")]
     aggs.append(F.min("temp_c").alias("day_temp_min"))
     aggs.append(F.max("temp_c").alias("day_temp_max"))
     return prepared.groupBy("locality", "day").agg(*aggs)
@@ -85,7 +97,16 @@ def _mean_of_present(a: Column, b: Column, rollup: str) -> Column:
     )
 
 
-def _band_rows(daily: DataFrame, rain_rollup: str) -> DataFrame:
+def _joint_bearing(*bands: str) -> Column:
+    """The direction of all bearings of some bands together."""
+    sums = []
+    for c in ("east", "north"):
+        parts = [F.col(f"{c}_{_slot(b)}") for b in bands]
+        sums.append(F.when(F.coalesce(*parts).isNotNull(), sum((F.coalesce(p, F.lit(0.0)) for p in parts), F.lit(0.0))))
+    return bearing(*sums)
+
+
+def band_rows(daily: DataFrame, rain_rollup: str = "mean", circular: bool = False) -> DataFrame:
     """Unfold the daily aggregate into (horizon, band) rows with 64-bit means."""
     entries = []
     for b in BANDS_6H:
@@ -95,7 +116,8 @@ def _band_rows(daily: DataFrame, rain_rollup: str) -> DataFrame:
                 F.lit("short").alias("horizon"),
                 F.lit(b).alias("band"),
                 (F.col(f"n_{s}") > 0).alias("present"),
-                *[F.col(f"{c}_{s}").alias(c) for c in _MEANS],
+                *[F.col(f"{c}_{s}").alias(c) for c in _MEANS if not (circular and c == "wind_deg")],
+                *([_joint_bearing(b).alias("wind_deg")] if circular else []),
             )
         )
     halves = {BANDS_12H[0]: MORNING_6H, BANDS_12H[1]: tuple(b for b in BANDS_6H if b not in MORNING_6H)}
@@ -104,7 +126,8 @@ def _band_rows(daily: DataFrame, rain_rollup: str) -> DataFrame:
         means = []
         for c in _MEANS:
             mode = rain_rollup if c == "rain_mm" else "mean"
-            means.append(_mean_of_present(F.col(f"{c}_{s1}"), F.col(f"{c}_{s2}"), mode).alias(c))
+            mean = _mean_of_present(F.col(f"{c}_{s1}"), F.col(f"{c}_{s2}"), mode)
+            means.append((_joint_bearing(b1, b2) if circular and c == "wind_deg" else mean).alias(c))
         entries.append(
             F.struct(
                 F.lit("extended").alias("horizon"),
@@ -141,10 +164,11 @@ def band_summaries(
 
     'short' rows are 6-hour bands, 'extended' rows 12-hour bands rolled up from
     them.  ``rain_rollup='sum'`` adds the two 6-hour rain totals instead of
-    averaging them; ``circular=True`` uses even compass sectors.
+    averaging them; ``circular=True`` takes the direction of the summed unit
+    vectors as a band's bearing (350 and 10 degrees give 0), and even compass sectors.
     """
     current = current_observations(observations) if deduplicate else observations
-    rows = _band_rows(daily_band_aggregate(current), rain_rollup)
+    rows = band_rows(daily_band_aggregate(current), rain_rollup, circular)
     return classify_bands(rows, circular).select("horizon", *SUMMARY_COLUMNS)
 
 

@@ -148,11 +148,25 @@ def formula_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rain_model_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Errors of the rain model on months it hasn't seen, beside those of predicting the mean.
+    """Errors of the rain model on months it hasn't seen, beside those of predicting the mean."""
+    rows = md.rain_training_rows(scored_pairs(spark, tables_dir), "day").withColumn("month", F.trunc("day", "month"))
+    return md.backtest_by_month("rain_model_fit", rows)
+
+
+def rain_input_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each forecast input adds to the rain model, on days held out from its fit."""
+    return md.input_value("rain_model_fit", md.rain_training_rows(scored_pairs(spark, tables_dir), "day"))
 
-    Training rows are stored by month, so each fit reads earlier months only.
+
+def locality_rain_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and store the rain model of each locality by itself, naming terms that its rows can't determine.
+
+    The stored table is sorted by locality, so looking one up reads little of it.
     """
-    path = dataset_path(spark, tables_dir, "tables", "rain_training_by_month")
-    rows = md.rain_training_rows(scored_pairs(spark, tables_dir), "day").withColumn("month", F.trunc("day", "month"))
-    write_table(rows, path, ["month"], cluster=True)
-    return md.backtest_by_month("rain_model_fit", spark.read.schema(rows.schema).parquet(path))
+    training = dataset_path(spark, tables_dir, "tables", "rain_training_by_locality")
+    rows = md.rain_training_rows(scored_pairs(spark, tables_dir), "locality")
+    write_table(rows, training)
+    fitted = md.models_by("locality", "rain_model_fit", spark.read.schema(rows.schema).parquet(training))
+    path = dataset_path(spark, tables_dir, "models", "rain_by_locality")
+    write_table(fitted.repartitionByRange("locality").sortWithinPartitions("locality"), path)
+    return read_back(spark, path, fitted.columns)
