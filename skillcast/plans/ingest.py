@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skillcast.operators.names import name_suggestions
 from skillcast.operators.observations import OBSERVATION_COLUMNS, current_observations, merge_observations
 from skillcast.session import cut_lineage, dataset_path, path_exists
 from skillcast.sources import bulletins as bl
@@ -110,6 +111,17 @@ def forecast_localities_without_station(spark: SparkSession, tables_dir: str) ->
     return missing.groupBy("locality").agg(F.count(F.lit(1)).alias("bulletins"))
 
 
+def locality_name_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each bulletin name without a station, the registered locality it probably means.
+
+    Only registered localities that no bulletin names are suggested.
+    """
+    unknown = forecast_localities_without_station(spark, tables_dir).select("locality")
+    registry = rg.registry_localities(read_documents(spark, tables_dir, "registry_docs"))
+    named = bl.bulletin_localities(read_documents(spark, tables_dir, "bulletin_docs")).select("locality")
+    return name_suggestions(cut_lineage(unknown), cut_lineage(registry.join(named, "locality", "left_anti")))
+
+
 # ---- station payloads ------------------------------------------------------------
 
 def station_header_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,16 +179,42 @@ def observations_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def update_observations(spark: SparkSession, tables_dir: str, stations: DataFrame, path: str, rejects_path: str) -> DataFrame:
-    """The table at ``path``: the stored history with the landed payloads merged in."""
+    """The table at ``path``: the stored history with the landed payloads merged in.
+
+    Days of the history that gained rows since the last run are merged in as well.
+    """
     history = read_table(spark, tables_dir, "observations")
-    if not path_exists(spark, f"{path}/_SUCCESS"):
+    days = cut_lineage(day_digests(history))
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        merge_new_history(spark, history, days, path)
+    else:
         seed_observations(history, path)
+    days.write.mode("overwrite").parquet(f"{path}_history_days")
     landed, rejects = rd.observation_rows(read_documents(spark, tables_dir, "reading_docs"), stations)
     rejects.write.mode("overwrite").parquet(rejects_path)
     upsert_into(spark, path, landed)
     return spark.read.schema(history.schema).parquet(path).select(*OBSERVATION_COLUMNS)
 
 
+def day_digests(history: DataFrame) -> DataFrame:
+    """Per day, the number of stored rows and a digest of them that doesn't depend on their order."""
+    part = F.shiftrightunsigned(F.xxhash64(*OBSERVATION_COLUMNS), 29)  # sums of 2^28 rows fit
+    return history.groupBy("day").agg(F.count("*").alias("rows"), F.sum(part).alias("digest"))
+
+
+def merge_new_history(spark: SparkSession, history: DataFrame, days: DataFrame, path: str) -> None:
+    """Merge the days of ``history`` that aren't as they were when last merged.
+
+    The digests are stored only after the merge, so a run that dies in between
+    is made up for by the next; merging a day twice changes nothing.
+    """
+    known = stored_table(spark, f"{path}_history_days", days.schema)
+    same = [days[c].eqNullSafe(known[c]) for c in days.columns]
+    changed = batch_days(days.join(known, same, "left_anti"))
+    if changed:
+        upsert_into(spark, path, current_observations(on_days(history, changed)))
+
+
 def seed_observations(history: DataFrame, path: str) -> None:
     """Start the merged table at ``path`` with the history's current row of each slot.
 

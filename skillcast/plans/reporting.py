@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skillcast.operators import profiling as pf
 from skillcast.operators import reports as rp
 from skillcast.operators import scoring as sc
-from skillcast.plans.verification import read_back, scored_pairs, write_table
+from skillcast.operators.ordering import FORECAST_ORDER, SUMMARY_ORDER
+from skillcast.plans.verification import (
+    band_summary_6h,
+    band_summary_12h,
+    forecasts_by_horizon,
+    read_back,
+    scored_pairs,
+    write_table,
+)
 from skillcast.session import cut_lineage, dataset_path
 from skillcast.sources.partitions import batch_days, on_days
 
@@ -95,6 +105,44 @@ def store_reports(spark: SparkSession, pairs: DataFrame, scored_path: str, repor
     return read_back(spark, report_path, list(SUITE_COLUMNS))
 
 
+# ---- ordered tables ----------------------------------------------------------------------
+
+def write_in_order(rows: DataFrame, keys: tuple[str, ...], path: str) -> DataFrame:
+    """Write ``rows`` sorted by ``keys`` across files; returns the keys with each row's ``position``, from 1.
+
+    Tasks sort ranges of about equal size.  A row's position is its place within
+    its range plus the sizes of the ranges before.
+    """
+    place = F.monotonically_increasing_id()  # range number in the upper bits, place in the lower 33
+    ordered = cut_lineage(rows.orderBy(*keys).withColumn("_place", place))
+    ordered.drop("_place").write.mode("overwrite").parquet(path)
+    in_range = F.shiftright("_place", 33)
+    sizes = ordered.groupBy(in_range.alias("_range")).agg(F.count("*").alias("_size"))  # one row a range
+    before = F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")
+    starts = sizes.select("_range", before.alias("_before"))
+    numbered = ordered.withColumn("_range", in_range).join(F.broadcast(starts), "_range")
+    within = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return numbered.select((F.col("_before") + within + 1).alias("position"), *keys)
+
+
+def matching_inputs_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write both sides of the matching, summaries and forecasts per horizon, in reading order."""
+    path = dataset_path(spark, tables_dir, "reports", "matching_inputs")
+    forecasts = forecasts_by_horizon(spark, tables_dir)
+    tables = {
+        "summary_6h": (band_summary_6h(spark, tables_dir), SUMMARY_ORDER),
+        "summary_12h": (band_summary_12h(spark, tables_dir), SUMMARY_ORDER),
+        "forecasts_short": (forecasts.where("horizon = 'short'"), FORECAST_ORDER),
+        "forecasts_extended": (forecasts.where("horizon = 'extended'"), FORECAST_ORDER),
+    }
+    written = []
+    for name, (rows, keys) in tables.items():
+        found = write_in_order(rows, keys, f"{path}/{name}")
+        lead = F.col("lead_day") if "lead_day" in keys else F.lit(None).cast("int")
+        written.append(found.select(F.lit(name).alias("dataset"), "position", "locality", "day", lead.alias("lead_day"), "band"))
+    return reduce(DataFrame.unionByName, written)
+
+
 # ---- exports ------------------------------------------------------------------------------
 
 def export_by_lead(rows: DataFrame, path: str) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skillcast.operators import evidence
 from skillcast.operators import forecasts as fc
 from skillcast.operators import insights
 from skillcast.operators import observations as ob
@@ -206,3 +207,25 @@ def skill_over_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_temperature_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stations that read warmer or colder than the others of their locality."""
     return insights.station_temperature_offsets(_obs(spark, tables_dir))
+
+
+def wind_direction_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """By how many degrees forecast wind directions miss the observed ones, and to which side."""
+    return insights.wind_direction_errors(_obs(spark, tables_dir), forecasts_by_horizon(spark, tables_dir))
+
+
+# ---- how much the figures can be trusted -------------------------------------------
+
+def grade_share_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grade shares per lead day with intervals that allow for each day's common weather."""
+    return evidence.grade_share_intervals(scored_pairs(spark, tables_dir))
+
+
+def locality_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Localities ranked by next-day accuracy, few forecasts putting none first or last."""
+    return evidence.locality_ranking(scored_pairs(spark, tables_dir))
+
+
+def forecast_quality_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which forecast quality changed for good, per horizon and measure."""
+    return evidence.forecast_quality_shifts(rp.daily_mean_grade(scored_pairs(spark, tables_dir)))

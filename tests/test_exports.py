@@ -6,9 +6,11 @@ import os
 from pyspark.sql import functions as F
 
 from skillcast.operators import reports as rp
+from skillcast.operators.ordering import FORECAST_ORDER, SUMMARY_ORDER
 from skillcast.operators.observations import OBSERVATION_COLUMNS, current_observations, nest_readings, flatten_readings
 from skillcast.operators.scoring import SCORED_COLUMNS, verification_scoring
 from skillcast.plans import ingest, reporting
+from skillcast.session import dataset_path
 from skillcast.sources.tables import read_table
 
 
@@ -88,6 +90,39 @@ def test_upsert_rewrites_touched_days_only(spark, sf001, scratch):
     assert _rows(spark.read.parquet(path).select(*OBSERVATION_COLUMNS)) == want
 
 
+def test_upsert_merges_history_that_is_new_since(spark, sf001, scratch):
+    def run(tables_dir):
+        return _rows(ingest.observations_upsert(spark, tables_dir))
+
+    parts = [os.path.join(scratch, name) for name in ("grown", "whole")]
+    history = read_table(spark, sf001, "observations").where("day >= '2026-07-15'")
+    for folder in parts:
+        for name in ("registry_docs", "reading_docs"):
+            os.makedirs(folder, exist_ok=True)
+            os.symlink(os.path.join(sf001, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    late = F.col("day").isin(dt.date(2026, 7, 16), dt.date(2026, 7, 20)) & (F.hour("ts") > 6)
+    history.where(~late).write.parquet(os.path.join(parts[0], "observations.parquet"))
+    history.write.parquet(os.path.join(parts[1], "observations.parquet"))
+    first = run(parts[0])
+    history.where(late).write.mode("append").parquet(os.path.join(parts[0], "observations.parquet"))
+    second = run(parts[0])
+    assert len(first) < len(second) and second == run(parts[1]) == run(parts[0])
+
+
+def test_written_order_is_reading_order(spark, sf001):
+    rows = reporting.matching_inputs_export(spark, sf001).collect()
+    reporting.matching_inputs_export(spark, sf001)
+    folder = dataset_path(spark, sf001, "reports", "matching_inputs")
+    for name, keys in (("summary_12h", SUMMARY_ORDER), ("forecasts_short", FORECAST_ORDER)):
+        written = sorted((r for r in rows if r.dataset == name), key=lambda r: r.position)
+        assert [r.position for r in written] == list(range(1, len(written) + 1))
+        in_order = [tuple(r[k] for k in keys) for r in written]
+        assert in_order == sorted(in_order)
+        files = sorted(f for f in os.listdir(f"{folder.removeprefix('file:')}/{name}") if f.endswith(".parquet"))
+        back = [tuple(r[k] for k in keys) for f in files for r in spark.read.parquet(f"{folder}/{name}/{f}").coalesce(1).collect()]
+        assert back == in_order
+
+
 def test_refresh_replaces_touched_days(spark, sf001, scratch):
     obs = read_table(spark, sf001, "observations")
     fc = read_table(spark, sf001, "forecasts")

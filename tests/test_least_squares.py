@@ -7,7 +7,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skillcast.operators import least_squares as ls
 from skillcast.operators import models as md
 
 COLUMNS = ("band", "rain_mm", "fc_temp_min", "fc_temp_max", "fc_rain_prob", "fc_rain_class", "fc_wind_class", "fc_wind_sector")
@@ -128,4 +127,3 @@ def test_no_rows(rows):
     assert md.backtest_by_month("rain_model_fit", none.withColumn("month", F.trunc("day", "month"))).count() == 0
     assert {(r.test_rows, r.rmse) for r in md.input_value("rain_model_fit", none).collect()} == {(0, None)}
     assert md.models_by("locality", "rain_model_fit", none).count() == 0
-    assert ls.INTERCEPT == "intercept"

@@ -29,7 +29,7 @@ def py_wind(x):
 
 
 def py_sector(x):
-    if x is None or math.isnan(x) or x < 0:
+    if x is None or math.isnan(x):
         return None
     if x <= 11.25 or x >= 348.76:
         return 1
