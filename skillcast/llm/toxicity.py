@@ -1,10 +1,13 @@
 """Toxicity scores from gradient-boosted trees over dense text features.
 
-A lexicon of word beginnings is learned from one part of the labelled rows,
-trees are grown on another part, and isotonic regression on a third turns the
-trees' output into a probability.  The features are rates of a text's words and
-characters, so they don't depend on its length; labels, language and source are
-never among them.
+A lexicon of word beginnings is learned from the labelled rows, trees are grown
+on features that it gives, and isotonic regression turns the trees' output into
+a probability.  So that no step sees rows that the step before learned from,
+the labelled rows of either class are dealt into two halves: each half's lexicon
+serves the other, and so do each half's trees.  What scores new texts is learned
+from all of them.  The features are rates of a text's words and characters, so
+they don't depend on its length; labels, language and source are never among
+them.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skillcast.llm.text import DOCUMENT_COLUMNS, SPACE_CHARACTERS, let, read_documents, whole_text, words
@@ -38,7 +41,7 @@ FEATURES = ["strong", "likely", "addressed", "hits", "second_person", "capitals"
 
 @dataclass
 class Model:
-    """A fitted scorer; without toxic and clean rows to learn from, only ``base_rate``."""
+    """A fitted scorer; if all labels agree, only ``base_rate``."""
 
     strong: list[str]
     likely: list[str]
@@ -121,28 +124,30 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = LABELLED_ROWS) -> Model:
     order = F.xxhash64("doc_id")
     chosen = labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(order, "doc_id").limit(most)
-    rows = cut_lineage(
-        docs.select("doc_id", whole_text().alias("text"))
-        .join(F.broadcast(chosen), "doc_id")
-        .withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(5)))
-    )
+    # A bounded sample: two windows over its labels.
+    in_turn = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id", F.lit("half")), "doc_id"))
+    chosen = chosen.withColumn("half", in_turn % 2)
+    rows = cut_lineage(docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id"))
     n, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    strong, likely = _lexicon(rows.filter("part < 2"))
-    model = Model(strong, likely, (toxic + 0.5) / (n + 1) if n else 0.0)
-    seen = cut_lineage(_with_vector(rows, model).select("part", F.col("toxic").cast("double").alias("label"), "_vector"))
-    grown, held = seen.filter("part in (2, 3)"), seen.filter("part = 4")
-    if grown.select("label").distinct().count() < 2 or held.select("label").distinct().count() < 2:
+    model = Model(*_lexicon(rows), (toxic + 0.5) / (n + 1) if n else 0.0)
+    if toxic in (0, n):
         return model
-    trees = GBTClassifier(featuresCol="_vector", labelCol="label", maxIter=15, maxDepth=3, stepSize=0.3, seed=1)
-    trees = trees.setPredictionCol("_class").setRawPredictionCol("_raw").setProbabilityCol("_probability")
-    model.trees = trees.fit(grown.coalesce(2))  # a bounded sample
-    raw = model.trees.transform(held).select("label", vector_to_array("_probability")[1].alias("_score"))
-    model.calibration = IsotonicRegression(
-        featuresCol="_score", labelCol="label", predictionCol="toxicity"
-    ).fit(raw.coalesce(1))  # the bounded sample's last part
+    label = F.col("toxic").cast("double").alias("label")
+    of_half = [_with_vector(rows.filter(F.col("half") == h), Model(*_lexicon(rows.filter(F.col("half") != h)), 0.0)) for h in (0, 1)]
+    seen = cut_lineage(of_half[0].unionByName(of_half[1]).select("half", label, "_vector").coalesce(2))  # a bounded sample
+    raw = [_grow(seen.filter(F.col("half") != h)).transform(seen.filter(F.col("half") == h)) for h in (0, 1)]
+    raw = raw[0].unionByName(raw[1]).select("label", vector_to_array("_probability")[1].alias("_score"))
+    model.trees = _grow(seen)
+    isotonic = IsotonicRegression(featuresCol="_score", labelCol="label", predictionCol="toxicity")
+    model.calibration = isotonic.fit(raw.coalesce(1))
     return model
 
 
+def _grow(rows: DataFrame) -> GBTClassificationModel:
+    trees = GBTClassifier(featuresCol="_vector", labelCol="label", maxIter=15, maxDepth=3, stepSize=0.3, seed=1)
+    return trees.setPredictionCol("_class").setRawPredictionCol("_raw").setProbabilityCol("_probability").fit(rows)
+
+
 def with_scores(docs: DataFrame, model: Model) -> DataFrame:
     """Add ``toxicity``, the probability (0 to 1) that a text is toxic; missing texts count as empty."""
     if model.trees is None or model.calibration is None:

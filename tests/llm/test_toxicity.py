@@ -33,3 +33,20 @@ def test_without_labels_or_documents(spark, documents):
     docs = documents(["a b", None, (2, "c", None)][:2])
     assert toxicity.without_toxic(docs, none).count() == 2
     assert toxicity.without_toxic(docs.limit(0), none).count() == 0
+
+
+def test_few_labels_still_tell_texts_apart(spark, documents):
+    # Made-up insults: ten toxic and sixty clean texts.
+    pick = random.Random(7)
+    words = ["".join(pick.choices("aeioulmnrst", k=6)) for _ in range(300)]
+    texts = []
+    for i in range(140):
+        text = pick.choices(words, k=30)
+        if i % 7 == 0:
+            text[3:3] = ["you", "grubbler", "you", pick.choice(["snivelwit", "grubbler"])]
+        texts.append(" ".join(text))
+    docs = documents(texts)
+    labels = spark.createDataFrame([(i, int(i % 7 == 0)) for i in range(70)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.toxicity for r in toxicity.with_scores(docs, toxicity.fit(docs, labels)).collect()}
+    held = {kind: [scores[i] for i in range(70, 140) if (i % 7 == 0) == kind] for kind in (True, False)}
+    assert min(held[True]) > max(held[False])
