@@ -21,7 +21,7 @@ from pyspark.errors import PySparkException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillcast.functions.scales import rain_estimate
@@ -423,11 +423,11 @@ def input_value(name: str, rows: DataFrame, folds: int = FOLDS) -> DataFrame:
         seen.alias("test_rows"), F.sum("weight").alias("all_rows"), *_error_sizes({"": F.col("error")})
     )
     every = spark.createDataFrame([(c,) for c in ("none", *formula.inputs)], "left_out string")
-    full = sizes.filter("left_out = 'none'").select(F.col("rmse").alias("full"))
+    full = F.max(F.when(F.col("left_out") == "none", F.col("rmse"))).over(Window.partitionBy(F.lit(0)))  # over seven rows
     known = F.coalesce("test_rows", F.lit(0))
     return (
         every.join(sizes, "left_out", "left")
-        .join(F.broadcast(full), F.lit(True), "left")  # one row
+        .withColumn("full", full)
         .select(
             "left_out",
             known.alias("test_rows"),

@@ -164,6 +164,37 @@ def column_summary_approx(scored: DataFrame, accuracy: int = 10000) -> DataFrame
     )
 
 
+SKETCH_SIZE = 400  # ranks are then off by under 1 % of the rows, however many sketches are merged
+
+
+def daily_column_sketches(scored: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
+    """Per horizon, column and day what a summary of any range of days needs: a few numbers and a quantile sketch."""
+    value = F.when(_valid_value(), F.col("value"))
+    entries = [F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in NUMERIC_COLUMNS]
+    return scored.select("horizon", "day", F.inline(F.array(*entries))).groupBy("horizon", "column", "day").agg(
+        F.min(value).alias("min"),
+        F.max(value).alias("max"),
+        F.sum(value).alias("sum"),
+        F.count(value).alias("values"),
+        F.count_if(~_valid_value()).alias("nulls"),
+        F.kll_sketch_agg_double(value, size).alias("sketch"),
+    )
+
+
+def merged_summary(daily: DataFrame, *keys: str) -> DataFrame:
+    """Summaries of the numeric columns over all days of each key, from their daily sketches alone."""
+    merged = daily.groupBy(*keys, "horizon", "column").agg(
+        F.min("min").alias("min"),
+        F.max("max").alias("max"),
+        F.try_divide(F.sum("sum"), F.sum("values")).alias("mean"),
+        F.sum("nulls").alias("nulls"),
+        F.sum("values").alias("values"),
+        F.kll_merge_agg_double("sketch").alias("sketch"),
+    )
+    at = lambda share: F.when(F.col("values") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(share)))
+    return merged.withColumns({name: at(share) for name, share in QUARTILES}).select(*keys, *SUMMARY_COLUMNS)
+
+
 def category_levels(scored: DataFrame) -> DataFrame:
     """Levels of the categorical scored columns with their row counts; NULL is a level."""
     entries = [F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("level")) for c in CATEGORICAL_COLUMNS]

@@ -48,6 +48,16 @@ def column_summary_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pf.column_summary_approx(scored_pairs(spark, tables_dir))
 
 
+def column_summary_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly summaries of numeric scored columns, merged from stored daily sketches.
+
+    Any other range of days can be summarised from the same table without reading scored pairs.
+    """
+    path = dataset_path(spark, tables_dir, "tables", "column_sketches")
+    write_table(pf.daily_column_sketches(scored_pairs(spark, tables_dir)), path)
+    return pf.merged_summary(spark.read.parquet(path).withColumn("month", F.trunc("day", "month")), "month")
+
+
 def category_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Levels of the categorical scored columns with their row counts."""
     return pf.category_levels(scored_pairs(spark, tables_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skillcast.operators import evidence
 from skillcast.operators import forecasts as fc
-from skillcast.operators import insights
+from skillcast.operators import infill, insights
 from skillcast.operators import observations as ob
 from skillcast.operators import reports as rp
 from skillcast.operators import scoring as sc
@@ -83,6 +83,20 @@ def observations_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ob.nest_readings(_obs(spark, tables_dir))
 
 
+def temperature_infill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill the gaps in stored temperatures; returns the filled slots.
+
+    Stores the completed grid, filled slots flagged, and a report of the errors
+    on readings that were held back, beside those of a plain guess.
+    """
+    path = dataset_path(spark, tables_dir, "tables", "temperature_grid")
+    write_table(infill.temperature_grid(ob.current_observations(_obs(spark, tables_dir))), f"{path}/measured")
+    grid = read_back(spark, f"{path}/measured", list(infill.GRID))
+    write_table(infill.held_back_errors(grid), f"{path}/errors")
+    write_table(infill.filled_grid(grid), f"{path}/filled", ["day"], cluster=True)
+    return read_back(spark, f"{path}/filled", ["station_code", "ts", "temp_c", "filled"]).where("filled").drop("filled")
+
+
 # ---- summaries and forecasts -------------------------------------------------
 
 def band_summary_6h(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """Profiles against brute-force computations, including odd rows."""
 
+import datetime as dt
 import math
+import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from skillcast.operators import profiling as pf
 from skillcast.operators.scoring import SCORED_COLUMNS
@@ -21,8 +24,6 @@ ROWS = [
 @pytest.fixture()
 def scored(spark):
     base = spark.createDataFrame(ROWS, "horizon string, temp_c double, rain_mm double, wind_ms double, wind_deg double")
-    from pyspark.sql import functions as F
-
     cols = []
     for c in SCORED_COLUMNS:
         if c in base.columns:
@@ -109,3 +110,24 @@ def test_category_levels_keep_null(spark, scored):
     got = {(r.horizon, r.column, r.level): r.rows for r in pf.category_levels(scored).collect()}
     assert got[("short", "fc_rain_prob", None)] == 4
     assert got[("short", "band", "x")] == 4
+
+
+def test_merged_sketches_stay_within_their_rank_error(spark):
+    pick = random.Random(2)
+    types = ", ".join(f"{c} double" for c in pf.NUMERIC_COLUMNS)
+    rows = []
+    for i in range(6000):
+        value = pick.choice([None, float("nan"), 0.0, 0.0, round(pick.gauss(0, 9), 2)])
+        rows.append(("short", dt.date(2021, 5, 1) + dt.timedelta(i % 60), value, *[None] * (len(pf.NUMERIC_COLUMNS) - 1)))
+    daily = pf.daily_column_sketches(spark.createDataFrame(rows, f"horizon string, day date, {types}"))
+    some = daily.filter("day BETWEEN '2021-05-11' AND '2021-06-20'").withColumn("range", F.lit("r"))
+    found = {r.column: r for r in pf.merged_summary(some, "range").collect()}
+    chosen = [r[2] for r in rows if dt.date(2021, 5, 11) <= r[1] <= dt.date(2021, 6, 20)]
+    values = sorted(v for v in chosen if v is not None and v == v)
+    first, second = found[pf.NUMERIC_COLUMNS[0]], found[pf.NUMERIC_COLUMNS[1]]
+    assert (first.min, first.max, first.nulls) == (values[0], values[-1], len(chosen) - len(values))
+    assert abs(first.mean - sum(values) / len(values)) < 1e-9
+    for name, share in pf.QUARTILES:
+        below, upto = (sum(test(v) for v in values) / len(values) for test in (lambda v: v < first[name], lambda v: v <= first[name]))
+        assert below - 0.01 <= share <= upto + 0.01
+    assert (second.min, second.median, second.mean, second.nulls) == (None, None, None, len(chosen))
