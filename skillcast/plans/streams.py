@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skillcast.operators.summaries import SUMMARY_COLUMNS
 from skillcast.session import dataset_path
 from skillcast.sources import bulletins as bl
 from skillcast.sources import registry as rg
 from skillcast.sources.stores import stored_observations, stored_table
 from skillcast.sources.tables import FORECASTS, read_documents, table_path
 from skillcast.streaming import ingest as si
+from skillcast.streaming import late_readings as lr
 from skillcast.streaming import summaries as ss
 
 
@@ -64,6 +66,14 @@ def streaming_band_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ss.read_band_summaries(spark, f"{base}/summaries")
 
 
+def late_reading_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep 6-hour band summaries current, each late reading updating only its own band; return them."""
+    base = stream_folder(spark, "late_readings", tables_dir)
+    lr.update_late_readings(spark, table_files(tables_dir, "observations"), f"{base}/revisions", f"{base}/checkpoint")
+    summaries = lr.summaries_of_revisions(spark.read.parquet(f"{base}/revisions"))
+    return summaries.where("horizon = 'short'").select(*SUMMARY_COLUMNS)
+
+
 def streaming_grade_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep by-lead grade shares current as observations and forecasts arrive; return them."""
     base = stream_folder(spark, "grade_distribution", tables_dir)

@@ -18,7 +18,9 @@ def stream_files(spark: SparkSession, source: str, schema: StructType, max_files
     return reader.parquet(source)
 
 
-def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def run_until_caught_up(
+    stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append"
+) -> None:
     """Process everything that has landed, in micro-batches, then stop.
 
     Progress is kept in ``checkpoint``; the next run resumes after the last
@@ -26,6 +28,7 @@ def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], N
     """
     query = (
         stream.writeStream.foreachBatch(handler)
+        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
