@@ -59,14 +59,14 @@ def append_bulletins(spark: SparkSession, docs: DataFrame, localities: DataFrame
 
     Rows carry their document's identity (key, fetch instant, body hash); only
     the touched days' identities are read back to skip what is stored already.
-    The locality is part of that, so a document offered again adds the rows of
-    stations registered since.
+    Each row is looked up by itself, so a document offered again adds the rows
+    of stations registered since, and those that an interrupted write left out.
     """
-    key = ["day", "locality", "doc_id"]
+    key = ["day", "locality", "doc_id", "lead_day", "band"]
     rows = cut_lineage(bl.forecast_rows(docs, localities, with_doc_id=True))
     stored = _stored(spark, table, rows.schema)
     if stored is not None:
-        seen = on_days(stored, batch_days(rows)).select(*(F.col(c).alias(f"_{c}") for c in key)).distinct()
+        seen = on_days(stored, batch_days(rows)).select(*(F.col(c).alias(f"_{c}") for c in key))
         same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]
         rows = rows.join(seen, same, "left_anti")
     rows.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(table)

@@ -10,11 +10,12 @@ from pyspark.sql.types import StructType
 from skillcast.session import path_exists
 
 
+FILES_PER_BATCH = 1000  # a first run over a long history is worked off in parts
+
+
 def stream_files(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files landing under ``source`` (a folder or a glob) as a stream."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_BATCH)
     return reader.parquet(source)
 
 

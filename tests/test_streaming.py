@@ -11,6 +11,7 @@ from skillcast.operators.summaries import band_summary_6h
 from skillcast.sources import bulletins as bl
 from skillcast.sources import readings as rd
 from skillcast.sources import registry as rg
+from skillcast.sources.stores import append_bulletins
 from skillcast.sources.tables import read_table
 from skillcast.streaming import ingest as si
 from skillcast.streaming import summaries as ss
@@ -77,6 +78,18 @@ def test_replayed_batch_adds_nothing(spark, sf001, scratch):
     assert _rows(got) == _rows(want)
 
 
+def test_rows_left_out_by_an_interrupted_append_are_added(spark, sf001, scratch):
+    docs = read_table(spark, sf001, "bulletin_docs")
+    localities = rg.station_dimension(read_table(spark, sf001, "registry_docs")).select("locality").distinct()
+    whole = bl.forecast_rows(docs, localities, with_doc_id=True)
+    table = os.path.join(scratch, "fc")
+    # Some rows of every document are there, as if only part of the files had been moved in.
+    whole.where("band in ('00-06', '12-24')").write.partitionBy("day").parquet(table)
+    append_bulletins(spark, docs, localities, table)
+    append_bulletins(spark, docs, localities, table)
+    assert _rows(spark.read.parquet(table).select(*whole.columns)) == _rows(whole)
+
+
 def test_band_summaries_with_late_rows(spark, sf001, scratch):
     obs = read_table(spark, sf001, "observations")
     # Stored order: late rows arrive in later files.
