@@ -1,15 +1,20 @@
 """Language-model scores from an n-gram trie in compact, memory-mapped files.
 
-The trie's first level holds words, its second the words seen after each.  A
-level is an Elias-Fano list: the low bits of its keys as they are, and the high
-bits as unary counts, which also serve as pointers from a word to its followers.
-A follower is found by successor search among those of its context alone.  Its
-probability is kept as a rounded logarithm.
-
-The trie is split by a hash of the context word; each part is built in a task
-of its own from n-grams counted before the shuffle, and written to the shared
-folder.  Scoring maps the files into memory and moves no n-grams.  The
-probability of a word is interpolated (Witten-Bell) with its share of all words.
+Each level of the trie is an Elias-Fano list: the low bits of its keys as they
+are, and the high bits as unary counts, which also serve as pointers from an
+n-gram to the words seen after it.  A word is found by successor search among
+those of its context alone.  Counts are kept as rounded logarithms of one byte.
+
+The trie is split by a hash of an n-gram's first two words, so that no word,
+however common, has all its n-grams in one place.  The number of parts grows
+with the text.  Each is built in a task of its own from n-grams counted before
+the shuffle, and written to the shared folder, as are the exact counts of single
+words.  Scoring maps the parts it needs into memory and moves no n-grams.
+
+The probability of a word after a context is its share there, smoothed by its
+probability after the context without the first word as if that had been seen
+``PRIOR`` times (Dirichlet smoothing).  It is worked out from the counts when
+scoring, since the total of a one-word context is spread over the parts.
 """
 
 from __future__ import annotations
@@ -18,7 +23,6 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from io import BytesIO
 
 import numpy as np
 import pandas as pd
@@ -30,14 +34,17 @@ from pyspark.sql import functions as F
 from skillcast.llm.text import SPACE_CHARACTERS, read_documents, whole_text
 from skillcast.session import output_path
 
-CHUNK_BYTES = 1 << 23
+ORDER = 3
+PRIOR = 5.0
+CHUNK_BYTES = 1 << 22
+PART_BYTES = 1 << 25  # text for each part of the trie
 STEPS = 20  # of a rounded logarithm, for each power of ten
 
 _LOWER = np.frombuffer(bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256)), np.uint8)
 _SPACE = np.isin(np.arange(256), [ord(c) for c in SPACE_CHARACTERS])
 _VALUES = np.random.default_rng(3).integers(1, 1 << 63, 256, dtype=np.uint64)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-START, END = np.uint64(1), np.uint64(2)  # stand before and after the words of a text
+NOTHING, START, END = np.uint64(0), np.uint64(1 << 32), np.uint64(2 << 32)  # beyond, before and after the words of a text
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -45,8 +52,8 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All tokens of some texts: the number of the text, the hash of the token and of the one before it."""
+def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the text and the hash of each token: a start, the words and an end for every text."""
     offsets = np.concatenate([[0], np.cumsum(pa.compute.binary_length(texts).to_numpy(zero_copy_only=False))]).astype(np.int64)
     data = _LOWER[np.frombuffer(b"".join(t.as_buffer() for t in texts), np.uint8)]
     inside = ~_SPACE[data]
@@ -63,12 +70,10 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     hashes = _VALUES[data[at]] * np.multiply.accumulate(powers)[place]
     hashes = _mixed(np.add.reduceat(hashes, np.searchsorted(at, start))) if len(start) else np.array([], np.uint64)
     owner = np.searchsorted(offsets, start, side="right") - 1
-    ends = np.searchsorted(owner, np.arange(len(texts)), side="right")
-    owner = np.insert(owner, ends, np.arange(len(texts)))
-    hashes = np.insert(hashes, ends, END)
-    before = np.concatenate([[START], hashes[:-1]]).astype(np.uint64)
-    before[before == END] = START
-    return owner, hashes, before
+    every = np.arange(len(texts))
+    borders = np.stack([np.searchsorted(owner, every), np.searchsorted(owner, every, side="right")], 1).ravel()
+    hashes = np.insert(hashes, borders, np.tile([START, END], len(texts)))
+    return np.insert(owner, borders, np.repeat(every, 2)), hashes
 
 
 def _chunks(texts: pa.Array) -> Iterator[pa.Array]:
@@ -82,13 +87,38 @@ def _chunks(texts: pa.Array) -> Iterator[pa.Array]:
         start = stop
 
 
-def _part_of(words: np.ndarray, parts: int) -> np.ndarray:
+def _short(words: np.ndarray) -> np.ndarray:
+    """The 32 bits by which a word is known within n-grams."""
+    return (words >> np.uint64(32)).astype(np.uint32)
+
+
+def _word_part(words: np.ndarray, parts: int) -> np.ndarray:
     return ((words & np.uint64(0xFFFF)) * np.uint64(parts) >> np.uint64(16)).astype(np.int64)
 
 
-def _follower(words: np.ndarray) -> np.ndarray:
-    """The 32 bits by which a word is known among the followers of another."""
-    return (words >> np.uint64(32)).astype(np.uint32)
+def _sorted_order(columns: list[np.ndarray]) -> np.ndarray:
+    """The order of rows by 32-bit columns, the first one foremost."""
+    padded = [*columns, np.zeros_like(columns[0])] if len(columns) % 2 else columns
+    pairs = zip(padded[::2], padded[1::2], strict=True)
+    return np.lexsort([a.astype(np.uint64) << np.uint64(32) | b for a, b in pairs][::-1])
+
+
+def windows(owner: np.ndarray, words: np.ndarray, order: int, parts: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """The n-gram that begins at each token but a text's end: its part, its words, and where it begins.
+
+    Rows are sorted by part, then by words.  Past the end of a text comes nothing.
+    """
+    at = np.flatnonzero(words != END)
+    part = _mixed(words[at] * _MULTIPLIER + words[at + 1]) >> np.uint64(32)
+    part = (part * np.uint64(parts) >> np.uint64(32)).astype(np.uint32)
+    columns = [part, _short(words[at]), _short(words[at + 1])]
+    for ahead in range(2, order):
+        there = np.minimum(at + ahead, len(words) - 1)
+        same = (owner[there] == owner[at]) & (there == at + ahead)
+        columns.append(_short(np.where(same, words[there], NOTHING)))
+    by_part = _sorted_order(columns)
+    part, *grams = (c[by_part] for c in columns)
+    return part, grams, at[by_part]
 
 
 def _runs(*keys: np.ndarray) -> np.ndarray:
@@ -145,68 +175,93 @@ class Level:
 
 
 BUCKETS = 1 << 16
-ARRAYS = ("words", "words_low", "counts", "followers", "followers_low", "logs")
-
-
-def build_part(context: np.ndarray, follower: np.ndarray, n: np.ndarray) -> dict[str, np.ndarray]:
-    """The arrays of one part from counted pairs, which may repeat."""
-    order = np.lexsort((follower, context >> np.uint64(16)))
-    context, follower, n = context[order], follower[order], n[order]
-    key = context >> np.uint64(16)
-    pairs = _runs(key, follower)
-    n = np.add.reduceat(n, pairs) if len(pairs) else n
-    key, follower = key[pairs], follower[pairs]
-    words = _runs(key)
-    counts = np.add.reduceat(n, words) if len(words) else n
-    own = np.repeat(np.arange(len(words)), np.diff(words, append=len(key)))
-    kinds = np.diff(words, append=len(key))
-    share = n / (counts + kinds)[own]
-    key = key[words]
+
+
+def build_words(high: np.ndarray, low: np.ndarray, n: np.ndarray) -> dict[str, np.ndarray]:
+    """A list of words with exact counts, from counted words that may repeat."""
+    order = _sorted_order([high, low])
+    high, low, n = high[order], low[order], n[order]
+    first = _runs(high, low)
     return {
-        "words": Level.unary_counts((key >> np.uint64(32)).astype(np.int64), BUCKETS),
-        "words_low": (key & np.uint64(0xFFFFFFFF)).astype(np.uint32),
-        "counts": counts.astype(np.int64),
-        "followers": Level.unary_counts(own, len(words)),
-        "followers_low": follower,
-        "logs": np.minimum(np.rint(-np.log10(share) * STEPS), 255).astype(np.uint8),
+        "unary": Level.unary_counts(high[first].astype(np.int64), BUCKETS),
+        "low": low[first],
+        "counts": np.add.reduceat(n, first) if len(first) else n,
     }
 
 
-class Part:
+def build_grams(grams: list[np.ndarray], n: np.ndarray) -> dict[str, np.ndarray]:
+    """The levels of one part of the trie, from counted n-grams that may repeat."""
+    order = _sorted_order(grams)
+    grams, n = [g[order] for g in grams], n[order]
+    above = _runs(grams[0])
+    first = grams[0][above]
+    arrays = {
+        "unary1": Level.unary_counts((first >> np.uint32(16)).astype(np.int64), BUCKETS),
+        "low1": first & np.uint32(0xFFFF),
+    }
+    for depth in range(2, len(grams) + 1):
+        nodes = _runs(*grams[:depth])
+        parent = np.searchsorted(above, nodes, side="right") - 1
+        arrays[f"unary{depth}"] = Level.unary_counts(parent, len(above))
+        arrays[f"low{depth}"] = grams[depth - 1][nodes]
+        arrays[f"logs{depth}"] = np.minimum(np.rint(np.log10(np.add.reduceat(n, nodes)) * STEPS), 255).astype(np.uint8)
+        above = nodes
+    return arrays
+
+
+class Words:
+    """One part of the list of words."""
+
+    def __init__(self, arrays: dict[str, np.ndarray]):
+        self.level, self.counts = Level(arrays["unary"], arrays["low"]), arrays["counts"]
+
+    def count(self, words: np.ndarray) -> np.ndarray:
+        """How often each word was seen."""
+        at = self.level.find((words >> np.uint64(48)).astype(np.int64), (words >> np.uint64(16)).astype(np.uint32))
+        return np.where(at >= 0, self.counts[at], 0)
+
+
+class Grams:
     """One part of the trie."""
 
     def __init__(self, arrays: dict[str, np.ndarray]):
-        self.words = Level(arrays["words"], arrays["words_low"])
-        self.followers = Level(arrays["followers"], arrays["followers_low"])
-        self.counts, self.logs = arrays["counts"], arrays["logs"]
-
-    def find_words(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each word its number (or -1), its count and how many different words follow it."""
-        key = words >> np.uint64(16)
-        at = self.words.find((key >> np.uint64(32)).astype(np.int64), (key & np.uint64(0xFFFFFFFF)).astype(np.uint32))
-        known = at >= 0
-        counts, kinds = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
-        counts[known], kinds[known] = self.counts[at[known]], self.followers.sizes(at[known])
-        return at, counts, kinds
-
-    def shares(self, context: np.ndarray, follower: np.ndarray) -> np.ndarray:
-        """The discounted probability of followers of known contexts; 0 where unseen."""
-        at = self.followers.find(context, follower)
-        out = np.zeros(len(at))
-        out[at >= 0] = 10.0 ** (self.logs[at[at >= 0]] / -STEPS)
-        return out
+        depths = range(1, 1 + sum(name.startswith("low") for name in arrays))
+        self.levels = [Level(arrays[f"unary{d}"], arrays[f"low{d}"]) for d in depths]
+        self.logs = [arrays[f"logs{d}"] for d in depths[1:]]
+
+    def counts(self, grams: list[np.ndarray]) -> Iterator[np.ndarray]:
+        """How often the first two words of each n-gram were seen, then the first three, and so on."""
+        at = self.levels[0].find((grams[0] >> np.uint32(16)).astype(np.int64), grams[0] & np.uint32(0xFFFF))
+        for level, logs, words in zip(self.levels[1:], self.logs, grams[1:], strict=True):
+            known = np.flatnonzero(at >= 0)
+            below = np.full(len(at), -1)
+            below[known] = level.find(at[known], words[known])
+            at = below
+            yield np.where(at >= 0, 10.0 ** (logs[at] / STEPS), 0.0)
+
+
+def _write(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
+    """Write arrays as one file that can be mapped into memory."""
+    files, root = FileSystem.from_uri(folder)
+    files.create_dir(root, recursive=True)
+    row = pa.record_batch({f"{k}:{a.dtype.str}": pa.array([a.tobytes()], pa.large_binary()) for k, a in arrays.items()})
+    own = f"{root}/{name}.{uuid.uuid4().hex}"  # a repeated task never leaves half a file
+    with files.open_output_stream(own) as out, pa.ipc.new_file(out, row.schema) as writer:
+        writer.write_batch(row)
+    files.move(own, f"{root}/{name}")
 
 
 @lru_cache(maxsize=4096)
-def _open(folder: str, part: int) -> Part | None:
-    """A part's files, mapped into memory where the shared folder is mounted, else read."""
+def _open(folder: str, part: int) -> Words | Grams:
+    """A part's file, mapped into memory where the shared folder is mounted, else read."""
     files, root = FileSystem.from_uri(folder)
     path = f"{root}/{part}"
-    if isinstance(files, LocalFileSystem):
-        load = lambda name: np.load(f"{path}.{name}.npy", mmap_mode="r")
-    else:
-        load = lambda name: np.load(BytesIO(files.open_input_file(f"{path}.{name}.npy").read()))
-    return Part({name: load(name) for name in ARRAYS})
+    source = pa.memory_map(path) if isinstance(files, LocalFileSystem) else pa.BufferReader(files.open_input_file(path).read())
+    row, arrays = pa.ipc.open_file(source).get_batch(0), {}
+    for column in row.schema.names:
+        name, kind = column.split(":")
+        arrays[name] = np.frombuffer(row[column][0].as_buffer(), kind)
+    return Words(arrays) if part < 0 else Grams(arrays)
 
 
 @dataclass(frozen=True)
@@ -214,11 +269,11 @@ class Model:
     """Where a trie lies, and the sums over all of it."""
 
     folder: str
-    parts: tuple[int, ...]  # those that have words
+    order: int
+    parts: frozenset[int]  # those that exist; lists of words have negative numbers
     of: int
     tokens: int
     distinct: int
-    texts: int
 
     @property
     def whole(self) -> float:
@@ -226,102 +281,113 @@ class Model:
         return self.tokens + 0.5 * (self.distinct + 1)
 
 
-def _pairs(parts: int):
-    """Rows of counted pairs for each part, packed."""
+def _packed_rows(part: np.ndarray, columns: list[np.ndarray], n: np.ndarray, width: int) -> Iterator[list]:
+    """One row for each run of equal parts: the part, its columns and its counts as bytes."""
+    cuts = _runs(part)
+    for a, b in zip(cuts, np.append(cuts[1:], len(part)), strict=True):
+        packed = [c[a:b].tobytes() for c in columns]
+        yield [int(part[a]), n[a:b].astype(np.uint32).tobytes(), *packed, *[b""] * (width - len(packed))]
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, word, before = tokens(batch["text"])
-            low, part = _follower(word), _part_of(before, parts)
-            order = np.lexsort((low, before, part))
-            part, before, low = part[order], before[order], low[order]
-            first = _runs(before, low)
-            n = np.diff(first, append=len(low)).astype(np.uint32)
-            part, before, low = part[first], before[first], low[first]
-            cuts = _runs(part)
-            columns: list[list] = [[], [], [], [], []]
-            for a, b in zip(cuts, np.append(cuts[1:], len(part)), strict=True):
-                words = _runs(before[a:b])
-                packed = (before[a:b][words], np.diff(words, append=b - a).astype(np.uint32), low[a:b], n[a:b])
-                for column, value in zip(columns, [int(part[a]), *(x.tobytes() for x in packed)], strict=True):
-                    column.append(value)
-            types = [pa.int64(), *[pa.binary()] * 4]
-            arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
-            yield pa.RecordBatch.from_arrays(arrays, ["part", "contexts", "sizes", "followers", "counts"])
-
-    return lambda batches: rows(
-        pa.RecordBatch.from_arrays([c], ["text"]) for b in batches for c in _chunks(b["text"])
-    )
 
+def _counted(order: int, parts: int):
+    """Counted words and n-grams of some texts, packed for each part."""
+    names = ["part", "counts", *(f"word{d}" for d in range(order))]
+    kinds = [pa.int64(), *[pa.binary()] * (order + 1)]
 
-def _write_part(folder: str):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (c for b in batches for c in _chunks(b["text"])):
+            owner, words = tokens(texts)
+            part, grams, _ = windows(owner, words, order, parts)
+            first = _runs(part, *grams)
+            n = np.diff(first, append=len(part))
+            out = list(_packed_rows(part[first], [g[first] for g in grams], n, order))
+            seen, n = np.unique(words[words != START], return_counts=True)
+            part = _word_part(seen, parts)
+            by_part = np.argsort(part, kind="stable")
+            seen = seen[by_part]
+            keys = [(seen >> np.uint64(48)).astype(np.uint32), (seen >> np.uint64(16)).astype(np.uint32)]
+            out += _packed_rows(-1 - part[by_part], keys, n[by_part], order)
+            arrays = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)]
+            yield pa.RecordBatch.from_arrays(arrays, names)
+
+    return rows, ", ".join(f"{n} {'long' if n == 'part' else 'binary'}" for n in names)
+
+
+def _write_part(folder: str, order: int):
     def write(group: pd.DataFrame) -> pd.DataFrame:
-        joined = lambda name, kind: np.frombuffer(b"".join(group[name]), kind)
-        context = np.repeat(joined("contexts", np.uint64), joined("sizes", np.uint32))
-        arrays = build_part(context, joined("followers", np.uint32), joined("counts", np.uint32).astype(np.int64))
-        part, (files, root) = int(group["part"].iloc[0]), FileSystem.from_uri(folder)
-        files.create_dir(root, recursive=True)
-        for name, values in arrays.items():
-            data = BytesIO()
-            np.save(data, values)
-            own = f"{root}/{part}.{name}.{uuid.uuid4().hex}"  # a repeated task never leaves half a file
-            with files.open_output_stream(own) as out:
-                out.write(data.getbuffer())
-            files.move(own, f"{root}/{part}.{name}.npy")
-        starts = int(arrays["counts"][Part(arrays).find_words(np.array([START]))[0][0]]) if (context == START).any() else 0
-        sums = {"part": part, "words": len(arrays["counts"]), "tokens": int(arrays["counts"].sum()), "texts": starts}
-        return pd.DataFrame([sums])
+        joined = lambda name: np.frombuffer(b"".join(group[name]), np.uint32)
+        part, n = int(group["part"].iloc[0]), joined("counts").astype(np.int64)
+        if part < 0:
+            arrays = build_words(joined("word0"), joined("word1"), n)
+            sums = {"words": len(arrays["counts"]), "tokens": int(n.sum())}
+        else:
+            arrays, sums = build_grams([joined(f"word{d}") for d in range(order)], n), {"words": 0, "tokens": 0}
+        _write(folder, str(part), arrays)
+        return pd.DataFrame([{"part": part, **sums}])
 
     return write
 
 
-def fit(docs: DataFrame) -> Model:
-    """Count the word pairs of all texts and write the trie to the shared folder."""
-    spark = docs.sparkSession
-    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    folder = output_path(spark, "ngrams", uuid.uuid4().hex)
+def fit(docs: DataFrame, order: int = ORDER, part_bytes: int = PART_BYTES) -> Model:
+    """Count the n-grams of all texts, of up to ``order`` words (two at least), and write the trie to the shared folder."""
+    if order < 2:
+        raise ValueError("the order of a model is two words at least")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 1 + size // part_bytes
+    folder = output_path(docs.sparkSession, "ngrams", uuid.uuid4().hex)
     folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
-    packed = docs.select(whole_text().alias("text")).mapInArrow(
-        _pairs(parts), "part long, contexts binary, sizes binary, followers binary, counts binary"
-    )
-    built = packed.groupBy("part").applyInPandas(_write_part(folder), "part long, words long, tokens long, texts long")
+    packed = docs.select(whole_text().alias("text")).mapInArrow(*_counted(order, parts))
+    built = packed.groupBy("part").applyInPandas(_write_part(folder, order), "part long, words long, tokens long")
     rows = built.collect()  # one for each part
-    texts = sum(r.texts for r in rows)
-    # Each text's start stands in for its end, which follows words but precedes none.
-    return Model(folder, tuple(sorted(r.part for r in rows)), parts, sum(r.tokens for r in rows), sum(r.words for r in rows), texts)
+    return Model(folder, order, frozenset(r.part for r in rows), parts, sum(r.tokens for r in rows), sum(r.words for r in rows))
+
+
+def _word_counts(words: np.ndarray, model: Model) -> np.ndarray:
+    part, counts = -1 - _word_part(words, model.of), np.zeros(len(words), np.int64)
+    for p in model.parts.intersection(np.unique(part).tolist()):
+        own = np.flatnonzero(part == p)
+        counts[own] = _open(model.folder, p).count(words[own])
+    return counts
+
+
+def _gram_counts(owner: np.ndarray, words: np.ndarray, model: Model) -> np.ndarray:
+    """For each token and length from two words on, how often the n-gram that begins there was seen."""
+    part, grams, at = windows(owner, words, model.order, model.of)
+    first = _runs(part, *grams)
+    found = np.zeros((model.order - 1, len(first)), np.float32)
+    of_first, distinct = part[first], [g[first] for g in grams]
+    for p in model.parts.intersection(np.unique(of_first).tolist()):
+        own = slice(*np.searchsorted(of_first, [p, p + 1]))
+        for length, counts in enumerate(_open(model.folder, p).counts([g[own] for g in distinct])):
+            found[length, own] = counts
+    out = np.zeros((model.order - 1, len(words)), np.float32)
+    out[:, at] = np.repeat(found, np.diff(first, append=len(part)), axis=1)
+    return out
 
 
 def score_texts(texts: pa.Array, model: Model) -> dict[str, np.ndarray]:
     """Token counts and log10 probabilities of some texts."""
-    owner, word, before = tokens(texts)
-    words, which = np.unique(np.append(word, START), return_inverse=True)
-    at, counts, kinds = (np.full(len(words), fill, np.int64) for fill in (-1, 0, 0))
-    part = _part_of(words, model.of)
-    context = np.searchsorted(words, before)
-    which = which[:-1]
-    pairs, pair = np.unique(context * len(words) + which, return_inverse=True)
-    context, follower = np.divmod(pairs, len(words))
-    share = np.zeros(len(pairs))
-    by_part = np.argsort(part[context], kind="stable")
-    bounds = np.searchsorted(part[context][by_part], np.arange(model.of + 1))
-    for p in model.parts:
-        of_part, own = _open(model.folder, p), np.flatnonzero(part == p)
-        at[own], counts[own], kinds[own] = of_part.find_words(words[own])
-        own = by_part[bounds[p] : bounds[p + 1]]
-        own = own[at[context[own]] >= 0]
-        share[own] = of_part.shares(at[context[own]], _follower(words[follower[own]]))
-    seen = counts.copy()
-    seen[words == END] = model.texts
+    owner, words = tokens(texts)
+    distinct, which = np.unique(words, return_inverse=True)
+    distinct[distinct == START] = END  # as many texts start as end
+    seen = _word_counts(distinct, model)[which].astype(np.float64)
+    grams = _gram_counts(owner, words, model)
     alone = (seen + 0.5) / model.whole
-    # Unseen contexts leave everything to the word's own share.
-    rest = np.where(counts > 0, kinds / np.maximum(counts + kinds, 1), 1.0)
-    log = np.log10(share + rest[context] * alone[follower])
+    chance = alone.copy()
+    for length in range(1, model.order):  # of the context
+        whole = seen if length == 1 else grams[length - 2]
+        here = np.flatnonzero(owner[length:] == owner[:-length])  # where n-grams begin
+        context = whole[here].astype(np.float64)
+        share = np.minimum(grams[length - 1][here], context)  # rounding never lifts a part over the whole
+        chance[here + length] = (share + PRIOR * chance[here + length]) / (context + PRIOR)
+    real = words != START
+    owner, seen = owner[real], seen[real]
     total = lambda values: np.bincount(owner, values, len(texts))
     return {
         "n_tokens": np.bincount(owner, minlength=len(texts)),
-        "n_known": total(seen[which] > 0).astype(np.int64),
-        "base_score": total(np.log10(alone)[which]),
-        "score": total(log[pair]),
+        "n_known": total(seen > 0).astype(np.int64),
+        "base_score": total(np.log10(alone[real])),
+        "score": total(np.log10(chance[real])),
     }
 
 

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from skillcast.llm import ngram_trie
 
@@ -25,36 +26,38 @@ def test_levels_find_every_key():
     assert (level.find(bucket, low ^ np.uint32(1)) == -1).mean() > 0.99
 
 
-def test_scores_match_brute_force(documents):
+@pytest.mark.parametrize(("order", "part_bytes"), [(2, 1 << 25), (3, 2000), (5, 500)])
+def test_scores_match_brute_force(documents, order, part_bytes):
     pick = random.Random(4)
-    words = [f"Wörd{i}" for i in range(40)] + ["a", "A", "b"]
+    words = [f"Wörd{i}" for i in range(12)] + ["a", "A", "b"]
     texts = [" \t".join(pick.choices(words, k=pick.randrange(60))) for _ in range(200)]
     texts += [None, "", "  ", "x" * 5000, "new words only", texts[0]]
     docs = documents(texts)
-    learned = docs.filter("doc_id < 150")
-    model = ngram_trie.fit(learned)
+    model = ngram_trie.fit(docs.filter("doc_id < 150"), order, part_bytes)
     rows = ngram_trie.with_scores(docs, model).orderBy("doc_id").collect()
-    counts, pairs = Counter(), Counter()
+    counts, after, contexts = Counter(), Counter(), Counter()
     for text in texts[:150]:
-        found = split(text)
-        counts.update(found)
-        pairs.update(zip(["<s>", *found[:-1]], found, strict=True))
-    contexts, kinds = Counter(), Counter()
-    for (a, _), n in pairs.items():
-        contexts[a] += n
-        kinds[a] += 1
+        found = ["<s>", *split(text)]
+        counts.update(found[1:])
+        for i in range(1, len(found)):
+            for length in range(1, min(order - 1, i) + 1):
+                after[tuple(found[i - length : i + 1])] += 1
+                contexts[tuple(found[i - length : i])] += 1
     total, distinct = sum(counts.values()), len(counts)
     assert (model.tokens, model.distinct) == (total, distinct)
     for row, text in zip(rows, texts, strict=True):
-        found = split(text)
-        alone = [(counts[w] + 0.5) / (total + 0.5 * (distinct + 1)) for w in found]
-        assert (row.n_tokens, row.n_known) == (len(found), sum(counts[w] > 0 for w in found))
+        found = ["<s>", *split(text)]
+        alone = [(counts[w] + 0.5) / (total + 0.5 * (distinct + 1)) for w in found[1:]]
+        assert (row.n_tokens, row.n_known) == (len(alone), sum(counts[w] > 0 for w in found[1:]))
         assert math.isclose(row.base_score, sum(map(math.log10, alone)), rel_tol=1e-9)
         score = 0.0
-        for a, w, p in zip(["<s>", *found[:-1]], found, alone, strict=True):
-            n, k = contexts[a], kinds[a]
-            score += math.log10((pairs[a, w] + k * p) / (n + k) if n else p)
-        assert abs(row.score - score) <= 0.03 * len(found)
+        for i, p in enumerate(alone, 1):
+            for length in range(1, min(order - 1, i) + 1):
+                seen, whole = after[tuple(found[i - length : i + 1])], contexts[tuple(found[i - length : i])]
+                p = (seen + ngram_trie.PRIOR * p) / (whole + ngram_trie.PRIOR)
+            score += math.log10(p)
+        # Counts are rounded to a twentieth of a power of ten.
+        assert abs(row.score - score) <= 0.05 * len(alone)
 
 
 def test_nothing_to_learn_from(documents):
