@@ -1,11 +1,12 @@
 """Mixing sources to target weights.
 
 The words of each source, in document order, are packed into blocks as long as a
-training sequence, or shorter ones where a source is small.  The mixture is a row of output shards with equally many slots.  Each
-shard draws how many of its slots go to each source; the draws of all shards
+training sequence.  The mixture is a row of output shards with equally many
+slots, dealt to the sources as by a draw without replacement, so that all shards
 together meet the sources' quotas exactly.  A source's slots walk through a
 pseudorandom permutation of its block numbers, a new one for each pass, so all
-blocks are taken once before any is taken again.  Blocks are joined by number.
+blocks are taken once before any is taken again.  The last block taken is cut to
+the words still due.  Blocks are joined by number.
 
 One row per source is held by the driver, since weights are set per source.
 """
@@ -23,13 +24,10 @@ from skillcast.llm.text import DOCUMENT_COLUMNS, WORD_ENDS, let, read_documents,
 from skillcast.session import cut_lineage
 
 BLOCK_WORDS = 1536  # a training sequence of 2,048 tokens holds about as many
-FEWEST_BLOCKS = 200  # of a source, so that its share is met to within a percent
-SHORTEST_BLOCK = 32
 SHARD_SLOTS = 1 << 11
 MOST_TIMES = 3
 WEIGHTS = (1, 2, 3)
 SEED = 11
-_LARGEST_DRAW = 10**9 - 1  # numpy's bound
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_TIMES) -> DataFrame:
@@ -59,37 +57,6 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
     return shared.withColumn("target", target).select("source", "source_no", "source_size", "target")
 
 
-def block_lengths(targets: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
-    """Adds ``length``, the words in a block of each source: ``block``, or fewer in small sources."""
-    enough = F.greatest(F.floor(F.col("source_size") / FEWEST_BLOCKS), F.lit(SHORTEST_BLOCK))
-    return targets.withColumn("length", F.least(F.lit(block), enough).cast("long"))
-
-
-def shard_draw(quotas: np.ndarray, shard: int, shards: int, slots: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """How many slots a shard gives each source, and how many earlier shards gave.
-
-    The quotas are dealt to two halves of the shards, then to halves of those,
-    each time by a draw without replacement.  Every shard so finds its own part
-    alone.  Parts beyond what can be drawn are halved in proportion.
-    """
-    left, earlier = quotas.astype(np.int64), np.zeros(len(quotas), np.int64)
-    low, high = 0, shards
-    while high - low > 1:
-        middle = (low + high) // 2
-        total, wanted = int(left.sum()), (middle - low) * slots
-        if total <= _LARGEST_DRAW:
-            half = np.random.default_rng([seed, low, high]).multivariate_hypergeometric(left, wanted)
-        else:
-            bounds = [c * wanted // total for c in [0, *map(int, np.cumsum(left))]]
-            half = np.minimum(np.diff(bounds), left)
-            half[np.argmax(left - half)] += wanted - half.sum()
-        if shard < middle:
-            left, high = half, middle
-        else:
-            left, earlier, low = left - half, earlier + half, middle
-    return left, earlier
-
-
 def permuted(n: np.ndarray, size: int, key: int) -> np.ndarray:
     """Where a pseudorandom permutation of ``range(size)`` sends each number.
 
@@ -112,26 +79,53 @@ def permuted(n: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def block_uses(spark: SparkSession, targets: DataFrame, seed: int = SEED) -> DataFrame:
-    """The blocks that each shard takes: ``shard``, ``source_no``, ``block`` and ``uses``."""
-    rows = targets.orderBy("source_no").collect()  # one per source
-    blocks = [-(-r.source_size // r.length) for r in rows]
-    quotas = np.array([min(round(r.target / r.length), MOST_TIMES * b) for r, b in zip(rows, blocks, strict=True)], np.int64)
-    shards = max(1, -(-int(quotas.sum()) // SHARD_SLOTS))
+def shard_slots(quotas: np.ndarray, shard: int, slots: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The source of each slot of a shard, and the slot's number among those of its source.
+
+    A permutation of all slots deals them out, so every shard finds its own part alone.
+    """
+    ends = np.cumsum(quotas)
+    total = int(ends[-1])
+    at = permuted(np.arange(shard * slots, min(total, (shard + 1) * slots)), total, seed)
+    source = np.searchsorted(ends, at, side="right")
+    return source, at - (ends - quotas)[source]
+
+
+def source_blocks(slots: np.ndarray, size: int, due: int, block: int, key: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pass, the block and how many words of it each slot of a source takes.
+
+    ``size`` words make up the source, and ``due`` are to be taken.  The block
+    at its end, which may be short, comes last in each pass.
+    """
+    passes, at = np.divmod(slots, -(-size // block))
+    number = at.copy()
+    for p in np.unique(passes):
+        own = (passes == p) & (at < size // block)
+        number[own] = permuted(at[own], size // block, key + int(p))
+    left = due - passes * size - at * block
+    return passes, number, np.minimum(left, block)
+
+
+def block_uses(spark: SparkSession, targets: DataFrame, block: int = BLOCK_WORDS, seed: int = SEED) -> DataFrame:
+    """The blocks that each shard takes: ``shard``, ``source_no``, ``pass``, ``block`` and ``words`` from its start."""
+    rows = targets.filter("source_size > 0").orderBy("source_no").collect()  # one per source
+    due = [min(round(r.target), MOST_TIMES * r.source_size) for r in rows]
+    whole = [divmod(d, r.source_size) for d, r in zip(due, rows, strict=True)]
+    quotas = np.array([p * -(-r.source_size // block) + -(-rest // block) for (p, rest), r in zip(whole, rows, strict=True)], np.int64)
+    shards = -(-int(quotas.sum()) // SHARD_SLOTS)
 
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for shard in batch["id"]:
-                counts, earlier = shard_draw(quotas, shard, shards, SHARD_SLOTS, seed)
-                for source in np.flatnonzero(counts):
-                    slots = np.arange(earlier[source], earlier[source] + counts[source])
-                    passes, at = np.divmod(slots, blocks[source])
-                    for p in np.unique(passes):
-                        taken = permuted(at[passes == p], blocks[source], seed + 1_000_003 * int(source) + int(p))
-                        yield pd.DataFrame({"shard": shard, "source_no": source, "block": taken, "uses": 1})
-
-    return spark.range(0, shards, 1, min(shards, 10_000)).mapInPandas(
-        draw, "shard long, source_no int, block long, uses long"
+        for shard in (s for batch in batches for s in batch["id"]):
+            sources, slots = shard_slots(quotas, shard, SHARD_SLOTS, seed)
+            for s in np.unique(sources):
+                key = seed + 1_000_003 * (rows[s].source_no + 1)
+                passes, number, taken = source_blocks(slots[sources == s], rows[s].source_size, due[s], block, key)
+                yield pd.DataFrame(
+                    {"shard": shard, "source_no": rows[s].source_no, "pass": passes, "block": number, "words": taken}
+                )
+
+    return spark.range(0, shards, 1, max(1, min(shards, 10_000))).mapInPandas(
+        draw, "shard long, source_no int, pass int, block long, words long"
     )
 
 
@@ -141,7 +135,7 @@ def _placed(docs: DataFrame, targets: DataFrame) -> DataFrame:
     Words are summed up within parts of a source first, so none is ever counted in one task.
     """
     parts = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    named = targets.select(F.col("source").alias("_source"), "source_no", "source_size", "target", "length")
+    named = targets.select(F.col("source").alias("_source"), "source_no", "source_size", "target")
     docs = docs.join(named, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     docs = docs.withColumn("_part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int"))
     in_source = Window.partitionBy("source_no").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -156,21 +150,18 @@ def _placed(docs: DataFrame, targets: DataFrame) -> DataFrame:
     return placed.withColumn("start", F.col("_offset") + F.col("_before")).drop("_offset", "_before", "_part")
 
 
-def _pieces(placed: DataFrame, uses: DataFrame) -> DataFrame:
-    """The parts of documents that lie in taken blocks: ``low`` and ``high`` words, and ``uses``."""
-    used = uses.groupBy("source_no", "block").agg(F.sum("uses").alias("uses"))
-    length = F.col("length")
+def _pieces(placed: DataFrame, uses: DataFrame, length: int) -> DataFrame:
+    """The parts of documents that lie in taken blocks: ``low`` and ``high`` words, for each ``pass``."""
     first, last = F.floor(F.col("start") / length), F.floor((F.col("start") + F.col("size") - 1) / length)
-    spread = placed.filter("size > 0").select(
-        "source_no", "start", "size", "length", F.explode(F.sequence(first, last)).alias("block")
-    )
+    spread = placed.filter("size > 0").select("source_no", "start", "size", F.explode(F.sequence(first, last)).alias("block"))
     begin = F.col("block") * length - F.col("start")
     # Uses grow with the corpus, which the planner can't tell from the few shards they are drawn for.
-    return spread.join(used.hint("merge"), ["source_no", "block"]).select(
-        "source_no", "start", "uses",
+    pieces = spread.join(uses.hint("merge"), ["source_no", "block"]).select(
+        "source_no", "start", "pass",
         F.greatest(begin, F.lit(0)).alias("low"),
-        F.least(begin + length, F.col("size")).alias("high"),
+        F.least(begin + F.col("words"), F.col("size")).alias("high"),
     )
+    return pieces.filter("low < high")
 
 
 def _sized(docs: DataFrame, *columns: str) -> DataFrame:
@@ -185,12 +176,12 @@ def words_taken(docs: DataFrame, block: int = BLOCK_WORDS, seed: int = SEED) ->
     and ``taken``.  Missing texts have no words.
     """
     sized = cut_lineage(_sized(docs))
-    targets = block_lengths(source_targets(sized), block)
+    targets = source_targets(sized)
     placed = _placed(sized, targets)
     taken = (
-        _pieces(placed, block_uses(docs.sparkSession, targets, seed))
+        _pieces(placed, block_uses(docs.sparkSession, targets, block, seed), block)
         .groupBy("source_no", "start")
-        .agg(F.sum(F.col("uses") * (F.col("high") - F.col("low"))).alias("taken"))
+        .agg(F.sum(F.col("high") - F.col("low")).alias("taken"))
     )
     # Documents without words share a start with the next; they take nothing.
     found = placed.join(taken.hint("merge"), ["source_no", "start"], "left")
@@ -227,12 +218,11 @@ def mixed(docs: DataFrame, block: int = BLOCK_WORDS, seed: int = SEED) -> DataFr
     its text.  Documents of which nothing is taken have no row.
     """
     sized = cut_lineage(_sized(docs))
-    targets = block_lengths(source_targets(sized), block)
+    targets = source_targets(sized)
     placed = _placed(sized, targets)
-    pieces = _pieces(placed, block_uses(docs.sparkSession, targets, seed))
+    pieces = _pieces(placed, block_uses(docs.sparkSession, targets, block, seed), block)
     passes = (
-        pieces.withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("uses"))))
-        .groupBy("source_no", "start", "pass")
+        pieces.groupBy("source_no", "start", "pass")
         .agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("pieces"))  # of one document
     )
     chosen = placed.filter("size > 0").join(passes.hint("merge"), ["source_no", "start"]).select(

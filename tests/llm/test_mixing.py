@@ -27,17 +27,37 @@ def test_targets(spark, sizes):
     assert {r.source: pytest.approx(r.target) for r in rows} == targets_by_hand(sizes)
 
 
-def test_draws_meet_quotas_and_permutations_are_whole():
+def test_slots_meet_quotas_and_permutations_are_whole():
     quotas = np.array([500, 3, 0, 1234])
-    parts = [mixing.shard_draw(quotas, k, 28, 64, 5) for k in range(28)]
-    assert sum(counts for counts, _ in parts).tolist() == quotas.tolist()
-    assert all(counts.sum() == 64 for counts, _ in parts[:-1])
-    for k in range(1, 28):
-        assert (parts[k][1] == parts[k - 1][0] + parts[k - 1][1]).all()
+    parts = [mixing.shard_slots(quotas, k, 64, 5) for k in range(28)]
+    assert [len(p[0]) for p in parts] == [64] * 27 + [9]
+    slots = sorted(pair for p in parts for pair in zip(*map(np.ndarray.tolist, p), strict=True))
+    assert slots == [(s, i) for s, n in enumerate(quotas) for i in range(n)]
+    first = np.bincount(np.concatenate([p[0] for p in parts[:14]]), minlength=4)
+    assert abs(first[0] - 258) < 60  # about as many in one half as in the other
     for size in (1, 2, 3, 100, 1025):
         assert sorted(mixing.permuted(np.arange(size), size, 9)) == list(range(size))
 
 
+def test_slots_beyond_all_one_draw_could_hold():
+    quotas = np.array([6 * 10**11, 3 * 10**11, 10**11])
+    source, slot = mixing.shard_slots(quotas, 123_456_789, 2048, 5)
+    assert len(source) == 2048 and (slot < quotas[source]).all() and (slot >= 0).all()
+    assert abs((source == 0).mean() - 0.6) < 0.05
+
+
+@pytest.mark.parametrize(("size", "due"), [(10, 25), (10, 30), (3, 2), (8, 8), (9, 4), (8, 23), (1, 3)])
+def test_slots_of_a_source_take_the_words_due(size, due):
+    passes, rest = divmod(due, size)
+    slots = np.arange(passes * -(-size // 4) + -(-rest // 4))
+    taken = {}
+    for p, block, words in zip(*mixing.source_blocks(slots, size, due, 4, 1), strict=True):
+        for word in range(block * 4, min(block * 4 + words, size)):
+            assert (p, word) not in taken
+            taken[p, word] = True
+    assert len(taken) == due
+
+
 def test_words_taken_follow_targets(documents):
     texts = [(i, " ".join(["w"] * (i % 90)), "abc"[i % 3] if i % 7 else None) for i in range(600)]
     texts += [(None, None, "a"), (5, "w w", "b"), (5, "w w", "b"), (6, "", None)]
@@ -48,7 +68,7 @@ def test_words_taken_follow_targets(documents):
     assert all(r.taken <= 3 * r.size for r in rows)
     for target, size in {(r.target, r.source_size) for r in rows}:
         taken = sum(r.taken for r in rows if r.source_size == size)
-        assert abs(taken - target) <= 0.02 * target + 8
+        assert abs(taken - target) <= 0.5
     assert sorted(map(str, rows)) == sorted(map(str, mixing.words_taken(docs, block=4).collect()))
     mixed = mixing.mixed(docs, block=4).collect()
     assert sum(len(r.text.split()) for r in mixed) == sum(r.taken for r in rows)
@@ -64,8 +84,3 @@ def test_parts_are_cut_from_the_text_as_it_stands(documents):
     taken = {r.doc_id: r.taken for r in mixing.words_taken(docs, block=4).collect()}
     for i, n in taken.items():
         assert sum(len(r.text.split()) for r in rows if r.doc_id == i) == n
-
-
-def test_blocks_hold_a_training_sequence_unless_sources_are_small(spark):
-    sizes = spark.createDataFrame([("a", 10**7), ("b", 100_000), ("c", 9)], "source string, source_size long")
-    assert [r.length for r in mixing.block_lengths(sizes).orderBy("source").collect()] == [1536, 500, 32]
