@@ -37,7 +37,7 @@ from skillcast.session import output_path
 ORDER = 3
 PRIOR = 5.0
 CHUNK_BYTES = 1 << 22
-PART_BYTES = 1 << 25  # text for each part of the trie
+PART_BYTES = 1 << 23  # text for each part of the trie
 STEPS = 20  # of a rounded logarithm, for each power of ten
 
 _LOWER = np.frombuffer(bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256)), np.uint8)
@@ -244,7 +244,8 @@ def _write(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
     """Write arrays as one file that can be mapped into memory."""
     files, root = FileSystem.from_uri(folder)
     files.create_dir(root, recursive=True)
-    row = pa.record_batch({f"{k}:{a.dtype.str}": pa.array([a.tobytes()], pa.large_binary()) for k, a in arrays.items()})
+    whole = lambda a: pa.Array.from_buffers(pa.large_binary(), 1, [None, pa.py_buffer(np.array([0, a.nbytes])), pa.py_buffer(a)])
+    row = pa.record_batch({f"{k}:{a.dtype.str}": whole(a) for k, a in arrays.items()})
     own = f"{root}/{name}.{uuid.uuid4().hex}"  # a repeated task never leaves half a file
     with files.open_output_stream(own) as out, pa.ipc.new_file(out, row.schema) as writer:
         writer.write_batch(row)
@@ -252,11 +253,16 @@ def _write(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
 
 
 @lru_cache(maxsize=4096)
+def _read(folder: str, part: int) -> pa.Buffer:
+    files, root = FileSystem.from_uri(folder)
+    return pa.py_buffer(files.open_input_file(f"{root}/{part}").read())
+
+
 def _open(folder: str, part: int) -> Words | Grams:
-    """A part's file, mapped into memory where the shared folder is mounted, else read."""
+    """A part's file, mapped into memory for as long as it is used; where the shared folder isn't mounted, read once."""
     files, root = FileSystem.from_uri(folder)
-    path = f"{root}/{part}"
-    source = pa.memory_map(path) if isinstance(files, LocalFileSystem) else pa.BufferReader(files.open_input_file(path).read())
+    mounted = isinstance(files, LocalFileSystem)
+    source = pa.memory_map(f"{root}/{part}") if mounted else pa.BufferReader(_read(folder, part))
     row, arrays = pa.ipc.open_file(source).get_batch(0), {}
     for column in row.schema.names:
         name, kind = column.split(":")
@@ -323,6 +329,7 @@ def _write_part(folder: str, order: int):
         else:
             arrays, sums = build_grams([joined(f"word{d}") for d in range(order)], n), {"words": 0, "tokens": 0}
         _write(folder, str(part), arrays)
+        pa.default_memory_pool().release_unused()  # the worker goes on to score texts
         return pd.DataFrame([{"part": part, **sums}])
 
     return write
