@@ -151,3 +151,21 @@ def test_batch_ingest_reruns_change_nothing(spark, sf001):
     fc1 = _rows(ingest.forecast_ingest(spark, sf001))
     fc2 = _rows(ingest.forecast_ingest(spark, sf001))
     assert fc1 == fc2 == _rows(bl.forecast_rows(read_table(spark, sf001, "bulletin_docs"), stations))
+
+
+def test_a_stations_day_stays_together(spark):
+    # Readings made up for the test.
+    slots = spark.range(4 * 96).selectExpr(
+        "concat('s', id % 4) AS station_code", "'alpha' AS locality", "DATE'2021-05-08' AS day",
+        "TIMESTAMP_NTZ'2021-05-08 00:00:00' + make_dt_interval(0, 0, 15 * int(id div 4)) AS ts",
+        "1.0D AS temp_c", "0.0D AS rain_mm", "1.0D AS wind_ms", "9.0D AS wind_deg", "TIMESTAMP_NTZ'2021-05-09 00:00:00' AS loaded_at",
+    )
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        kept = current_observations(slots).select("station_code", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert len(kept) == 4 * 96
+    assert len({tuple(r) for r in kept}) == 4
