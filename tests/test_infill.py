@@ -46,3 +46,9 @@ def test_no_temperatures(spark):
     none = spark.createDataFrame([reading("a", 0, 0, None)], OBSERVATIONS)
     assert {r.temp_c for r in infill.filled_grid(infill.temperature_grid(none)).collect()} == {None}
     assert infill.filled_grid(infill.temperature_grid(none.limit(0))).count() == 0
+
+
+def test_one_row_a_day(spark):
+    # The joins of the fit move the grid's rows, so there must be few of them.
+    grid = infill.temperature_grid(spark.createDataFrame([reading("a", 0, 3, 5.0), reading("a", 1, 0, 6.0)], OBSERVATIONS))
+    assert sorted(((r.day, len(r.temps), r.temps[3]) for r in grid.collect()), key=lambda r: r[0]) == [(DAY, 96, 5.0), (DAY + dt.timedelta(1), 96, None)]
