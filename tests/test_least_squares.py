@@ -127,3 +127,10 @@ def test_no_rows(rows):
     assert md.backtest_by_month("rain_model_fit", none.withColumn("month", F.trunc("day", "month"))).count() == 0
     assert {(r.test_rows, r.rmse) for r in md.input_value("rain_model_fit", none).collect()} == {(0, None)}
     assert md.models_by("locality", "rain_model_fit", none).count() == 0
+
+
+def test_rows_of_a_key_side_by_side(spark):
+    rows = spark.range(6000).selectExpr("id % 60 AS place", "id AS x").repartition(16)
+    seen = ls.side_by_side(rows, "place").rdd.glom().map(lambda part: [r.place for r in part]).collect()
+    runs = sum(a != b for part in seen for a, b in zip([None, *part], part))
+    assert sum(map(len, seen)) == 6000 and runs <= 60 * ls.PARTS
