@@ -17,7 +17,6 @@ from skillcast.operators.observations import OBSERVATION_COLUMNS, current_observ
 from skillcast.operators.reports import distribution_rows, grade_counts, rollup_counts
 from skillcast.operators.scoring import grade_pairs, match_pairs
 from skillcast.operators.summaries import SUMMARY_COLUMNS, band_summaries
-from skillcast.session import cut_lineage
 from skillcast.sources.partitions import Days, batch_days, on_days
 from skillcast.sources.tables import FORECAST_COLUMNS, FORECASTS, OBSERVATIONS
 from skillcast.streaming.common import replace_partitions, run_until_caught_up, stored_or_none, stream_files
@@ -27,6 +26,17 @@ def _touched(stored: DataFrame | None, days: Days) -> DataFrame | None:
     return None if stored is None else on_days(stored, days)
 
 
+def _replaced(spark: SparkSession, merged: DataFrame, table: str, days: Days) -> DataFrame:
+    """Replace the days of ``table`` by ``merged`` rows; returns them as stored.
+
+    ``merged`` may read the days it replaces: new files take the place of old
+    ones only when all are written.
+    """
+    replace_partitions(merged, table, ["day"])
+    stored = _touched(stored_or_none(spark, table, merged.schema), days)
+    return merged if stored is None else stored
+
+
 def merge_observation_days(spark: SparkSession, batch: DataFrame, current_table: str) -> tuple[DataFrame, Days]:
     """Merge batch rows into the current-observation table.
 
@@ -36,9 +46,7 @@ def merge_observation_days(spark: SparkSession, batch: DataFrame, current_table:
     days = batch_days(rows)
     old = _touched(stored_or_none(spark, current_table, rows.schema), days)
     union = rows if old is None else old.select(*OBSERVATION_COLUMNS).unionByName(rows)
-    merged = cut_lineage(current_observations(union))
-    replace_partitions(merged, current_table, ["day"])
-    return merged, days
+    return _replaced(spark, current_observations(union), current_table, days), days
 
 
 def merge_forecast_days(spark: SparkSession, batch: DataFrame, dedup_table: str) -> tuple[DataFrame, Days]:
@@ -47,9 +55,7 @@ def merge_forecast_days(spark: SparkSession, batch: DataFrame, dedup_table: str)
     days = batch_days(rows)
     old = _touched(stored_or_none(spark, dedup_table, rows.schema), days)
     union = rows if old is None else old.select(*FORECAST_COLUMNS).unionByName(rows)
-    merged = cut_lineage(union.distinct())
-    replace_partitions(merged, dedup_table, ["day"])
-    return merged, days
+    return _replaced(spark, union.distinct(), dedup_table, days), days
 
 
 def update_band_summaries(
