@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skillcast.operators.observations import current_observations
+from skillcast.operators.observations import stored_current
 from skillcast.operators.reports import MEASURE_NAMES, distribution_rows, grade_counts, rollup_counts
 from skillcast.operators.scoring import MATCH_KEY, MEASURES, grade_pairs
 from skillcast.operators.summaries import band_rows, daily_band_aggregate
@@ -49,7 +49,7 @@ def wind_direction_errors(observations: DataFrame, forecasts: DataFrame) -> Data
     of all bearings of the locality's stations in the band, added up as unit
     vectors.  Positive turns are clockwise; north is no edge.
     """
-    observed = band_rows(daily_band_aggregate(current_observations(observations)), circular=True)
+    observed = band_rows(daily_band_aggregate(stored_current(observations)), circular=True)
     observed = observed.filter("wind_deg IS NOT NULL").select(*MATCH_KEY, "wind_deg")
     pointed = forecasts.filter(F.col("fc_wind_sector").between(1, 16))
     turn = F.round(22.5 * (F.col("fc_wind_sector") - 1) - F.col("wind_deg"), 6)
@@ -140,7 +140,7 @@ def station_temperature_offsets(observations: DataFrame) -> DataFrame:
     Sums per locality and slot are joined back, so no locality is gathered in one task.
     """
     readings = (
-        current_observations(observations)
+        stored_current(observations)
         .select("locality", "station_code", "ts", "temp_c")
         .filter("locality IS NOT NULL AND temp_c IS NOT NULL AND NOT isnan(temp_c)")
     )

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from skillcast.operators import reports as rp
 from skillcast.operators.ordering import FORECAST_ORDER, SUMMARY_ORDER
-from skillcast.operators.observations import OBSERVATION_COLUMNS, current_observations, nest_readings, flatten_readings
+from skillcast.operators.observations import OBSERVATION_COLUMNS, current_observations, nest_readings, flatten_readings, stored_current
 from skillcast.operators.scoring import SCORED_COLUMNS, verification_scoring
 from skillcast.plans import ingest, reporting
 from skillcast.session import dataset_path
-from skillcast.sources.tables import read_table
+from skillcast.sources.tables import OBSERVATIONS, read_table
 
 
 def _rows(df):
@@ -169,3 +169,23 @@ def test_a_stations_day_stays_together(spark):
         spark.conf.set(setting, before)
     assert len(kept) == 4 * 96
     assert len({tuple(r) for r in kept}) == 4
+
+
+def test_only_days_with_repeats_are_exchanged(spark):
+    # Readings made up for the test.
+    def row(station, minute, temp, loaded, locality="alpha", day=8):
+        ts = None if minute is None else dt.datetime(2021, 5, day) + dt.timedelta(minutes=minute)
+        return (station, locality, dt.date(2021, 5, day), ts, temp, 0.0, 1.0, None, dt.datetime(2021, 5, loaded))
+
+    single = [row("a", 15 * slot, float(slot), 9) for slot in range(96)] + [row("a", 0, float("nan"), 9, day=7)]
+    repeated = [
+        *[row("b", 0, t, loaded, place) for t, loaded, place in ((4.0, 9, "alpha"), (5.0, 10, "beta"), (5.0, 10, "beta"))],
+        *[row("c", minute, 1.0, 9) for minute in (1430, 1430, 1435)],  # two slots of one quarter hour, one of them copied
+        *[row(None, 30, t, 9) for t in (None, 2.0)], *[row("d", None, t, 9) for t in (3.0, 2.0)],
+    ]
+    once = spark.createDataFrame(single, OBSERVATIONS)
+    assert "Exchange" not in stored_current(once)._jdf.queryExecution().toString()
+    assert _rows(stored_current(once)) == _rows(once)
+    rows = spark.createDataFrame(single + repeated, OBSERVATIONS)
+    for few in (0, 100):
+        assert _rows(stored_current(rows, True, few)) == _rows(current_observations(rows, True))
