@@ -30,7 +30,7 @@ def _moment(slot: Column) -> Column:
 
 
 def measured_days(current: DataFrame) -> DataFrame:
-    """Per station, day and date of the slots: the measured temperatures by slot.
+    """Per station, day and date of the slots: the measured temperatures, one for each quarter hour or NULL.
 
     ``current`` holds one row per station and slot.  Its ``day`` says which days
     a station has; the temperatures go by the slots' own date, ``date``.
@@ -40,9 +40,11 @@ def measured_days(current: DataFrame) -> DataFrame:
     on_grid = F.when(since_midnight % length == 0, (since_midnight / length).cast("int"))
     temp = nan_to_null("temp_c")
     entry = F.when(on_grid.isNotNull() & temp.isNotNull(), F.struct(on_grid.alias("slot"), temp.alias("temp_c")))
-    return current.groupBy("station_code", "day", F.to_date("ts").alias("date")).agg(
-        F.max("locality").alias("locality"), F.collect_list(entry).alias("readings")
+    days = current.groupBy("station_code", "day", F.to_date("ts").alias("date")).agg(
+        F.max("locality").alias("locality"), F.map_from_entries(F.collect_list(entry)).alias("readings")
     )
+    temps = F.transform(F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1)), lambda slot: F.col("readings")[slot])
+    return days.select("station_code", "day", "date", "locality", temps.alias("temps"))
 
 
 def whole_days(measured: DataFrame) -> DataFrame:
@@ -55,11 +57,11 @@ def whole_days(measured: DataFrame) -> DataFrame:
     )
     days = spans.select("station_code", "locality", F.explode(F.sequence("first", "last")).alias("day"))
     days = days.join(measured.select("day").distinct(), "day", "left_semi")
-    by_date = measured.groupBy("station_code", F.col("date").alias("day")).agg(
-        F.map_from_entries(F.flatten(F.collect_list("readings"))).alias("readings")
-    )
-    temps = F.transform(F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1)), lambda slot: F.col("readings")[slot])
-    return days.join(by_date, ["station_code", "day"], "left").select(*GRID[:-1], temps.alias("temps"))
+    by_date = measured.groupBy("station_code", F.col("date").alias("day")).agg(F.collect_list("temps").alias("parts"))
+    none = F.array_repeat(F.lit(None).cast("double"), SLOTS_PER_DAY)
+    # A date's slots may be spread over several days; each slot is in one of them.
+    temps = F.reduce("parts", none, lambda a, b: F.zip_with(a, b, lambda x, y: F.coalesce(x, y)))
+    return days.join(by_date, ["station_code", "day"], "left").select(*GRID[:-1], F.coalesce(temps, none).alias("temps"))
 
 
 def temperature_grid(current: DataFrame) -> DataFrame:

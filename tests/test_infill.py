@@ -52,3 +52,13 @@ def test_one_row_a_day(spark):
     # The joins of the fit move the grid's rows, so there must be few of them.
     grid = infill.temperature_grid(spark.createDataFrame([reading("a", 0, 3, 5.0), reading("a", 1, 0, 6.0)], OBSERVATIONS))
     assert sorted(((r.day, len(r.temps), r.temps[3]) for r in grid.collect()), key=lambda r: r[0]) == [(DAY, 96, 5.0), (DAY + dt.timedelta(1), 96, None)]
+
+
+def test_a_date_spread_over_two_days(spark):
+    # The second reading is stored under the next day.
+    own, moved = reading("a", 0, 3, 5.0), reading("a", 0, 7, 6.0)
+    rows = spark.createDataFrame([own, (*moved[:2], DAY + dt.timedelta(1), *moved[3:])], OBSERVATIONS)
+    # A day's temperatures move as 96 values, without a slot number beside each.
+    assert {len(r.temps) for r in infill.measured_days(rows).collect()} == {96}
+    first, second = sorted(infill.temperature_grid(rows).collect(), key=lambda r: r.day)
+    assert (first.temps[3], first.temps[7]) == (5.0, 6.0) and second.temps == [None] * 96
