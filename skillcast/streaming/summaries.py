@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillcast.operators.forecasts import forecast_dedup, forecasts_by_horizon
-from skillcast.operators.observations import OBSERVATION_COLUMNS, current_observations
+from skillcast.operators.observations import OBSERVATION_COLUMNS, stored_current
 from skillcast.operators.reports import distribution_rows, grade_counts, rollup_counts
 from skillcast.operators.scoring import grade_pairs, match_pairs
 from skillcast.operators.summaries import SUMMARY_COLUMNS, band_summaries
@@ -46,7 +46,7 @@ def merge_observation_days(spark: SparkSession, batch: DataFrame, current_table:
     days = batch_days(rows)
     old = _touched(stored_or_none(spark, current_table, rows.schema), days)
     union = rows if old is None else old.select(*OBSERVATION_COLUMNS).unionByName(rows)
-    return _replaced(spark, current_observations(union), current_table, days), days
+    return _replaced(spark, stored_current(union), current_table, days), days
 
 
 def merge_forecast_days(spark: SparkSession, batch: DataFrame, dedup_table: str) -> tuple[DataFrame, Days]:
