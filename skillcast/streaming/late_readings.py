@@ -1,104 +1,28 @@
 """Band summaries that a late reading updates alone, without rewriting its day.
 
-Keyed state holds the current readings of each station and day.  When readings
-arrive, only the bands whose current readings changed are summed up again, and
-the new sums are appended as a revision.  A summary adds up the latest revisions
-of all stations of a locality, so a locality with very many stations is never
-held under one key.
-
-A timer empties the state of a day that has been quiet for a while and leaves a
-marker.  Readings that come even later are not lost: the marker sends their
-station and day back to the landed rows.
+When readings arrive, only the bands whose current readings changed are summed
+up again, and the new sums are appended as a revision.  A summary adds up the
+latest revisions of all stations of a locality, so a locality with very many
+stations is never held under one key.
+
+Bands that are new are summed up from the arriving rows.  Only bands that have a
+revision are read again from the landed rows, which must stay where they landed.
+A fingerprint of the readings in each sum tells whether anything changed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import Any
-
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from skillcast.functions.scales import BANDS_6H, SLOTS_PER_BAND, band_6h, nan_to_null, narrow32
-from skillcast.operators.observations import OBSERVATION_COLUMNS, READINGS, current_observations
+from skillcast.operators.observations import OBSERVATION_COLUMNS, READINGS, current_observations, stored_current
 from skillcast.operators.summaries import SUMMARY_COLUMNS, band_rows, classify_bands
+from skillcast.session import cut_lineage, path_exists
 from skillcast.sources.tables import OBSERVATIONS
 from skillcast.streaming.common import replace_partitions, run_until_caught_up, stream_files
 
-QUIET_DAYS = 30
-_DAY_MS = 86_400_000
-_STATION_DAY = ["station_code", "slot_day"]
-_BAND = [*_STATION_DAY, "band"]
-_READING = (
-    "band string, ts timestamp_ntz, temp_c double, rain_mm double, wind_ms double, wind_deg double, "
-    "loaded_at timestamp_ntz, locality string, day date"
-)
-_CHANGED = f"station_code string, slot_day date, settled boolean, {_READING}"
-_changed_row = Row(*(column.split()[0] for column in _CHANGED.split(", ")))
-_SETTINGS = {
-    # The only store with timers.
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    # With timers by the clock, batches without data would follow each other forever; timers wait for the next rows.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
-
-def _ascending(value: Any) -> tuple:
-    """A sort key with missing values first and NaN last."""
-    if value is None:
-        return (0,)
-    return (2,) if value != value else (1, value)
-
-
-def _replaces(new: tuple, old: tuple) -> bool:
-    """Whether a reading takes the place of another of its slot: the newer load, then the smaller values."""
-    loaded_new, loaded_old = new[6], old[6]
-    if loaded_new != loaded_old:
-        return loaded_new is None or (loaded_old is not None and loaded_new > loaded_old)
-    rank = lambda r: [_ascending(v) for v in (*r[2:6], *r[7:])]
-    return rank(new) < rank(old)
-
-
-class CurrentReadings(StatefulProcessor):
-    """Keeps the current readings of a station and day; returns those of each band that changed."""
-
-    def __init__(self, quiet_ms: int):
-        self.quiet_ms = quiet_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.readings = handle.getListState("readings", _READING)
-        self.settled = handle.getValueState("settled", "since long")
-
-    def handleInputRows(self, key: Any, rows: Iterator[Row], timerValues: Any) -> Iterator[Row]:
-        if self.settled.exists():
-            for _ in rows:
-                pass
-            yield _changed_row(*key, True, *[None] * 9)
-            return
-        current = {r[1]: tuple(r) for r in self.readings.get()}
-        changed = set()
-        for row in rows:
-            new = tuple(row)[2:]
-            old = current.get(new[1])
-            if old is None or _replaces(new, old):
-                current[new[1]] = new
-                changed.add(new[0])
-        if changed:
-            self.readings.put(list(current.values()))
-            for timer in list(self.handle.listTimers()):
-                self.handle.deleteTimer(timer)
-            self.handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + self.quiet_ms)
-        for reading in current.values():
-            if reading[0] in changed:
-                yield _changed_row(*key, False, *reading)
-
-    def handleExpiredTimer(self, key: Any, timerValues: Any, expiredTimerInfo: Any) -> Iterator[Row]:
-        self.readings.clear()
-        self.settled.update((expiredTimerInfo.getExpiryTimeInMs(),))
-        return iter([])
+_BAND = ["station_code", "slot_day", "band"]
 
 
 def _keyed(observations: DataFrame) -> DataFrame:
@@ -107,25 +31,47 @@ def _keyed(observations: DataFrame) -> DataFrame:
 
 def station_band_sums(current: DataFrame) -> DataFrame:
     """Counts, sums and temperature extremes of each station's bands, which add up over stations."""
-    rows = current.withColumns({c: nan_to_null(narrow32(c)) for c in READINGS})
+    told_apart = [c for r in READINGS for c in (F.col(r), F.col(r).isNull())]
+    rows = current.withColumn("reading", F.xxhash64("ts", *told_apart, "loaded_at", "locality", "day"))
+    rows = rows.withColumns({c: nan_to_null(narrow32(c)) for c in READINGS})
     return rows.groupBy(*_BAND, "locality", "day").agg(
         F.count(F.lit(1)).alias("n"),
         *[F.count(c).alias(f"n_{c}") for c in READINGS],
         *[F.sum(c).alias(f"sum_{c}") for c in READINGS],
         F.min("temp_c").alias("temp_min"),
         F.max("temp_c").alias("temp_max"),
+        F.bit_xor("reading").alias("fingerprint"),
     )
 
 
-def _landed_again(spark: SparkSession, source: str, station_days: DataFrame) -> DataFrame:
-    """The current readings of some stations and days, from all landed rows."""
-    first, last = station_days.agg(F.min("slot_day"), F.max("slot_day")).first()
+def _of_bands(rows: DataFrame, bands: DataFrame, how: str) -> DataFrame:
+    """Join rows with bands, missing keys being equal."""
+    named = bands.withColumnsRenamed({c: f"_{c}" for c in _BAND})
+    joined = rows.join(named, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in _BAND], how)
+    return joined.drop(*(f"_{c}" for c in _BAND))
+
+
+def latest_sums(revisions: DataFrame) -> DataFrame:
+    """The sums of each station's bands in their latest revision."""
+    latest = F.max("revision").over(Window.partitionBy(*_BAND))
+    return revisions.withColumn("_latest", latest).where("revision = _latest").drop("_latest")
+
+
+def _changed_sums(arrived: DataFrame, source: str, revisions: DataFrame) -> DataFrame:
+    """New sums of the bands that arriving rows change, some of which may have a revision."""
+    touched = arrived.select(*_BAND).distinct()
+    stored = latest_sums(_of_bands(revisions.select(*_BAND, "revision", "fingerprint"), touched, "left_semi"))
+    known = cut_lineage(stored.groupBy(*_BAND).agg(F.bit_xor("fingerprint").alias("before")))
+    new = station_band_sums(_keyed(current_observations(_of_bands(arrived, known.drop("before"), "left_anti"))))
+    first, last, bands = known.agg(F.min("slot_day"), F.max("slot_day"), F.count("*")).first()
+    if not bands:
+        return new
     # Literal bounds reach the scan; a missing time is kept for the join to decide.
     within = (F.col("ts") >= F.lit(first)) & (F.col("ts") < F.date_add(F.lit(last), 1))
-    landed = spark.read.schema(OBSERVATIONS).parquet(source).select(*OBSERVATION_COLUMNS)
-    wanted = station_days.select(*(F.col(c).alias(f"_{c}") for c in _STATION_DAY))
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in _STATION_DAY]
-    return _keyed(current_observations(_keyed(landed.where(F.coalesce(within, F.lit(True)))).join(wanted, same, "left_semi")))
+    landed = arrived.sparkSession.read.schema(OBSERVATIONS).parquet(source).where(F.coalesce(within, F.lit(True)))
+    again = station_band_sums(_keyed(current_observations(_of_bands(_keyed(landed), known.drop("before"), "left_semi"))))
+    again = again.withColumn("after", F.bit_xor("fingerprint").over(Window.partitionBy(*_BAND)))
+    return new.unionByName(_of_bands(again, known, "inner").where("before <> after").drop("before", "after"))
 
 
 def update_late_readings(
@@ -133,45 +79,30 @@ def update_late_readings(
     source: str,
     revisions: str,
     checkpoint: str,
-    quiet_days: float = QUIET_DAYS,
+    quiet_days: float | None = None,
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Append new sums of the bands that arriving rows change to the table ``revisions``.
 
     The table and the ``checkpoint`` belong together: a batch that is repeated
-    after a failure replaces its own revision.
+    after a failure replaces its own revision.  ``quiet_days`` has no effect: no
+    readings are held in memory or state that would have to expire.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        # State is updated as the batch is read, so it is read once.
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        sums = station_band_sums(batch.where(~F.col("settled")))
-        reopened = batch.where("settled").select(*_STATION_DAY)
-        if not reopened.isEmpty():
-            sums = sums.unionByName(station_band_sums(_landed_again(session, source, reopened)))
+        rows = batch.select(*OBSERVATION_COLUMNS)
+        if batch_id and path_exists(batch.sparkSession, revisions):
+            earlier = batch.sparkSession.read.parquet(revisions).where(F.col("revision") < batch_id)
+            sums = _changed_sums(_keyed(rows), source, earlier)
+        else:
+            sums = station_band_sums(_keyed(stored_current(rows)))
         replace_partitions(sums.withColumn("revision", F.lit(batch_id).cast("long")), revisions, ["revision"])
-        batch.unpersist()
 
-    rows = _keyed(stream_files(spark, source, OBSERVATIONS, max_files_per_trigger)).select(
-        *_BAND, "ts", *READINGS, "loaded_at", "locality", "day"
-    )
-    before = {name: spark.conf.get(name) for name in _SETTINGS}
-    for name, value in _SETTINGS.items():
-        spark.conf.set(name, value)
-    try:
-        changed = rows.groupBy(*_STATION_DAY).transformWithState(
-            CurrentReadings(int(quiet_days * _DAY_MS)), _CHANGED, "Update", "ProcessingTime"
-        )
-        run_until_caught_up(changed, handle, checkpoint, "update")
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+    run_until_caught_up(stream_files(spark, source, OBSERVATIONS, max_files_per_trigger), handle, checkpoint)
 
 
 def summaries_of_revisions(revisions: DataFrame) -> DataFrame:
     """Both horizons' band summaries from the latest sums of every station's bands."""
-    latest = revisions.withColumn("_latest", F.max("revision").over(Window.partitionBy(*_BAND))).where("revision = _latest")
     columns = []
     for band in BANDS_6H:
         of_band = lambda c, band=band: F.sum(F.when(F.col("band") == band, F.col(c)))
@@ -181,5 +112,5 @@ def summaries_of_revisions(revisions: DataFrame) -> DataFrame:
             mean = F.try_divide(of_band(f"sum_{c}"), of_band(f"n_{c}"))
             columns.append((mean * F.lit(float(SLOTS_PER_BAND)) if c == "rain_mm" else mean).alias(f"{c}_{name}"))
     extremes = F.min("temp_min").alias("day_temp_min"), F.max("temp_max").alias("day_temp_max")
-    daily = latest.groupBy("locality", "day").agg(*columns, *extremes)
+    daily = latest_sums(revisions).groupBy("locality", "day").agg(*columns, *extremes)
     return classify_bands(band_rows(daily)).select("horizon", *SUMMARY_COLUMNS)

@@ -31,6 +31,15 @@ def test_equal_to_batch_after_restarts(spark, sf001, scratch, quiet_days):
     assert _rows(lr.summaries_of_revisions(stored)) == _rows(band_summaries(obs))
 
 
+def test_a_long_history_is_summed_up_without_keeping_its_readings(spark, sf001, scratch):
+    landing, revisions, checkpoint = (os.path.join(scratch, n) for n in ("landing", "revisions", "checkpoint"))
+    obs = read_table(spark, sf001, "observations").where("day < '2026-05-04'")
+    _land(obs, landing, 0)
+    lr.update_late_readings(spark, f"{landing}/*", revisions, checkpoint)
+    assert not os.path.exists(os.path.join(checkpoint, "state"))
+    assert _rows(lr.summaries_of_revisions(spark.read.parquet(revisions))) == _rows(band_summaries(obs))
+
+
 def test_a_late_reading_updates_its_own_band(spark, scratch):
     landing, revisions, checkpoint = (os.path.join(scratch, n) for n in ("landing", "revisions", "checkpoint"))
 
