@@ -66,3 +66,14 @@ def test_band_summaries_use_two_exchanges(spark, sf001):
 def test_scoring_has_no_cross_join(spark, sf001):
     plan = _plan(verification.scored_pairs(spark, sf001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_large_sides_are_exchanged_once_to_be_matched(spark, sf001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        plan = _plan(verification.scored_pairs(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # Readings of days with repeated slots, daily sums, forecasts.
+    assert plan.count("Exchange hashpartitioning") == 3
