@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillcast.operators.forecasts import forecast_dedup, forecasts_by_horizon
-from skillcast.operators.observations import OBSERVATION_COLUMNS, stored_current
+from skillcast.operators.observations import OBSERVATION_COLUMNS, slots_seen, stored_current
 from skillcast.operators.reports import distribution_rows, grade_counts, rollup_counts
 from skillcast.operators.scoring import grade_pairs, match_pairs
 from skillcast.operators.summaries import SUMMARY_COLUMNS, band_summaries
+from skillcast.session import cut_lineage
 from skillcast.sources.partitions import Days, batch_days, on_days
 from skillcast.sources.tables import FORECAST_COLUMNS, FORECASTS, OBSERVATIONS
 from skillcast.streaming.common import replace_partitions, run_until_caught_up, stored_or_none, stream_files
@@ -37,22 +38,34 @@ def _replaced(spark: SparkSession, merged: DataFrame, table: str, days: Days) ->
     return merged if stored is None else stored
 
 
-def merge_observation_days(spark: SparkSession, batch: DataFrame, current_table: str) -> tuple[DataFrame, Days]:
+def merge_observation_days(
+    spark: SparkSession, batch: DataFrame, current_table: str, seen: DataFrame | None = None
+) -> tuple[DataFrame, Days]:
     """Merge batch rows into the current-observation table.
 
-    Returns the touched days' merged rows and the touched days.
+    Returns the touched days' merged rows and the touched days.  Each use of a
+    batch reads all of its files, so one pass gives the days and the slots:
+    ``seen``, if the caller has it.
     """
     rows = batch.select(*OBSERVATION_COLUMNS)
-    days = batch_days(rows)
+    seen = cut_lineage(slots_seen(rows, "day")) if seen is None else seen
+    days = batch_days(seen)
     old = _touched(stored_or_none(spark, current_table, rows.schema), days)
-    union = rows if old is None else old.select(*OBSERVATION_COLUMNS).unionByName(rows)
-    return _replaced(spark, stored_current(union), current_table, days), days
+    if old is not None:
+        rows = old.select(*OBSERVATION_COLUMNS).unionByName(rows)
+        seen = slots_seen(old, "day").unionByName(seen)
+    return _replaced(spark, stored_current(rows, seen=seen), current_table, days), days
 
 
-def merge_forecast_days(spark: SparkSession, batch: DataFrame, dedup_table: str) -> tuple[DataFrame, Days]:
-    """Merge batch rows into the distinct-forecast table; return merged rows and days."""
+def merge_forecast_days(
+    spark: SparkSession, batch: DataFrame, dedup_table: str, days: Days | None = None
+) -> tuple[DataFrame, Days]:
+    """Merge batch rows into the distinct-forecast table; return merged rows and days.
+
+    ``days`` are those of the batch, if the caller has them.
+    """
     rows = forecast_dedup(batch)
-    days = batch_days(rows)
+    days = batch_days(rows) if days is None else days
     old = _touched(stored_or_none(spark, dedup_table, rows.schema), days)
     union = rows if old is None else old.select(*FORECAST_COLUMNS).unionByName(rows)
     return _replaced(spark, union.distinct(), dedup_table, days), days
@@ -106,10 +119,14 @@ def update_grade_shares(
     def handle(batch: DataFrame, batch_id: int) -> None:
         obs_rows = batch.where(F.col("kind") == "obs").select("obs.*")
         fc_rows = batch.where(F.col("kind") == "fc").select("fc.*")
-        merged, obs_days = merge_observation_days(spark, obs_rows, current_table)
+        # One pass over the batch finds the days of both kinds and the slots of the readings.
+        day = F.coalesce("obs.day", "fc.day").alias("day")
+        seen = cut_lineage(slots_seen(batch.select("kind", "obs.station_code", "obs.ts", day), "day", "kind"))
+        obs_seen, fc_seen = (seen.where(F.col("kind") == kind).drop("kind") for kind in ("obs", "fc"))
+        merged, obs_days = merge_observation_days(spark, obs_rows, current_table, obs_seen)
         summarised = band_summaries(merged, deduplicate=False)
         replace_partitions(summarised, summary_table, ["day"])
-        deduped, fc_days = merge_forecast_days(spark, fc_rows, dedup_table)
+        deduped, fc_days = merge_forecast_days(spark, fc_rows, dedup_table, batch_days(fc_seen))
         days = batch_days(obs_days.rows.union(fc_days.rows).withColumnRenamed("touched", "day"))
         if not days:
             return

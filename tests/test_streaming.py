@@ -1,10 +1,12 @@
 """Incremental jobs end equal to the batch jobs, across several batches and restarts."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from skillcast.operators.observations import current_observations
 from skillcast.operators.reports import grade_distribution_by_lead
 from skillcast.operators.scoring import verification_scoring
 from skillcast.operators.summaries import band_summary_6h
@@ -12,7 +14,7 @@ from skillcast.sources import bulletins as bl
 from skillcast.sources import readings as rd
 from skillcast.sources import registry as rg
 from skillcast.sources.stores import append_bulletins
-from skillcast.sources.tables import read_table
+from skillcast.sources.tables import OBSERVATIONS, read_table
 from skillcast.streaming import ingest as si
 from skillcast.streaming import summaries as ss
 
@@ -125,8 +127,6 @@ def test_grade_shares_from_two_streams(spark, sf001, scratch):
 
 def test_tie_at_the_same_instant_keeps_the_greatest_body(spark, scratch):
     # Made-up payloads: two different bodies fetched at the same instant, landed in separate batches.
-    import datetime as dt
-
     from skillcast.sources.tables import LANDED_DOCS
 
     def body(temp):
@@ -149,3 +149,31 @@ def test_tie_at_the_same_instant_keeps_the_greatest_body(spark, scratch):
         got = spark.read.parquet(table).where("ts = '2021-05-08 00:00:00'").select("temp_c").collect()
         assert [r.temp_c for r in got] == ([1.5] if i == 0 else [9.5])
         assert spark.read.parquet(table).count() == 96
+
+
+def test_merging_readings_uses_a_batch_no_more_than_needed(spark, scratch):
+    day, late = dt.date(2026, 5, 1), dt.datetime(2026, 5, 3)
+    at = lambda hour: dt.datetime(2026, 5, 1, hour)
+    reading = lambda station, day, ts, temp, loaded=at(23): (station, "alpha", day, ts, temp, None, None, None, loaded)
+    first = [reading("S1", day, at(1), 1.0), reading("S1", day, at(2), 2.0), reading("S2", day, at(1), None)]
+    # Copies, reloads, and rows without a station, day or time.
+    second = [
+        reading("S1", day, at(1), 9.0, late), reading("S1", day, at(2), 2.0), reading("S3", None, at(3), 3.0),
+        reading(None, day, at(4), 4.0), reading(None, day, at(4), 4.0), reading("S4", day, None, 5.0), reading("S4", day, None, 6.0),
+    ]
+    table = os.path.join(scratch, "current")
+    used = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        used.add(1)
+        return row
+
+    for rows in (first, second):
+        merged, days = ss.merge_observation_days(spark, spark.createDataFrame(spark.sparkContext.parallelize(rows).map(counted), OBSERVATIONS), table)
+        if rows is first:
+            assert used.value == 2 * len(first)  # to find days and repeated slots, and to write
+            assert days and not days.undated
+    assert days.undated
+    whole = current_observations(spark.createDataFrame(first + second, OBSERVATIONS))
+    assert _rows(merged.select(*whole.columns)) == _rows(whole)
+    assert _rows(spark.read.parquet(table).select(*whole.columns)) == _rows(whole)
