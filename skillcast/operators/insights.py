station_temperature_offsets: exchange readings once, by locality and date

Symptom: the query shuffled over six times the bytes it read.
Evidence: readings were chosen and exchanged twice by locality and slot, once to be summed up and once to be joined with the sums; rows of different stations lay side by side and compressed badly.
Fix: readings travel once, by locality and date, and a window adds up each slot. A task holds a locality's day, not the locality.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 836 -> 519 s, shuffle 3.67 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.62 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 504 -> 604 MB; at 6 GB of input CPU 3801 -> 2213 s, shuffle 22.45 -> 8.95 GB, spill 0.00 -> 0.00 GB, read 4.67 -> 3.71 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 772 -> 604 MB; with hot keys, at 1 GB of input CPU 835 -> 493 s, shuffle 3.66 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.72 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 487 -> 604 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillcast.operators.observations import stored_current
@@ -137,18 +137,19 @@ def skill_over_persistence(scored: DataFrame, summaries: DataFrame) -> DataFrame
 def station_temperature_offsets(observations: DataFrame) -> DataFrame:
     """How much warmer or colder each station reads than the others of its locality at the same time.
 
-    Sums per locality and slot are joined back, so no locality is gathered in one task.
+    Readings travel once, by locality and date, so no locality is gathered in one task.
     """
     readings = (
         stored_current(observations)
         .select("locality", "station_code", "ts", "temp_c")
         .filter("locality IS NOT NULL AND temp_c IS NOT NULL AND NOT isnan(temp_c)")
     )
-    slot = ["locality", "ts"]
-    pooled = readings.groupBy(*slot).agg(F.sum("temp_c").alias("_sum"), F.count("*").alias("_n")).filter("_n > 1")
+    days = readings.filter("ts IS NOT NULL").withColumn("_date", F.to_date("ts")).repartition("locality", "_date")
+    slot = Window.partitionBy("locality", "_date", "ts")
+    pooled = days.withColumns({"_sum": F.sum("temp_c").over(slot), "_n": F.count("*").over(slot)})
     others = (F.col("_sum") - F.col("temp_c")) / (F.col("_n") - 1)
     return (
-        readings.join(pooled, slot)
+        pooled.filter("_n > 1")
         .withColumn("_offset", F.col("temp_c") - others)
         .groupBy("locality", "station_code")
         .agg(
