op13_hard_negatives: compare blocks direction by direction and sort only rows that can win

Symptom: comparing anchors with blocks of rows took most of the query's CPU time.
Evidence: a profile of that step showed it in finding the best of 16 directions row by row, in whole-number products that numpy doesn't speed up, and in sorting every scored row.
Fix: angles are stored by direction; products are floats where these are exact, and whole numbers otherwise; rows below the best few of the lowest window are dropped before the sort.
Effect: at 0.6 GB of input CPU 202 -> 189 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 149 -> 149 MB; at 6 GB of input CPU 3293 -> 2478 s, shuffle 5.74 -> 5.76 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 58 -> 48 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 182 -> 214 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 115 -> 115 MB.

@@ -31,12 +31,15 @@ SAMPLED_ROWS = 1_024  # the reference directions are chosen among
 BLOCK_ROWS = 2_048
 BLOCK_ANCHORS = 512
 SLACK = 1e-7  # of both lengths' product; more than rounding can add up to
+EXACT = 2.0**52  # sums of whole numbers up to here have no rounding
 
 
 @dataclass
 class Block:
     """Some rows' ids, labels and vectors, with the cosines and sines of their stored angles.
 
+    Components are whole numbers, kept as floats, whose products are quicker to add up.  Cosines
+    and sines have a line for each direction, so that all rows are compared direction by direction.
     In blocks of queries each row also has a positive and its score; a query's rows are neighbours.
     """
 
@@ -52,13 +55,12 @@ class Block:
     @classmethod
     def of(cls, rows: pd.DataFrame, directions: np.ndarray) -> Block:
         width = max(map(len, rows["vector"]), default=0)
-        values = np.zeros((len(rows), width), dtype=np.int64)
+        values = np.zeros((len(rows), width))
         for row, vector in enumerate(rows["vector"]):
             values[row, : len(vector)] = np.floor(np.asarray(vector, dtype=float) * SCALE)
-        real = values.astype(float)
-        lengths = np.sqrt((real * real).sum(axis=1))
+        lengths = np.sqrt((values * values).sum(axis=1))
         both = min(width, directions.shape[1])
-        cosines = real[:, :both] @ directions[:, :both].T / np.maximum(lengths, 1.0)[:, None]
+        cosines = directions[:, :both] @ values[:, :both].T / np.maximum(lengths, 1.0)
         cosines = np.clip(cosines, -1.0, 1.0)
         extra = [rows[c].to_numpy(np.int64) if c in rows else np.zeros(len(rows), np.int64) for c in ("positive_id", "positive_score")]
         ids, labels = rows["vec_id"].to_numpy(np.int64), rows["label"].to_numpy(np.int64)
@@ -69,32 +71,40 @@ class Block:
 
     @classmethod
     def unpacked(cls, row: dict[str, bytes]) -> Block:
-        kinds = {"lengths": float, "cosines": float, "sines": float}
+        kinds = dict.fromkeys(("values", "lengths", "cosines", "sines"), float)
         arrays = {f.name: np.frombuffer(row[f.name], kinds.get(f.name, np.int64)) for f in fields(cls)}
-        for name in ("values", "cosines", "sines"):
-            arrays[name] = arrays[name].reshape(len(arrays["ids"]), -1)
+        arrays["values"] = arrays["values"].reshape(len(arrays["ids"]), -1)
+        for name in ("cosines", "sines"):
+            arrays[name] = arrays[name].reshape(-1, len(arrays["ids"]))
         return cls(**arrays)
 
 
 PACKED = [f.name for f in fields(Block)]
 
 
-def score_bounds(queries: Block, query: int, rows: Block, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The least and the greatest score that a query can have with each chosen row.
+def score_bounds(
+    queries: Block, query: int, rows: Block, chosen: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The least and the greatest score that a query can have with each chosen row, or with every row.
 
     An angle between two rows is at least the difference and at most the sum of
     their angles to any one direction.
     """
-    along = rows.cosines[chosen] * queries.cosines[query]
-    across = rows.sines[chosen] * queries.sines[query]
-    size = rows.lengths[chosen] * queries.lengths[query]
+    cosines, sines, lengths = (a if chosen is None else a.take(chosen, axis=-1) for a in (rows.cosines, rows.sines, rows.lengths))
+    along = cosines * queries.cosines[:, query, None]
+    across = sines * queries.sines[:, query, None]
+    size = lengths * queries.lengths[query]
     slack = SLACK * size + 1.0
-    return (along - across).max(axis=1) * size - slack, (along + across).min(axis=1) * size + slack
+    return (along - across).max(axis=0) * size - slack, (along + across).min(axis=0) * size + slack
 
 
 def exact_scores(queries: Block, query: int, rows: Block, chosen: np.ndarray) -> np.ndarray:
     width = min(queries.values.shape[1], rows.values.shape[1])  # what is missing counts as zeros
-    return rows.values[chosen, :width] @ queries.values[query, :width]
+    mine, theirs = rows.values[chosen, :width], queries.values[query, :width]
+    # No part of the sum exceeds the product of both lengths.
+    if queries.lengths[query] * rows.lengths.max(initial=0.0) < EXACT:
+        return (mine @ theirs).astype(np.int64)
+    return mine.astype(np.int64) @ theirs.astype(np.int64)
 
 
 def closest_of_label(queries: Block, rows: Block, most: int = POSITIVES) -> Iterator[tuple[np.ndarray, ...]]:
@@ -118,10 +128,15 @@ def within_windows(queries: Block, rows: Block, most: int, lowest: int, highest:
         wanted = np.flatnonzero(least <= greatest)
         if not len(wanted):
             continue
-        chosen = np.flatnonzero(rows.labels != queries.labels[start])
-        low, high = score_bounds(queries, start, rows, chosen)
-        chosen = chosen[(high >= least[wanted].min()) & (low <= greatest[wanted].max())]
+        low, high = score_bounds(queries, start, rows)
+        in_reach = (high >= least[wanted].min()) & (low <= greatest[wanted].max())
+        chosen = np.flatnonzero(in_reach & (rows.labels != queries.labels[start]))
         scores = exact_scores(queries, start, rows, chosen)
+        # What is below the best few of the lowest window is among the best of none, and needn't be sorted.
+        below = scores[scores <= greatest[wanted].min()]
+        worst = np.partition(below, -most)[-most] if len(below) > most else least[wanted].min()
+        kept = (scores >= worst) & (scores <= greatest[wanted].max())
+        chosen, scores = chosen[kept], scores[kept]
         order = np.lexsort((rows.ids[chosen], -scores))
         chosen, scores = chosen[order], scores[order]
         for i in wanted:

@@ -1,6 +1,8 @@
 import math
 import random
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from skillcast.llm import hard_negatives as hn
@@ -60,6 +62,24 @@ def test_bounds_hold_and_spare_most_scores(spark):
         assert (high < 0.9 * exact.max()).mean() > 0.3
 
 
+def test_scores_too_large_for_floats_are_exact(spark, monkeypatch):
+    monkeypatch.setattr(hn, "BLOCK_ROWS", 50)
+    rows = [(i, label, [vector[0] * 2.0**18 + (i + 1) % 16 / 256, *(x * 2.0**18 for x in vector[1:])]) for i, label, vector in vectors(200)]
+    table = spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")
+    want = brute_force(rows, 20)
+    assert any(positive > 2**53 and positive % 2 for *_, positive, _ in want)
+    assert {tuple(r) for r in hn.hard_negatives(table, F.col("vec_id") % 20 == 0).collect()} == want
+
+
+def test_bounds_of_every_row_and_of_chosen_rows_agree():
+    rows = pd.DataFrame(vectors(60), columns=["vec_id", "label", "vector"])
+    block = hn.Block.of(rows, np.eye(3, 12))
+    assert block.cosines.shape == block.sines.shape == (3, 60)
+    chosen = np.array([4, 9, 33])
+    for every, some in zip(hn.score_bounds(block, 7, block), hn.score_bounds(block, 7, block, chosen)):
+        assert (every[chosen] == some).all()
+
+
 def test_no_rows_or_no_anchors(spark):
     rows = spark.createDataFrame(vectors(20), SCHEMA)
     assert hn.hard_negatives(rows.limit(0), F.lit(True)).count() == 0
