@@ -35,9 +35,11 @@ def on_days(stored: DataFrame, days: Days) -> DataFrame:
     """Rows of the given days only.
 
     The bounds are literals, so day partitions outside them are pruned at
-    planning time; the days themselves are matched by a join.
+    planning time; the days themselves are matched by a join.  There are few of
+    them however many rows are stored, so every task gets them and the stored
+    rows stay where they are read.
     """
     within = F.col("day").between(F.lit(days.first), F.lit(days.last)) if days.first else F.lit(False)
     if days.undated:
         within = F.coalesce(within, F.lit(True))
-    return stored.where(within).join(days.rows, F.col("day").eqNullSafe(F.col("touched")), "left_semi")
+    return stored.where(within).join(F.broadcast(days.rows), F.col("day").eqNullSafe(F.col("touched")), "left_semi")

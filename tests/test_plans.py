@@ -77,3 +77,16 @@ def test_large_sides_are_exchanged_once_to_be_matched(spark, sf001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     # Readings of days with repeated slots, daily sums, forecasts.
     assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_stored_rows_stay_in_place_when_days_are_looked_up(spark, sf001):
+    from skillcast.sources.partitions import batch_days, on_days
+
+    stored = read_table(spark, sf001, "observations")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as where the number of days isn't known beforehand
+    try:
+        plan = _plan(on_days(stored, batch_days(stored)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "Exchange hashpartitioning" not in plan
